@@ -1,0 +1,72 @@
+"""A stored table of current rows, one per key, merged batch by batch.
+
+Each merge writes a complete new version of the table into its own folder
+and then appends one commit record naming the version and the batch. Readers
+only see committed versions, so a merge that stops half way leaves the
+previous version in force and is simply redone. Keeping the newest row per
+key makes a merge idempotent: merging a batch again, or merging an old
+delivery after a newer one, leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from districtlens.operators.versions import latest_per_key
+
+_COMMITS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
+])
+
+
+@dataclass(frozen=True)
+class CurrentTable:
+    """Versioned current-row table under ``path``, keyed by ``key``, newest by ``version_col``."""
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    key: str = "data_id"
+    version_col: str = "timestamp"
+
+    def _commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
+        except Exception as err:  # no commit yet: the folder does not exist
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], _COMMITS)
+            raise
+
+    def last_commit(self) -> tuple[int, set[str]]:
+        """Latest committed version (-1 when empty) and the batches merged so far."""
+        rows = self._commits().collect()
+        if not rows:
+            return -1, set()
+        return max(r.version for r in rows), {r.batch for r in rows}
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The committed table (empty before the first merge)."""
+        if version is None:
+            version, _ = self.last_commit()
+        if version < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version:08d}")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> int:
+        """Merge ``batch`` and commit it as ``batch_id``; a batch already merged is skipped."""
+        version, merged = self.last_commit()
+        if batch_id in merged:
+            return version
+        current = self.read(version)
+        incoming = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        newest = latest_per_key(current.unionByName(incoming), self.key, self.version_col)
+        target = version + 1
+        newest.write.mode("overwrite").parquet(f"{self.path}/v={target:08d}")
+        record = self.spark.createDataFrame([(target, batch_id)], _COMMITS)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        return target
