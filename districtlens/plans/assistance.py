@@ -199,3 +199,120 @@ def displacement_vs_incidents(spark: SparkSession, root: str, cfg: SituationConf
                          "fatalities")
 
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the jobs above return with the default
+# settings; the tests compare each job with its statement.
+
+_WS = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _plain(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({_strip(expr)}, '{_NUMBER}') THEN CAST({_strip(expr)} AS DOUBLE) END"
+
+
+_AREAS_SQL = "SELECT adm1_name, adm2_name FROM districts WHERE iso3 = 'XNV'"
+
+CLEAN_ASSISTANCE_SQL = f"""
+WITH typed AS (
+  SELECT * REPLACE (nullif(CAST(ben_planned AS DOUBLE), 0) AS ben_planned,
+                    nullif({_plain("ben_actual")}, 0) AS ben_actual)
+  FROM assistance
+)
+SELECT * REPLACE (coalesce(ben_actual, 0) AS ben_actual) FROM typed
+WHERE ben_location_label IS NOT NULL AND (ben_planned IS NOT NULL OR ben_actual IS NOT NULL)
+"""
+
+
+def _prepared_assistance_sql(width: str | None) -> str:
+    parts = "string_split(ben_admin_1, ',')"
+    if width is not None:
+        parts = f"list_slice({parts}, 1, {width})"
+    return f"""
+WITH kept AS ({CLEAN_ASSISTANCE_SQL}),
+items AS (
+  SELECT * REPLACE ({_strip(f"unnest({parts})")} AS ben_admin_1) FROM kept WHERE ben_admin_1 IS NOT NULL
+)
+SELECT entry_id, ben_location_label, i.ben_admin_1, coalesce(i.ben_admin_2, d.adm2_name) AS ben_admin_2,
+       CAST(ben_month AS DATE) AS ben_month, ben_month_str, ben_planned, ben_actual, ben_modality, ben_partner
+FROM items i LEFT JOIN ({_AREAS_SQL}) d ON i.ben_admin_2 IS NULL AND d.adm1_name = i.ben_admin_1
+WHERE i.ben_admin_2 IS NOT NULL OR d.adm2_name IS NOT NULL
+"""
+
+
+MAX_STATE_LIST_WIDTH_SQL = f"""
+SELECT CASE WHEN count(ben_admin_1) = count(*)
+            THEN CAST(max(length(ben_admin_1) - length(replace(ben_admin_1, ',', ''))) AS INTEGER) END AS max_commas
+FROM ({CLEAN_ASSISTANCE_SQL})
+"""
+
+PREPARED_ASSISTANCE_SQL = _prepared_assistance_sql(None)
+PREPARED_ASSISTANCE_COMPAT_SQL = _prepared_assistance_sql(
+    f"greatest(({MAX_STATE_LIST_WIDTH_SQL}), 1)")
+
+STATE_LIST_ITEMS_SQL = f"""
+SELECT entry_id, CAST(generate_subscripts(parts, 1) AS INTEGER) AS position,
+       {_strip("unnest(parts)")} AS item
+FROM (SELECT entry_id, string_split(ben_admin_1, ',') AS parts FROM assistance WHERE ben_admin_1 IS NOT NULL)
+"""
+
+ASSISTANCE_QUARANTINE_SQL = f"""
+SELECT entry_id, ben_actual, 'actual_not_numeric' AS reason FROM assistance
+WHERE ben_actual IS NOT NULL
+  AND NOT regexp_full_match({_strip("ben_actual")}, '{_NUMBER}')
+"""
+
+ASSISTANCE_BY_PARTNER_MONTH_SQL = f"""
+SELECT ben_partner, ben_modality, CAST(ben_month AS DATE) AS ben_month, count(*) AS n_entries,
+       sum(ben_planned) AS planned, sum(ben_actual) AS actual
+FROM ({CLEAN_ASSISTANCE_SQL}) GROUP BY ALL
+"""
+
+ASSISTANCE_COVERAGE_RATIO_SQL = f"""
+SELECT ben_admin_2, ben_month, sum(ben_planned) AS planned, sum(ben_actual) AS actual,
+       sum(ben_actual) / sum(ben_planned) AS coverage
+FROM ({PREPARED_ASSISTANCE_SQL})
+WHERE ben_admin_2 IS NOT NULL AND ben_month IS NOT NULL AND ben_planned IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _prepared_updates_sql(compat: bool) -> str:
+    parts = "string_split(update_adm_1, ',')"
+    item = f"unnest({parts})"
+    if compat:
+        width = ("greatest((SELECT max(length(update_adm_1) - length(replace(update_adm_1, ',', ''))) "
+                 "FROM field_updates), 1)")
+        item = f"unnest(list_slice({parts}, 1, {width}))"
+    else:
+        item = _strip(item)
+    return f"""
+WITH items AS (
+  SELECT * REPLACE ({item} AS update_adm_1) FROM field_updates WHERE update_adm_1 IS NOT NULL
+)
+SELECT update_id, i.update_adm_1, coalesce(i.update_adm_2, d.adm2_name) AS update_adm_2,
+       CAST(update_date AS DATE) AS update_date, update_category, update_title, update_text
+FROM items i LEFT JOIN ({_AREAS_SQL}) d ON i.update_adm_2 IS NULL AND d.adm1_name = i.update_adm_1
+WHERE i.update_adm_2 IS NOT NULL OR d.adm2_name IS NOT NULL
+"""
+
+
+PREPARED_FIELD_UPDATES_SQL = _prepared_updates_sql(False)
+PREPARED_FIELD_UPDATES_COMPAT_SQL = _prepared_updates_sql(True)
+
+UPDATES_BY_DISTRICT_CATEGORY_SQL = f"""
+SELECT update_adm_2, update_category, CAST(date_trunc('month', update_date) AS DATE) AS month,
+       count(DISTINCT update_id) AS n_updates
+FROM ({PREPARED_FIELD_UPDATES_SQL}) GROUP BY ALL
+"""
+
+EXPANDED_DISPLACEMENT_SQL = f"""
+SELECT displaced_adm1, d.adm2_name AS displaced_adm2, idp_total, idp_new_month, as_of, source_org
+FROM displacement x JOIN ({_AREAS_SQL}) d ON d.adm1_name = x.displaced_adm1
+"""

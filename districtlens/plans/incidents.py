@@ -305,3 +305,173 @@ def notes_term_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEF
     order = Window.partitionBy("month").orderBy(F.col("n").desc(), F.col("word").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= top).select("month", "rank", "word", "n")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return with the default settings.
+# The tests compare each job with its statement.
+
+CURRENT_EVENTS_SQL = """
+WITH kept AS (
+  SELECT * FROM incidents
+  WHERE country = 'Nerovia'
+    AND TRY_CAST(event_date AS DATE) BETWEEN DATE '2021-01-01' AND current_date
+), newest AS (
+  SELECT * FROM kept
+  QUALIFY row_number() OVER (PARTITION BY data_id ORDER BY "timestamp" DESC) = 1
+)
+SELECT * REPLACE (
+  TRY_CAST(event_date AS DATE) AS event_date,
+  CASE admin2 WHEN 'Port Aster-East' THEN 'Port Aster (East)' WHEN 'Port Aster-West' THEN 'Port Aster (West)'
+              WHEN 'Port Aster-North' THEN 'Port Aster (North)' WHEN 'Port Aster-South' THEN 'Port Aster (South)'
+              ELSE admin2 END AS admin2,
+  CASE admin1 WHEN 'Kelmar-East' THEN 'Kelmar (East)' WHEN 'Kelmar-West' THEN 'Kelmar (West)'
+              WHEN 'Kelmar-North' THEN 'Kelmar (North)' WHEN 'Kelmar-South' THEN 'Kelmar (South)'
+              WHEN 'Tovan-East' THEN 'Tovan (East)' WHEN 'Tovan-West' THEN 'Tovan (West)'
+              ELSE admin1 END AS admin1)
+FROM newest
+"""
+
+PREPARED_INCIDENTS_SQL = f"""
+WITH ev AS ({CURRENT_EVENTS_SQL}),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY data_id) AS "ID", data_id, event_date, event_type, sub_event_type,
+         admin1, admin2, fatalities, strftime(event_date, '%B') AS month_str
+  FROM ev
+)
+SELECT * FROM numbered
+UNION ALL
+SELECT * REPLACE ('Cumulative' AS month_str) FROM numbered
+"""
+
+_LABELLED_SQL = f"""
+WITH p AS ({PREPARED_INCIDENTS_SQL})
+SELECT *, CASE WHEN month_str IN ('January','February','March','April','May','June','July','Cumulative')
+               THEN month_str END AS label
+FROM p
+"""
+
+FATALITIES_BY_MONTH_SQL = f"""
+SELECT label AS month_str,
+       CASE WHEN count(fatalities) = count(*) THEN CAST(sum(fatalities) AS BIGINT) END AS fatalities
+FROM ({_LABELLED_SQL}) GROUP BY label
+"""
+
+EVENTS_BY_MONTH_TYPE_SQL = f"""
+SELECT label AS month_str, event_type, count(DISTINCT "ID") AS n_events
+FROM ({_LABELLED_SQL}) GROUP BY label, event_type
+"""
+
+EVENTS_BY_MONTH_SQL = f"""
+SELECT label AS month_str, count(DISTINCT "ID") AS n_events FROM ({_LABELLED_SQL}) GROUP BY label
+"""
+
+LATEST_EVENT_DATE_SQL = f"""
+SELECT max(event_date) AS max_event_date FROM ({PREPARED_INCIDENTS_SQL})
+"""
+
+MONTHLY_DISTRICT_EVENTS_SQL = f"""
+SELECT admin2, CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS n_events,
+       CAST(sum(fatalities) AS BIGINT) AS fatalities, count(*) FILTER (WHERE fatalities IS NULL) AS n_unknown
+FROM ({CURRENT_EVENTS_SQL}) GROUP BY ALL
+"""
+
+DISTRICT_FATALITY_ROLLING_7D_SQL = f"""
+WITH ev AS ({CURRENT_EVENTS_SQL}),
+days AS (SELECT DISTINCT admin2, event_date FROM ev)
+SELECT d.admin2, d.event_date, count(*) AS events_7d, CAST(coalesce(sum(e.fatalities), 0) AS BIGINT) AS fatalities_7d
+FROM days d JOIN ev e ON e.admin2 IS NOT DISTINCT FROM d.admin2
+  AND e.event_date BETWEEN d.event_date - 6 AND d.event_date
+GROUP BY d.admin2, d.event_date
+"""
+
+_DISTRICT_MONTH_GRID_SQL = f"""
+WITH ev AS ({CURRENT_EVENTS_SQL}),
+m AS (SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, admin2 FROM ev),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+districts AS (SELECT DISTINCT admin2 FROM m WHERE admin2 IS NOT NULL),
+counts AS (SELECT admin2, month, count(*) AS n FROM m WHERE admin2 IS NOT NULL GROUP BY ALL)
+SELECT d.admin2, months.month, CAST(coalesce(c.n, 0) AS BIGINT) AS n_events
+FROM districts d CROSS JOIN months LEFT JOIN counts c ON c.admin2 = d.admin2 AND c.month = months.month
+"""
+
+DISTRICT_MONTH_OVER_MONTH_SQL = f"""
+SELECT admin2, month, n_events, lag(n_events) OVER (PARTITION BY admin2 ORDER BY month) AS prev_events,
+       n_events - lag(n_events) OVER (PARTITION BY admin2 ORDER BY month) AS change
+FROM ({_DISTRICT_MONTH_GRID_SQL})
+"""
+
+RUNNING_EVENTS_BY_DISTRICT_SQL = f"""
+SELECT admin2, month, n_events,
+       CAST(sum(n_events) OVER (PARTITION BY admin2 ORDER BY month) AS BIGINT) AS running_events
+FROM ({_DISTRICT_MONTH_GRID_SQL})
+"""
+
+HOTSPOT_DISTRICTS_TOP10_SQL = f"""
+WITH ev AS ({CURRENT_EVENTS_SQL}),
+w AS (SELECT * FROM ev WHERE admin2 IS NOT NULL
+        AND event_date > (SELECT max(event_date) FROM ev) - 30 AND event_date <= (SELECT max(event_date) FROM ev)),
+c AS (SELECT admin2, count(*) AS n_events, CAST(sum(fatalities) AS BIGINT) AS fatalities FROM w GROUP BY admin2)
+SELECT CAST(row_number() OVER (ORDER BY n_events DESC, admin2 ASC) AS INTEGER) AS rank,
+       admin2, n_events, fatalities
+FROM c QUALIFY rank <= 10
+"""
+
+EVENT_TYPE_SHARE_BY_STATE_SQL = f"""
+SELECT admin1, event_type, count(*) AS n_events,
+       count(*) / sum(count(*)) OVER (PARTITION BY admin1) AS share
+FROM ({CURRENT_EVENTS_SQL}) GROUP BY admin1, event_type
+"""
+
+ACTOR_PAIR_COUNTS_SQL = f"""
+SELECT actor1, actor2, count(*) AS n_events, CAST(sum(fatalities) AS BIGINT) AS fatalities
+FROM ({CURRENT_EVENTS_SQL}) GROUP BY actor1, actor2
+"""
+
+EVENTS_BY_SOURCE_SQL = f"""
+WITH pieces AS (
+  SELECT DISTINCT data_id, trim(unnest(string_split(source, ';'))) AS outlet FROM ({CURRENT_EVENTS_SQL})
+)
+SELECT outlet, count(*) AS n_events FROM pieces WHERE outlet <> '' GROUP BY outlet
+"""
+
+EVENTS_BY_WEEK_TYPE_SQL = f"""
+SELECT CAST(date_trunc('week', event_date) AS DATE) AS week, event_type, count(*) AS n_events,
+       CAST(sum(fatalities) AS BIGINT) AS fatalities
+FROM ({CURRENT_EVENTS_SQL}) GROUP BY ALL
+"""
+
+REVISION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (data_id, "timestamp") data_id, "timestamp", fatalities FROM incidents)
+SELECT data_id, CAST(count(*) AS INTEGER) AS n_versions, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       min(struct_pack(t := "timestamp", f := fatalities)).f AS first_fatalities,
+       max(struct_pack(t := "timestamp", f := fatalities)).f AS last_fatalities
+FROM v GROUP BY data_id HAVING count(*) >= 2
+"""
+
+LATE_DELIVERY_REPORT_SQL = """
+WITH r AS (
+  SELECT data_id, TRY_CAST(event_date AS DATE) AS d, "timestamp" FROM incidents
+  WHERE country = 'Nerovia' AND TRY_CAST(event_date AS DATE) IS NOT NULL
+), f AS (
+  SELECT data_id, arg_min(d, "timestamp") AS d, min("timestamp") AS ts FROM r GROUP BY data_id
+), l AS (
+  SELECT CAST(date_trunc('month', d) AS DATE) AS month,
+         date_diff('day', d, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE)) AS lag_days FROM f
+)
+SELECT month, count(*) AS n_events, count(*) FILTER (WHERE lag_days > 30) AS n_late,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM l GROUP BY month
+"""
+
+NOTES_TERM_COUNTS_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month,
+         unnest(regexp_extract_all(lower(notes), '\\p{{L}}+')) AS word
+  FROM ({CURRENT_EVENTS_SQL})
+), c AS (SELECT month, word, count(*) AS n FROM w WHERE length(word) >= 3 GROUP BY ALL)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY n DESC, word) AS INTEGER) AS rank,
+       word, n
+FROM c QUALIFY rank <= 20
+"""
