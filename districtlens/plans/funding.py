@@ -266,3 +266,189 @@ def resourcing_table(spark: SparkSession, root: str, cfg: SituationConfig = DEFA
                   forecast_total(spark, root, cfg)])
 
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the jobs above return with the default
+# settings; the tests compare each job with its statement.
+
+_DAY_FIRST = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_WS = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+_WS_TRIM_SQL = f"regexp_replace(Top_Level_Donor_Name, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _day_first_sql(expr: str) -> str:
+    parts = [f"regexp_extract({expr}, '{_DAY_FIRST}', {i})" for i in (3, 2, 1)]
+    return f"TRY_CAST({parts[0]} || '-' || lpad({parts[1]}, 2, '0') || '-' || lpad({parts[2]}, 2, '0') AS DATE)"
+
+
+_SUMS = ",\n".join(
+    f"  CASE WHEN count({src}) = count(*) THEN coalesce(sum({src}), 0) END AS {out}"
+    for out, src in STATUS_MEASURES.items())
+_ALT_SUMS = ",\n".join(
+    f"  CASE WHEN count({src}) = count(*) THEN coalesce(sum({src}), 0) END AS {out}"
+    for out, src in ALT_MEASURES.items())
+_FUNDED = ", ".join(f"{t} - {s} AS {out}" for out, (t, s) in FUNDED.items())
+
+TYPED_LINES_SQL = f"""
+SELECT * REPLACE (
+  nullif(country, 'NA') AS country, nullif(latest_data, 'NA') AS latest_data, nullif(commodity, 'NA') AS commodity,
+  nullif(transfer_modality, 'NA') AS transfer_modality, nullif(wbs_element, 'NA') AS wbs_element,
+  {_day_first_sql("data_extracted")} AS data_extracted, {_day_first_sql("period")} AS period)
+FROM resourcing_lines
+"""
+
+TYPED_FUNDING_LINES_SQL = f"""
+SELECT country, data_extracted, period, latest_data, commodity, transfer_modality, wbs_element,
+       requirements_project_plan_resourcing, shortfalls_project_plan_resourcing
+FROM ({TYPED_LINES_SQL}) WHERE data_extracted IS NOT NULL AND period IS NOT NULL
+"""
+
+_SELECTED_LINES_SQL = f"""
+SELECT * FROM ({TYPED_LINES_SQL})
+WHERE country = 'Nerovia' AND period BETWEEN DATE '2021-08-01' AND DATE '2022-01-31'
+  AND commodity <> 'Fortified Paste' AND wbs_element <> 'XN01.08.041.CPA2'
+"""
+
+
+def _status_sql(extract_filter: str, keys: str) -> str:
+    return f"""
+WITH s AS (
+SELECT {keys},
+{_SUMS}
+FROM ({_SELECTED_LINES_SQL}) WHERE {extract_filter} GROUP BY {keys}
+)
+SELECT {keys}, {", ".join(STATUS_MEASURES)}, {_FUNDED} FROM s
+"""
+
+
+FUNDING_STATUS_SQL = _status_sql("data_extracted = DATE '2021-07-19'", "commodity, transfer_modality, period")
+FUNDING_STATUS_NEWEST_SQL = _status_sql(
+    f"data_extracted = (SELECT max(data_extracted) FROM ({TYPED_LINES_SQL}) WHERE country = 'Nerovia')",
+    "commodity, transfer_modality, period")
+FUNDING_STATUS_ALL_EXTRACTS_SQL = _status_sql(
+    "data_extracted IS NOT NULL", "data_extracted, commodity, transfer_modality, period")
+
+FUNDING_GAP_SHARE_SQL = f"""
+WITH g AS (
+  SELECT commodity, transfer_modality,
+         CASE WHEN count(ip_total) = count(*) THEN sum(ip_total) END AS ip_total,
+         CASE WHEN count(ip_shortfall) = count(*) THEN sum(ip_shortfall) END AS ip_shortfall
+  FROM ({FUNDING_STATUS_SQL}) GROUP BY ALL
+)
+SELECT *, CASE WHEN ip_total <> 0 THEN ip_shortfall / ip_total END AS gap_share FROM g
+"""
+
+EXTRACT_DATES_SQL = f"""
+SELECT DISTINCT {_day_first_sql("data_extracted")} AS data_extracted FROM resourcing_lines
+"""
+
+LATEST_FLAGGED_SNAPSHOT_SQL = f"""
+SELECT country, data_extracted, {_day_first_sql("period")} AS period, commodity, transfer_modality, wbs_element,
+       requirements_project_plan_resourcing, shortfalls_project_plan_resourcing,
+       requirements_implementation_plan_resourcing, shortfalls_implementation_plan_resourcing
+FROM resourcing_lines
+WHERE country = 'Nerovia' AND latest_data = 'x'
+  AND {_day_first_sql("period")} BETWEEN DATE '2021-06-01' AND DATE '2021-11-30'
+"""
+
+EXTRACT_CHANGE_SQL = f"""
+WITH a AS (
+  SELECT data_extracted, wbs_element, period,
+         sum(requirements_implementation_plan_resourcing) AS req,
+         sum(shortfalls_implementation_plan_resourcing) AS short
+  FROM ({TYPED_LINES_SQL})
+  WHERE country = 'Nerovia' AND data_extracted IS NOT NULL AND period IS NOT NULL GROUP BY ALL
+), e AS (
+  SELECT data_extracted, lag(data_extracted) OVER (ORDER BY data_extracted) AS prev_extract
+  FROM (SELECT DISTINCT data_extracted FROM a)
+), later AS (
+  SELECT a.* FROM a JOIN e USING (data_extracted) WHERE e.prev_extract IS NOT NULL
+), earlier AS (
+  SELECT e.data_extracted, a.wbs_element, a.period, a.req, a.short FROM a JOIN e ON a.data_extracted = e.prev_extract
+)
+SELECT coalesce(l.data_extracted, p.data_extracted) AS data_extracted,
+       coalesce(l.wbs_element, p.wbs_element) AS wbs_element, coalesce(l.period, p.period) AS period,
+       p.req AS prev_req, l.req, p.short AS prev_short, l.short, l.req - p.req AS req_change
+FROM later l FULL OUTER JOIN earlier p
+  ON l.data_extracted = p.data_extracted AND l.wbs_element IS NOT DISTINCT FROM p.wbs_element AND l.period = p.period
+"""
+
+
+def _alt_status_sql(origin: str) -> str:
+    return f"""
+WITH r AS (
+  SELECT *, DATE '{origin}' + CAST(floor(period_date_format) AS INTEGER) AS period FROM resourcing_extract
+), s AS (
+  SELECT transfer_item, transfer_modality, period,
+{_ALT_SUMS}
+  FROM r
+  WHERE recipient_key = 'XN' AND period BETWEEN DATE '2021-07-01' AND DATE '2021-12-31'
+    AND wbs_element <> 'XN01.08.041.CPA2'
+  GROUP BY ALL
+)
+SELECT transfer_item AS commodity,
+       CASE WHEN transfer_modality = 'CBT and Commodity Voucher' THEN 'C&V' ELSE transfer_modality END
+         AS transfer_modality,
+       CAST(date_trunc('month', period) AS DATE) AS period, {", ".join(STATUS_MEASURES)}, {_FUNDED}
+FROM s
+"""
+
+
+FUNDING_STATUS_ALT_SQL = _alt_status_sql("1899-12-30")
+FUNDING_STATUS_ALT_COMPAT_SQL = _alt_status_sql("1900-01-01")
+
+FUNDING_BY_MODALITY_MONTH_SQL = f"""
+SELECT transfer_modality, period,
+       CASE WHEN count(ip_total_fcr) = count(*) THEN sum(ip_total_fcr) END AS total
+FROM ({FUNDING_STATUS_ALT_SQL}) GROUP BY ALL
+"""
+
+DONOR_TOTALS_SQL = """
+SELECT Top_Level_Donor_Name AS Donor_Name,
+       CASE WHEN count(Confirmed_Contribution_USD) = count(*) THEN sum(Confirmed_Contribution_USD) END
+         AS donor_usd
+FROM contributions WHERE Recipient_Country_Code = 'XN' AND Contribution_Year = 2021
+GROUP BY Top_Level_Donor_Name
+"""
+
+DONOR_SHARE_RANK_SQL = f"""
+WITH d AS (SELECT * FROM ({DONOR_TOTALS_SQL}) WHERE donor_usd IS NOT NULL)
+SELECT Donor_Name, donor_usd,
+       CASE WHEN sum(donor_usd) OVER () <> 0 THEN donor_usd / sum(donor_usd) OVER () END AS share,
+       CAST(rank() OVER (ORDER BY donor_usd DESC) AS INTEGER) AS rank
+FROM d
+"""
+
+DONOR_YEAR_OVER_YEAR_SQL = f"""
+WITH y AS (
+  SELECT {_WS_TRIM_SQL} AS donor, Contribution_Year AS year, sum(Confirmed_Contribution_USD) AS usd
+  FROM contributions WHERE Recipient_Country_Code = 'XN' GROUP BY ALL
+)
+SELECT y.donor, y.year, y.usd, p.usd AS prev_usd, y.usd - p.usd AS change
+FROM y LEFT JOIN y p ON p.donor IS NOT DISTINCT FROM y.donor AND p.year = y.year - 1
+"""
+
+_FORECAST_ROWS_SQL = """
+SELECT * FROM opportunities
+WHERE Country_Code = 'XN' AND Contribution_Year = 2021 AND Forecast_Or_Contribution = 'Forecast'
+  AND Probability IN ('High', 'Medium')
+"""
+
+FORECAST_TOTAL_SQL = f"""
+SELECT CAST(CASE WHEN count(Total_Value_USD) = count(*) THEN coalesce(sum(Total_Value_USD), 0) END AS DOUBLE)
+         AS forecast
+FROM ({_FORECAST_ROWS_SQL})
+"""
+
+FORECAST_BY_DONOR_SQL = f"""
+SELECT Top_Level_Donor_Name, Probability, count(*) AS n,
+       CASE WHEN count(Total_Value_USD) = count(*) THEN sum(Total_Value_USD) END AS forecast
+FROM ({_FORECAST_ROWS_SQL}) GROUP BY ALL
+"""
+
+RESOURCING_TABLE_SQL = f"""
+SELECT * FROM ({FUNDING_STATUS_SQL})
+UNION ALL BY NAME SELECT * FROM ({DONOR_TOTALS_SQL})
+UNION ALL BY NAME SELECT * FROM ({FORECAST_TOTAL_SQL})
+"""

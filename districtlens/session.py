@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,14 +42,15 @@ def state_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for durable job state")
-    folder = tempfile.mkdtemp(prefix="districtlens-state-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder
+        root = configured.rstrip("/")
+    else:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for durable job state")
+        root = tempfile.mkdtemp(prefix="districtlens-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -58,3 +58,14 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame):
+    """Write ``frame`` once to the shared state folder and continue from the written copy.
+
+    Cuts lineage: readers scan the written files instead of recomputing the
+    plan, and a lost executor does not trigger recomputation of upstream
+    stages.
+    """
+    state_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from districtlens.plans import assistance, incidents
+from districtlens.plans import assistance, funding, incidents, routes
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -57,3 +57,49 @@ def test_sheet_job_matches_reference_sql(spark, duck, sample_root, job, sql):
     expected = duck.execute(sql)
     assert actual.columns == [d[0] for d in expected.description]
     assert_same_rows(actual.collect(), expected.fetchall())
+
+
+FUNDING_CASES = [
+    (funding.typed_funding_lines, funding.TYPED_FUNDING_LINES_SQL),
+    (funding.funding_status, funding.FUNDING_STATUS_SQL),
+    (funding.funding_status_newest, funding.FUNDING_STATUS_NEWEST_SQL),
+    (funding.funding_status_all_extracts, funding.FUNDING_STATUS_ALL_EXTRACTS_SQL),
+    (funding.funding_gap_share, funding.FUNDING_GAP_SHARE_SQL),
+    (funding.extract_dates, funding.EXTRACT_DATES_SQL),
+    (funding.latest_flagged_snapshot, funding.LATEST_FLAGGED_SNAPSHOT_SQL),
+    (funding.extract_change, funding.EXTRACT_CHANGE_SQL),
+    (funding.funding_status_alt, funding.FUNDING_STATUS_ALT_SQL),
+    (funding.funding_status_alt_compat, funding.FUNDING_STATUS_ALT_COMPAT_SQL),
+    (funding.funding_by_modality_month, funding.FUNDING_BY_MODALITY_MONTH_SQL),
+    (funding.donor_totals, funding.DONOR_TOTALS_SQL),
+    (funding.donor_share_rank, funding.DONOR_SHARE_RANK_SQL),
+    (funding.donor_year_over_year, funding.DONOR_YEAR_OVER_YEAR_SQL),
+    (funding.forecast_total, funding.FORECAST_TOTAL_SQL),
+    (funding.forecast_by_donor, funding.FORECAST_BY_DONOR_SQL),
+    (funding.resourcing_table, funding.RESOURCING_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FUNDING_CASES, ids=[c[0].__name__ for c in FUNDING_CASES])
+def test_funding_job_matches_reference_sql(spark, duck, sample_root, job, sql):
+    actual = job(spark, sample_root)
+    expected = duck.execute(sql)
+    assert actual.columns == [d[0] for d in expected.description]
+    assert_same_rows(actual.collect(), expected.fetchall())
+
+
+ROUTE_CASES = [
+    (routes.deliveries_by_destination, routes.DELIVERIES_BY_DESTINATION_SQL),
+    (routes.population_by_destination, routes.POPULATION_BY_DESTINATION_SQL),
+    (routes.routes_by_partner, routes.ROUTES_BY_PARTNER_SQL),
+    (routes.route_network_components, routes.ROUTE_NETWORK_COMPONENTS_SQL),
+    (routes.hub_reach_hops, routes.HUB_REACH_HOPS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ROUTE_CASES, ids=[c[0].__name__ for c in ROUTE_CASES])
+def test_route_job_matches_reference_sql(spark, duck, sample_root, job, sql):
+    actual = job(spark, sample_root)
+    expected = duck.execute(sql)
+    assert actual.columns == [d[0] for d in expected.description]
+    assert_same_rows(actual.collect(), expected.fetchall())
