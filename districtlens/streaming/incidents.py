@@ -47,8 +47,13 @@ def incident_upsert(spark: SparkSession, root: str, cfg: SituationConfig = DEFAU
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS["incidents"]) \
-        .option("pathGlobFilter", "incidents.parquet").option("maxFilesPerTrigger", 1).parquet(root)
+    """The feed as a file stream, one landed file per micro-batch in arrival order.
+
+    The path is written as a glob so that it matches both a single landed
+    file and a folder of part files.
+    """
+    return spark.readStream.schema(SCHEMAS["incidents"]).option("maxFilesPerTrigger", 1) \
+        .parquet(f"{root}/{{incidents.parquet}}")
 
 
 def incident_stream_latest(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
