@@ -20,6 +20,7 @@ from districtlens.operators.hierarchy import expand_all_children, expand_missing
 from districtlens.operators.joins import outer_merge
 from districtlens.operators.reshape import split_to_rows
 from districtlens.plans.areas import state_districts
+from districtlens.plans.incidents import CURRENT_EVENTS_SQL
 from districtlens.session import fresh_folder
 from districtlens.sources.readers import read_table
 
@@ -316,3 +317,27 @@ EXPANDED_DISPLACEMENT_SQL = f"""
 SELECT displaced_adm1, d.adm2_name AS displaced_adm2, idp_total, idp_new_month, as_of, source_org
 FROM displacement x JOIN ({_AREAS_SQL}) d ON d.adm1_name = x.displaced_adm1
 """
+
+ASSISTANCE_VS_INCIDENTS_SQL = f"""
+WITH b AS (
+  SELECT ben_admin_2 AS admin2, CAST(date_trunc('month', ben_month) AS DATE) AS month,
+         sum(ben_actual) AS beneficiaries_actual, sum(ben_planned) AS beneficiaries_planned
+  FROM ({PREPARED_ASSISTANCE_SQL}) WHERE ben_month IS NOT NULL AND ben_admin_2 IS NOT NULL GROUP BY ALL
+), e AS (
+  SELECT admin2, CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS n_events
+  FROM ({CURRENT_EVENTS_SQL}) WHERE admin2 IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(e.admin2, b.admin2) AS admin2, coalesce(e.month, b.month) AS month,
+       coalesce(e.n_events, 0) AS n_events, coalesce(b.beneficiaries_actual, 0) AS beneficiaries_actual,
+       b.beneficiaries_planned
+FROM e FULL OUTER JOIN b ON e.admin2 = b.admin2 AND e.month = b.month
+"""
+
+DISPLACEMENT_VS_INCIDENTS_SQL = f"""
+WITH e AS (
+  SELECT admin1, count(*) AS n_events, CAST(sum(fatalities) AS BIGINT) AS fatalities
+  FROM ({CURRENT_EVENTS_SQL}) WHERE admin1 IS NOT NULL GROUP BY admin1
+)
+SELECT coalesce(e.admin1, d.displaced_adm1) AS state, d.idp_total, coalesce(e.n_events, 0) AS n_events, e.fatalities
+FROM e FULL OUTER JOIN displacement d ON e.admin1 = d.displaced_adm1
+"""

@@ -12,7 +12,7 @@ from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.text import split_items, strip_space
 from districtlens.operators.spatial import locate_points
 from districtlens.plans.areas import districts
-from districtlens.plans.incidents import current_events, numbered_events
+from districtlens.plans.incidents import PREPARED_INCIDENTS_SQL, current_events, numbered_events
 from districtlens.session import fresh_folder
 from districtlens.sources.readers import read_table
 
@@ -92,3 +92,18 @@ def unmatched_area_names(spark: SparkSession, root: str, cfg: SituationConfig =
     target = out or fresh_folder(spark, "unmatched_area_names")
     counts.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the jobs above return with the default
+# settings; the tests compare each job with its statement.
+
+ASSIGN_PCODE_SQL = f"""
+WITH e AS ({PREPARED_INCIDENTS_SQL}),
+codes AS (
+  SELECT adm1_name, adm2_name, min(adm2_pcode) AS adm2_pcode FROM districts WHERE iso3 = 'XNV' GROUP BY ALL
+)
+SELECT "ID", data_id, admin1, admin2, c.adm2_pcode
+FROM e LEFT JOIN codes c ON c.adm1_name = e.admin1 AND c.adm2_name = e.admin2
+WHERE e.month_str <> 'Cumulative'
+"""

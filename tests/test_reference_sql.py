@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from districtlens.plans import assistance, funding, incidents, routes
+from districtlens.plans import areas, assistance, funding, incidents, overlay, routes, spatial
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -103,3 +103,37 @@ def test_route_job_matches_reference_sql(spark, duck, sample_root, job, sql):
     expected = duck.execute(sql)
     assert actual.columns == [d[0] for d in expected.description]
     assert_same_rows(actual.collect(), expected.fetchall())
+
+
+GEOMETRY_CASES = [
+    (areas.scan_boundaries, areas.SCAN_BOUNDARIES_SQL),
+    (areas.district_centroids, areas.DISTRICT_CENTROIDS_SQL),
+    (areas.geometry_validation, areas.GEOMETRY_VALIDATION_SQL),
+    (routes.route_endpoints, routes.ROUTE_ENDPOINTS_SQL),
+    (routes.route_distance_km, routes.ROUTE_DISTANCE_KM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", GEOMETRY_CASES, ids=[c[0].__name__ for c in GEOMETRY_CASES])
+def test_geometry_job_matches_reference_sql(spark, duck, sample_root, job, sql):
+    actual = job(spark, sample_root)
+    expected = duck.execute(sql)
+    assert actual.columns == [d[0] for d in expected.description]
+    assert_same_rows(actual.collect(), expected.fetchall(), rel=1e-9, abs_tol=1e-7)
+
+
+COMPOSITE_CASES = [
+    (overlay.period_scaffold, overlay.PERIOD_SCAFFOLD_SQL),
+    (overlay.district_overlay, overlay.DISTRICT_OVERLAY_SQL),
+    (spatial.assign_pcode, spatial.ASSIGN_PCODE_SQL),
+    (assistance.assistance_vs_incidents, assistance.ASSISTANCE_VS_INCIDENTS_SQL),
+    (assistance.displacement_vs_incidents, assistance.DISPLACEMENT_VS_INCIDENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", COMPOSITE_CASES, ids=[c[0].__name__ for c in COMPOSITE_CASES])
+def test_composite_job_matches_reference_sql(spark, duck, sample_root, job, sql):
+    actual = job(spark, sample_root)
+    expected = duck.execute(sql)
+    assert actual.columns == [d[0] for d in expected.description]
+    assert_same_rows(actual.collect(), expected.fetchall())
