@@ -82,3 +82,15 @@ def ordered_levels(col: Column, levels: Sequence[str]) -> tuple[Column, Column]:
     pos = F.when(kept.isNull(), F.lit(len(levels) + 1)) \
         .otherwise(F.array_position(F.array(*[F.lit(v) for v in levels]), kept))
     return kept, pos
+
+
+def split_to_columns(frame: DataFrame, col: str, width: int, sep: str = ",", prefix: str = "c") -> DataFrame:
+    """Split a delimited cell into columns ``c1..c{width}``; short lists pad with null, extra pieces drop."""
+    parts = split_items(F.col(col), sep)
+    return frame.withColumns({f"{prefix}{i}": F.get(parts, i - 1) for i in range(1, width + 1)}).drop(col)
+
+
+def unpivot_non_null(frame: DataFrame, ids: Sequence[str], values: Sequence[str], name_col: str,
+                     value_col: str) -> DataFrame:
+    """Turn ``values`` columns into (name, value) rows, skipping null values."""
+    return frame.unpivot(list(ids), list(values), name_col, value_col).where(F.col(value_col).isNotNull())
