@@ -1,9 +1,10 @@
 """Reachability on edge tables: connected components and fewest-hop distances.
 
-Both run as a short loop of joins and aggregations, one round per step of
-path length, on edges deduplicated first. Each round's result is checkpointed
-to the shared state folder so lineage stays flat and a lost executor only
-recomputes one round.
+Both run as a loop of joins and aggregations on edges deduplicated first, and
+stop only when the answer is complete (no label moves, no new node is
+reached), so a long path is never cut short. Each round's result is
+checkpointed to the shared state folder so lineage stays flat and a lost
+executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -19,50 +20,57 @@ def _cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node name connected to it.
 
-    Minimum-label propagation: every node starts with its own name and takes
-    the smallest label among itself and its neighbours until no label moves.
+    Minimum-label propagation with pointer jumping: every node starts with its
+    own name; each round a node takes the smallest label among itself and its
+    neighbours, then the label of its label. A label is always a node of the
+    same component, so jumping is safe, and it shortens long chains to a
+    number of rounds close to the logarithm of their length. The loop ends
+    when a round changes no label; at that point neighbours agree, so every
+    component carries its smallest node.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")) \
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    undirected = _cut(undirected)
+    undirected = _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _cut(undirected.select(F.col("a").alias("node")).distinct()
                   .withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offered = undirected.join(labels.withColumnRenamed("node", "a"), "a") \
             .select(F.col("b").alias("node"), F.col("component"))
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        updated = _cut(updated)
+        spread = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+        parent = spread.select(F.col("node").alias("component"), F.col("component").alias("__up"))
+        jumped = spread.join(parent, "component", "left").select(
+            "node", F.least(F.col("component"), F.coalesce(F.col("__up"), F.col("component"))).alias("component"))
+        updated = _cut(jumped)
         moved = updated.join(labels.withColumnRenamed("component", "old"), "node") \
             .where(F.col("component") != F.col("old")).limit(1).count()
         labels = updated
         if moved == 0:
-            break
-    return labels
+            return labels
 
 
-def fewest_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst",
-                max_rounds: int = 1000) -> DataFrame:
+def fewest_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, hops)``: least number of directed edges from any source node; sources have 0.
 
     Breadth-first: each round follows the edges out of the newest frontier
-    and keeps only nodes not reached before.
+    and keeps only nodes not reached before, until the frontier is empty.
+    Every round reaches at least one new node, so the loop ends after at most
+    as many rounds as there are nodes.
     """
     arcs = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                 .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
     reached = _cut(sources.select(F.col(sources.columns[0]).alias("node")).distinct()
                    .withColumn("hops", F.lit(0)))
     frontier = reached
-    for step in range(1, max_rounds + 1):
+    step = 0
+    while True:
+        step += 1
         nxt = frontier.join(arcs, frontier["node"] == arcs["a"]).select(F.col("b").alias("node")).distinct() \
             .join(reached, "node", "left_anti").withColumn("hops", F.lit(step))
         nxt = _cut(nxt)
         if nxt.limit(1).count() == 0:
-            break
+            return reached
         reached = _cut(reached.unionByName(nxt))
         frontier = nxt
-    return reached
