@@ -19,6 +19,7 @@ from districtlens.functions.dates import (
 )
 from districtlens.functions.text import recode, split_items, strip_space
 from districtlens.operators.ids import with_consecutive_id
+from districtlens.operators.ranking import top_per_group
 from districtlens.operators.reshape import add_total_copy, ordered_levels
 from districtlens.operators.versions import latest_per_key
 from districtlens.sources.readers import read_table, scan_events
@@ -185,10 +186,8 @@ def hotspot_districts_top10(spark: SparkSession, root: str, cfg: SituationConfig
                           & (F.col("event_date") <= latest))
     counts = recent.groupBy("admin2").agg(F.count(F.lit(1)).alias("n_events"),
                                           F.sum("fatalities").alias("fatalities"))
-    order = Window.orderBy(F.col("n_events").desc(), F.col("admin2").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= top).orderBy("rank") \
-        .select("rank", "admin2", "n_events", "fatalities")
+    ranked = top_per_group(counts, [], [F.col("n_events").desc(), F.col("admin2").asc()], top)
+    return ranked.orderBy("rank").select("rank", "admin2", "n_events", "fatalities")
 
 
 def event_type_share_by_state(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
@@ -302,9 +301,10 @@ def notes_term_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEF
     words = events.select(month_start(F.col("event_date")).alias("month"),
                           F.explode(letter_words(F.col("notes"), min_len)).alias("word"))
     counts = words.groupBy("month", "word").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("month").orderBy(F.col("n").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("month", "rank", "word", "n")
+    # A month's vocabulary can be large and one month may hold much of the
+    # feed, so the ranking runs in hashed slices of each month first.
+    ranked = top_per_group(counts, ["month"], [F.col("n").desc(), F.col("word").asc()], top)
+    return ranked.select("month", "rank", "word", "n")
 
 
 # ------------------------------------------------------------ reference SQL
