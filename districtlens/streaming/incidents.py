@@ -94,8 +94,24 @@ def incident_stream_daily_counts(spark: SparkSession, root: str, cfg: SituationC
             return spark.createDataFrame([], "event_date date, admin2 string, n_events bigint, fatalities bigint")
         return spark.read.parquet(f"{counts_path}/v={version:08d}")
 
+    def counted(version: int) -> bool:
+        if version < 0:
+            return True
+        try:
+            spark.read.parquet(f"{counts_path}/v={version:08d}").schema
+            return True
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            raise
+
     def update(batch: DataFrame, batch_id: int) -> None:
         before, merged = table.last_commit()
+        if not counted(before):
+            # A run stopped between merging a batch and writing its counts:
+            # count the committed table once in full, then carry on.
+            _daily_counts(table.read(before), cfg.country) \
+                .write.mode("overwrite").parquet(f"{counts_path}/v={before:08d}")
         if f"micro-{batch_id}" in merged:
             return
         batch = batch.persist()

@@ -1,11 +1,17 @@
 """A stored table of current rows, one per key, merged batch by batch.
 
-Each merge writes a complete new version of the table into its own folder
-and then appends one commit record naming the version and the batch. Readers
-only see committed versions, so a merge that stops half way leaves the
-previous version in force and is simply redone. Keeping the newest row per
-key makes a merge idempotent: merging a batch again, or merging an old
-delivery after a newer one, leaves the table unchanged.
+The table is log-structured. A merge writes only the batch, reduced to its
+newest row per key, as a new delta version, then appends one commit record
+naming the version and the batch. Reading takes the newest row per key over
+the last base version and the deltas committed after it. Every
+``compact_every`` deltas a compaction writes that reading out as a new base,
+so reads never face a long tail of deltas. A merge therefore costs as much as
+its batch, not as much as the table.
+
+Readers only see committed versions, so a merge that stops half way leaves
+the previous version in force and is simply redone. Keeping the newest row
+per key makes a merge idempotent: merging a batch again, or merging an old
+delivery after a newer one, leaves the table's content unchanged.
 """
 
 from __future__ import annotations
@@ -21,7 +27,9 @@ from districtlens.operators.versions import latest_per_key
 _COMMITS = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
+DELTA, BASE = "delta", "base"
 
 
 @dataclass(frozen=True)
@@ -33,40 +41,69 @@ class CurrentTable:
     schema: T.StructType
     key: str = "data_id"
     version_col: str = "timestamp"
+    compact_every: int = 8
 
-    def _commits(self) -> DataFrame:
+    def _commits(self) -> list:
         try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
+            frame = self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
         except Exception as err:  # no commit yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], _COMMITS)
+                return []
             raise
+        # One small record per merge or compaction: table metadata, not data.
+        return frame.collect()
 
     def last_commit(self) -> tuple[int, set[str]]:
         """Latest committed version (-1 when empty) and the batches merged so far."""
-        rows = self._commits().collect()
+        rows = self._commits()
         if not rows:
             return -1, set()
-        return max(r.version for r in rows), {r.batch for r in rows}
+        return max(r.version for r in rows), {r.batch for r in rows if r.kind == DELTA}
+
+    def _parts(self, rows: list, version: int) -> tuple[list[int], bool]:
+        """Versions to read for ``version``: the last base at or before it and the deltas after that base."""
+        upto = [r for r in rows if r.version <= version]
+        base = max((r.version for r in upto if r.kind == BASE), default=-1)
+        deltas = sorted(r.version for r in upto if r.kind == DELTA and r.version > base)
+        return ([base] if base >= 0 else []) + deltas, base >= 0 and not deltas
+
+    def _read(self, rows: list, version: int) -> DataFrame:
+        parts, base_only = self._parts(rows, version)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        frame = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/v={v:08d}" for v in parts])
+        return frame if base_only else latest_per_key(frame, self.key, self.version_col)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The committed table (empty before the first merge)."""
+        """The committed table as of ``version`` (default: the latest); empty before the first merge."""
+        rows = self._commits()
         if version is None:
-            version, _ = self.last_commit()
-        if version < 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version:08d}")
+            version = max((r.version for r in rows), default=-1)
+        return self._read(rows, version)
+
+    def _commit(self, version: int, batch: str | None, kind: str) -> None:
+        record = self.spark.createDataFrame([(version, batch, kind)], _COMMITS)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
     def merge(self, batch: DataFrame, batch_id: str) -> int:
-        """Merge ``batch`` and commit it as ``batch_id``; a batch already merged is skipped."""
-        version, merged = self.last_commit()
-        if batch_id in merged:
+        """Merge ``batch`` and commit it as ``batch_id``; return the version that includes it.
+
+        A batch already merged is skipped.
+        """
+        rows = self._commits()
+        version = max((r.version for r in rows), default=-1)
+        if batch_id in {r.batch for r in rows if r.kind == DELTA}:
             return version
-        current = self.read(version)
         incoming = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        newest = latest_per_key(current.unionByName(incoming), self.key, self.version_col)
         target = version + 1
-        newest.write.mode("overwrite").parquet(f"{self.path}/v={target:08d}")
-        record = self.spark.createDataFrame([(target, batch_id)], _COMMITS)
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-        return target
+        latest_per_key(incoming, self.key, self.version_col) \
+            .write.mode("overwrite").parquet(f"{self.path}/v={target:08d}")
+        self._commit(target, batch_id, DELTA)
+        rows = rows + [T.Row(version=target, batch=batch_id, kind=DELTA)]
+        base = max((r.version for r in rows if r.kind == BASE), default=-1)
+        if sum(1 for r in rows if r.kind == DELTA and r.version > base) < self.compact_every:
+            return target
+        compacted = target + 1
+        self._read(rows, target).write.mode("overwrite").parquet(f"{self.path}/v={compacted:08d}")
+        self._commit(compacted, None, BASE)
+        return compacted
