@@ -46,9 +46,10 @@ def point_in_district(spark: SparkSession, root: str, cfg: SituationConfig = DEF
                F.coalesce(F.col("__d.adm2_name") == F.col("admin2"), F.lit(False))).alias("matches_reported"))
 
 
-def _checked(frame: DataFrame, source: str, column: str, level: str, value, row_key) -> DataFrame:
+def _checked(frame: DataFrame, source: str, column: str, level: str, value) -> DataFrame:
+    """One row per input row (or per distinct list item of a row) with the name it carries."""
     return frame.select(F.lit(source).alias("source"), F.lit(column).alias("column"),
-                        F.lit(level).alias("level"), value.alias("value"), row_key.alias("row_key"))
+                        F.lit(level).alias("level"), value.alias("value"))
 
 
 def unmatched_area_names(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
@@ -67,28 +68,27 @@ def unmatched_area_names(spark: SparkSession, root: str, cfg: SituationConfig =
     disp = read_table(spark, root, "displacement")
     routes = read_table(spark, root, "supply_routes")
 
-    def items(frame, col, key):
-        exploded = frame.select(F.col(key).alias("__k"), F.explode(split_items(F.col(col), ",")).alias("__i"))
-        return exploded.select(strip_space(F.col("__i")).alias("__i"), "__k")
+    def items(frame, col):
+        # A list naming one state twice still counts as one row carrying it.
+        distinct = F.array_distinct(F.transform(split_items(F.col(col), ","), strip_space))
+        return frame.select(F.explode(distinct).alias("__i"))
 
     parts = [
-        _checked(events, "incidents", "admin1", "adm1", F.col("admin1"), F.col("data_id")),
-        _checked(events, "incidents", "admin2", "adm2", F.col("admin2"), F.col("data_id")),
-        _checked(items(ben, "ben_admin_1", "entry_id"), "assistance", "ben_admin_1", "adm1",
-                 F.col("__i"), F.col("__k")),
-        _checked(ben, "assistance", "ben_admin_2", "adm2", F.col("ben_admin_2"), F.col("entry_id")),
-        _checked(items(upd, "update_adm_1", "update_id"), "field_updates", "update_adm_1", "adm1",
-                 F.col("__i"), F.col("__k")),
-        _checked(upd, "field_updates", "update_adm_2", "adm2", F.col("update_adm_2"), F.col("update_id")),
-        _checked(disp, "displacement", "displaced_adm1", "adm1", F.col("displaced_adm1"),
-                 F.col("displaced_adm1")),
-        _checked(routes, "supply_routes", "sc_origin", "adm2", F.col("sc_origin"), F.col("route_id")),
-        _checked(routes, "supply_routes", "sc_destination", "adm2", F.col("sc_destination"), F.col("route_id")),
+        _checked(events, "incidents", "admin1", "adm1", F.col("admin1")),
+        _checked(events, "incidents", "admin2", "adm2", F.col("admin2")),
+        _checked(items(ben, "ben_admin_1"), "assistance", "ben_admin_1", "adm1",
+                 F.col("__i")),
+        _checked(ben, "assistance", "ben_admin_2", "adm2", F.col("ben_admin_2")),
+        _checked(items(upd, "update_adm_1"), "field_updates", "update_adm_1", "adm1",
+                 F.col("__i")),
+        _checked(upd, "field_updates", "update_adm_2", "adm2", F.col("update_adm_2")),
+        _checked(disp, "displacement", "displaced_adm1", "adm1", F.col("displaced_adm1")),
+        _checked(routes, "supply_routes", "sc_origin", "adm2", F.col("sc_origin")),
+        _checked(routes, "supply_routes", "sc_destination", "adm2", F.col("sc_destination")),
     ]
-    checked = reduce(lambda a, b: a.unionByName(b), [p.withColumn("row_key", F.col("row_key").cast("string"))
-                                                     for p in parts])
+    checked = reduce(lambda a, b: a.unionByName(b), parts)
     unmatched = checked.where(F.col("value").isNotNull()).join(names, ["level", "value"], "left_anti")
-    counts = unmatched.groupBy("source", "column", "value").agg(F.count_distinct("row_key").alias("n_rows"))
+    counts = unmatched.groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     target = out or fresh_folder(spark, "unmatched_area_names")
     counts.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
