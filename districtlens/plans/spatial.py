@@ -28,22 +28,24 @@ def assign_pcode(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT)
 
 
 def point_in_district(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                      cell_deg: float = 0.5) -> DataFrame:
+                      cell_deg: float = 0.5, band_deg: float = 0.05) -> DataFrame:
     """District (of any country) containing each event's coordinates, checked against its reported district.
 
     When several districts contain a point the smallest code wins.
     """
     events = numbered_events(read_table(spark, root, "incidents"), cfg) \
         .select("ID", "data_id", "admin2", "longitude", "latitude")
-    polygons = districts(spark, root).select("adm2_pcode", "adm2_name", "geometry")
-    hits = locate_points(events.select("ID", "longitude", "latitude"), "longitude", "latitude",
-                         polygons, "geometry", cell_deg)
-    best = hits.groupBy("ID").agg(F.min(F.struct("adm2_pcode", "adm2_name")).alias("__d"))
-    joined = events.join(best, "ID", "left")
+    polygons = districts(spark, root).select("adm2_pcode", "geometry")
+    hits = locate_points(events, "ID", "longitude", "latitude", polygons, "adm2_pcode", "geometry",
+                         cell_deg, band_deg)
+    best = hits.groupBy("ID").agg(F.min("adm2_pcode").alias("adm2_pcode"))
+    names = districts(spark, root).groupBy(F.col("adm2_pcode").alias("__code")) \
+        .agg(F.min("adm2_name").alias("__name"))
+    joined = events.join(best, "ID", "left").join(names, F.col("adm2_pcode") == F.col("__code"), "left")
     return joined.select(
-        "ID", "data_id", F.col("__d.adm2_pcode").alias("adm2_pcode"),
-        F.when(F.col("__d.adm2_pcode").isNotNull(),
-               F.coalesce(F.col("__d.adm2_name") == F.col("admin2"), F.lit(False))).alias("matches_reported"))
+        "ID", "data_id", "adm2_pcode",
+        F.when(F.col("adm2_pcode").isNotNull(),
+               F.coalesce(F.col("__name") == F.col("admin2"), F.lit(False))).alias("matches_reported"))
 
 
 def _checked(frame: DataFrame, source: str, column: str, level: str, value) -> DataFrame:
