@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,26 +27,43 @@ def _value_bytes(name: str, dtype: T.DataType) -> Column:
     return F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0))
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """Bytes of row data in ``frame``: value sizes plus an 8-byte overhead per value.
+def _row_bytes(frame: DataFrame) -> Column:
+    per_row = F.lit(0)
+    for field in frame.schema.fields:
+        per_row = per_row + _value_bytes(field.name, field.dataType) + F.lit(8)
+    return per_row.cast("long")
+
 
-    One aggregation over the frame, combined inside each task before a
-    single row reaches the driver.
+def measured_bytes_each(frames: Sequence[DataFrame]) -> list[int]:
+    """Bytes of row data of each frame: value sizes plus an 8-byte overhead per value.
+
+    All frames are measured by one aggregation over their union, combined
+    inside each task before one row per frame reaches the driver.
     """
-    per_row = None
-    for field in frame.schema.fields:
-        term = _value_bytes(field.name, field.dataType) + F.lit(8)
-        per_row = term if per_row is None else per_row + term
-    if per_row is None:
-        return 0
-    total = frame.agg(F.coalesce(F.sum(per_row.cast("long")), F.lit(0)).alias("b")).first()
-    return int(total.b)
+    if not frames:
+        return []
+    tagged = [frame.select(F.lit(i).alias("__side"), _row_bytes(frame).alias("__bytes"))
+              for i, frame in enumerate(frames)]
+    union = reduce(lambda a, b: a.unionByName(b), tagged)
+    sizes = {r["__side"]: int(r["b"]) for r in union.groupBy("__side").agg(F.sum("__bytes").alias("b")).collect()}
+    return [sizes.get(i, 0) for i in range(len(frames))]
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``frame`` marked for broadcast when its measured size is at most ``limit`` bytes.
+def measured_bytes(frame: DataFrame) -> int:
+    """Bytes of row data of ``frame``, as ``measured_bytes_each``."""
+    return measured_bytes_each([frame])[0]
+
+
+def broadcast_each_if_small(frames: Sequence[DataFrame], limit: int = DEFAULT_BROADCAST_BYTES) -> list[DataFrame]:
+    """Each frame marked for broadcast when its measured size is at most ``limit`` bytes.
 
-    Above the limit the frame is returned unmarked, and the join falls back
-    to a shuffle join that adaptive execution can still split for hot keys.
+    Above the limit a frame is returned unmarked, and its join falls back to
+    a shuffle join that adaptive execution can still split for hot keys.
     """
-    return F.broadcast(frame) if measured_bytes(frame) <= limit else frame
+    return [F.broadcast(frame) if size <= limit else frame
+            for frame, size in zip(frames, measured_bytes_each(frames))]
+
+
+def broadcast_if_small(frame: DataFrame, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``frame`` marked for broadcast when its measured size is at most ``limit`` bytes."""
+    return broadcast_each_if_small([frame], limit)[0]

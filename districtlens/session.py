@@ -60,12 +60,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame):
-    """Write ``frame`` once to the shared state folder and continue from the written copy.
+def materialize(frame, name: str = "stage"):
+    """Write ``frame`` once as Parquet under the shared state folder and continue from the written copy.
 
     Cuts lineage: readers scan the written files instead of recomputing the
-    plan, and a lost executor does not trigger recomputation of upstream
-    stages.
+    plan, a lost executor does not trigger recomputation of upstream stages,
+    and the optimizer sizes later joins from the real file sizes. Each call
+    writes a new folder, so concurrent runs never share one.
     """
-    state_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    spark = frame.sparkSession
+    target = fresh_folder(spark, name)
+    frame.write.parquet(target)
+    return spark.read.schema(frame.schema).parquet(target)
