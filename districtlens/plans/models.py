@@ -105,8 +105,13 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
         b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * band_rows + 1, band_rows)).alias("key")))
     banded = events.withColumn("sig", signature).select(
         "data_id", "location", "event_date", F.inline(bands))
-    group = Window.partitionBy("location", "event_date", "band", "key")
-    reps = banded.withColumn("rep", F.min("data_id").over(group)) \
+    # The smallest id per candidate group is an aggregate, reduced inside each
+    # task, so a place and day holding a large share of the feed is never
+    # gathered into one task; it is joined back to every member.
+    bucket = ["location", "event_date", "band", "key"]
+    smallest = banded.groupBy(*[F.col(c).alias(f"__s_{c}") for c in bucket]).agg(F.min("data_id").alias("rep"))
+    same = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in bucket]
+    reps = banded.join(smallest, same[0] & same[1] & same[2] & same[3]) \
         .where(F.col("rep") != F.col("data_id")).select("data_id", "rep").distinct()
     words = events.select("data_id", "words")
     pairs = reps.join(words, "data_id").join(
@@ -114,5 +119,8 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
     sim = F.size(F.array_intersect("words", "rep_words")) / F.size(F.array_union("words", "rep_words"))
     scored = pairs.select("data_id", F.col("rep").alias("duplicate_of"), sim.alias("similarity")) \
         .where(F.col("similarity") >= min_similarity)
-    best = Window.partitionBy("data_id").orderBy(F.col("similarity").desc(), F.col("duplicate_of"))
-    return scored.withColumn("__r", F.row_number().over(best)).where(F.col("__r") == 1).drop("__r")
+    # Most similar earlier report first, the smaller id on ties.
+    best = scored.groupBy("data_id").agg(
+        F.min(F.struct((-F.col("similarity")).alias("s"), "duplicate_of")).alias("__b"))
+    return best.select("data_id", F.col("__b.duplicate_of").alias("duplicate_of"),
+                       (-F.col("__b.s")).alias("similarity"))
