@@ -40,7 +40,9 @@ def kernel_density(frame: DataFrame, group_col: str, x_col: str, points: int = 5
     step = (hi - lo) / F.lit(points - 1)
     # Each (group, day) row contributes to every grid point; partial sums are
     # combined inside each task before the shuffle on (group, point).
-    terms = daily.join(stats.select("g", "h"), "g") \
+    # The null group is a group of its own, so the join is null-safe.
+    bandwidths = stats.select(F.col("g").alias("__g"), "h")
+    terms = daily.join(bandwidths, F.col("g").eqNullSafe(F.col("__g"))) \
         .select("g", "x", "w", "h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")) \
         .withColumn("gx", lo + (F.col("point") - 1).cast("double") * step)
     norm = math.sqrt(2.0 * math.pi)

@@ -15,7 +15,7 @@ from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.aggregates import strict_max
 from districtlens.functions.dates import month_start
 from districtlens.functions.numbers import is_plain_number, plain_number, zero_to_null
-from districtlens.functions.text import count_matches
+from districtlens.functions.text import count_matches, split_items, strip_space
 from districtlens.operators.hierarchy import expand_all_children, expand_missing_children
 from districtlens.operators.joins import outer_merge
 from districtlens.operators.reshape import split_to_rows
@@ -113,6 +113,26 @@ def assistance_by_partner_month(spark: SparkSession, root: str, cfg: SituationCo
              F.sum("ben_actual").alias("actual"))
 
 
+def assistance_gap_by_state(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """Planned minus reached beneficiaries per listed state and month, before district expansion.
+
+    Each cleaned sheet entry counts once for every state its list names (a
+    state named twice in one list counts once; empty items are skipped), so
+    the gap is not inflated by the number of districts a state has.
+    ``gap`` is null where nothing planned is known.
+    """
+    cleaned = clean_assistance(read_table(spark, root, "assistance"))
+    states = F.filter(F.array_distinct(F.transform(split_items(F.col("ben_admin_1"), ","), strip_space)),
+                      lambda s: s != F.lit(""))
+    rows = cleaned.select(F.explode(states).alias("state"),
+                          month_start(F.col("ben_month").cast("date")).alias("month"),
+                          "ben_planned", "ben_actual")
+    out = rows.groupBy("state", "month").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.sum("ben_planned").alias("planned"),
+        F.sum("ben_actual").alias("reached"))
+    return out.withColumn("gap", F.col("planned") - F.col("reached"))
+
+
 def assistance_coverage_ratio(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Share of planned beneficiaries reached per district and month."""
     rows = prepare_assistance(spark, root, cfg).where(
@@ -275,6 +295,17 @@ SELECT ben_partner, ben_modality, CAST(ben_month AS DATE) AS ben_month, count(*)
 FROM ({CLEAN_ASSISTANCE_SQL}) GROUP BY ALL
 """
 
+ASSISTANCE_GAP_BY_STATE_SQL = f"""
+WITH items AS (
+  SELECT DISTINCT entry_id, {_strip("unnest(string_split(ben_admin_1, ','))")} AS state,
+         CAST(date_trunc('month', CAST(ben_month AS DATE)) AS DATE) AS month, ben_planned, ben_actual
+  FROM ({CLEAN_ASSISTANCE_SQL}) WHERE ben_admin_1 IS NOT NULL
+)
+SELECT state, month, count(*) AS n_entries, sum(ben_planned) AS planned, sum(ben_actual) AS reached,
+       sum(ben_planned) - sum(ben_actual) AS gap
+FROM items WHERE state <> '' GROUP BY ALL
+"""
+
 ASSISTANCE_COVERAGE_RATIO_SQL = f"""
 SELECT ben_admin_2, ben_month, sum(ben_planned) AS planned, sum(ben_actual) AS actual,
        sum(ben_actual) / sum(ben_planned) AS coverage

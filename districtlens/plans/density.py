@@ -30,3 +30,18 @@ def event_density_compat(spark: SparkSession, root: str, cfg: SituationConfig =
     """The density as originally drawn: from the table that still holds the cumulative copy,
     so every event counts twice."""
     return _density(spark, root, cfg, with_total_copy=True)
+
+
+def district_event_density(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
+                           points: int = 128) -> DataFrame:
+    """Smoothed daily event counts per district on one shared time grid, for small-multiple charts.
+
+    Every event of the prepared feed counts once, whatever its type. Events
+    are reduced to daily counts per district before the grid is evaluated,
+    so a district holding much of the feed costs its number of event days,
+    not its number of events. Districts with fewer than two events are left
+    out; the null district is a group of its own.
+    """
+    events = current_events(read_table(spark, root, "incidents"), cfg) \
+        .select("admin2", F.unix_date(F.col("event_date")).alias("day"))
+    return kernel_density(events, "admin2", "day", points)

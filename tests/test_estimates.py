@@ -165,3 +165,42 @@ def test_unmatched_names_list_spellings_outside_the_boundary_file(spark):
     assert got == [("assistance", "ben_admin_1", "Beta", 1), ("displacement", "displaced_adm1", "Nationwide", 1),
                    ("field_updates", "update_adm_2", "Z9", 1), ("incidents", "admin1", "alpha", 1),
                    ("incidents", "admin2", "A1 ", 1), ("supply_routes", "sc_destination", "Unknown", 1)]
+
+
+def _quantile(sorted_xs, q):
+    pos = q * (len(sorted_xs) - 1)
+    lo = math.floor(pos)
+    hi = min(lo + 1, len(sorted_xs) - 1)
+    return sorted_xs[lo] + (pos - lo) * (sorted_xs[hi] - sorted_xs[lo])
+
+
+def test_district_density_matches_direct_sum(spark, sample_root, events):
+    from districtlens.plans import density
+
+    days = defaultdict(list)
+    for e in events:
+        days[e.admin2].append(float((e.event_date - e.event_date.__class__(1970, 1, 1)).days))
+    all_days = [d for xs in days.values() for d in xs]
+    lo, hi = min(all_days), max(all_days)
+    points = 16
+    got = {(r.admin2, r.point): (r.x, r["count"])
+           for r in density.district_event_density(spark, sample_root, points=points).collect()}
+    expected = {}
+    for district, xs in days.items():
+        n = len(xs)
+        if n < 2:
+            continue
+        xs = sorted(xs)
+        mean = sum(xs) / n
+        sd = math.sqrt(sum((x - mean) ** 2 for x in xs) / (n - 1))
+        spread = min(sd, (_quantile(xs, 0.75) - _quantile(xs, 0.25)) / 1.34)
+        spread = spread or sd or abs(xs[0]) or 1.0
+        h = 0.9 * spread * n ** -0.2
+        for p in range(1, points + 1):
+            gx = lo + (p - 1) * (hi - lo) / (points - 1)
+            value = sum(math.exp(-0.5 * ((gx - x) / h) ** 2) for x in xs) / (h * math.sqrt(2 * math.pi))
+            expected[(district, p)] = (gx, value)
+    assert set(got) == set(expected)
+    for key, (gx, value) in expected.items():
+        assert math.isclose(got[key][0], gx, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(got[key][1], value, rel_tol=1e-6, abs_tol=1e-9)

@@ -43,6 +43,7 @@ ASSISTANCE_CASES = [
     (assistance.state_list_items, assistance.STATE_LIST_ITEMS_SQL),
     (assistance.assistance_quarantine, assistance.ASSISTANCE_QUARANTINE_SQL),
     (assistance.assistance_by_partner_month, assistance.ASSISTANCE_BY_PARTNER_MONTH_SQL),
+    (assistance.assistance_gap_by_state, assistance.ASSISTANCE_GAP_BY_STATE_SQL),
     (assistance.assistance_coverage_ratio, assistance.ASSISTANCE_COVERAGE_RATIO_SQL),
     (assistance.prepare_field_updates, assistance.PREPARED_FIELD_UPDATES_SQL),
     (assistance.prepare_field_updates_compat, assistance.PREPARED_FIELD_UPDATES_COMPAT_SQL),
