@@ -1,8 +1,8 @@
 """A stored table of current rows, one per key, merged batch by batch.
 
-The table is log-structured. A merge writes only the batch, reduced to its
-newest row per key, as a new delta version, then appends one commit record
-naming the version and the batch. Reading takes the newest row per key over
+The table is log-structured. A merge appends the batch as it is, without a
+shuffle, as a new delta version, then appends one commit record naming the
+version and the batch. Reading takes the newest row per key over
 the last base version and the deltas committed after it. Every
 ``compact_every`` deltas a compaction writes that reading out as a new base,
 so reads never face a long tail of deltas. A merge therefore costs as much as
@@ -96,8 +96,7 @@ class CurrentTable:
             return version
         incoming = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         target = version + 1
-        latest_per_key(incoming, self.key, self.version_col) \
-            .write.mode("overwrite").parquet(f"{self.path}/v={target:08d}")
+        incoming.write.mode("overwrite").parquet(f"{self.path}/v={target:08d}")
         self._commit(target, batch_id, DELTA)
         rows = rows + [T.Row(version=target, batch=batch_id, kind=DELTA)]
         base = max((r.version for r in rows if r.kind == BASE), default=-1)
