@@ -151,7 +151,7 @@ def assistance_vs_incidents(spark: SparkSession, root: str, cfg: SituationConfig
         .groupBy(F.col("ben_admin_2").alias("b_admin2"), month_start(F.col("ben_month")).alias("b_month")) \
         .agg(F.sum("ben_actual").alias("beneficiaries_actual"),
              F.sum("ben_planned").alias("beneficiaries_planned"))
-    ev = _events(spark, root, cfg).where(F.col("admin2").isNotNull()) \
+    ev = _events(spark, root, cfg, "admin2", "event_date").where(F.col("admin2").isNotNull()) \
         .groupBy("admin2", month_start(F.col("event_date")).alias("month")) \
         .agg(F.count(F.lit(1)).alias("n_events"))
     merged = outer_merge(ev, ben, [("admin2", "b_admin2"), ("month", "b_month")])
@@ -211,7 +211,7 @@ def displacement_vs_incidents(spark: SparkSession, root: str, cfg: SituationConf
     """Per state: displaced people, events and fatalities."""
     from districtlens.plans.incidents import _events
 
-    ev = _events(spark, root, cfg).where(F.col("admin1").isNotNull()).groupBy("admin1") \
+    ev = _events(spark, root, cfg, "admin1", "fatalities").where(F.col("admin1").isNotNull()).groupBy("admin1") \
         .agg(F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))
     disp = read_table(spark, root, "displacement").select("displaced_adm1", "idp_total")
     merged = outer_merge(ev, disp, [("admin1", "displaced_adm1")])

@@ -13,7 +13,7 @@ from districtlens.sources.readers import read_table
 
 
 def _density(spark: SparkSession, root: str, cfg: SituationConfig, with_total_copy: bool) -> DataFrame:
-    events = current_events(read_table(spark, root, "incidents"), cfg) \
+    events = current_events(read_table(spark, root, "incidents"), cfg, ("event_type", "event_date")) \
         .where(F.col("event_type").isin(*cfg.density_types)) \
         .select("event_type", F.unix_date(F.col("event_date")).alias("day"))
     if with_total_copy:
@@ -42,6 +42,6 @@ def district_event_density(spark: SparkSession, root: str, cfg: SituationConfig
     not its number of events. Districts with fewer than two events are left
     out; the null district is a group of its own.
     """
-    events = current_events(read_table(spark, root, "incidents"), cfg) \
+    events = current_events(read_table(spark, root, "incidents"), cfg, ("admin2", "event_date")) \
         .select("admin2", F.unix_date(F.col("event_date")).alias("day"))
     return kernel_density(events, "admin2", "day", points)

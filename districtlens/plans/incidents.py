@@ -9,6 +9,8 @@ to the boundary file and numbers the events. The month-name label plus a
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,29 +32,40 @@ PREPARED_COLUMNS = ("ID", "data_id", "event_date", "event_type", "sub_event_type
 
 # ---------------------------------------------------------------- preparation
 
-def current_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT) -> DataFrame:
+def current_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """One row per event of the configured country and window: its newest delivery.
 
     ``event_date`` becomes a date and area names take the boundary file's
-    spelling; every other column of that delivery is kept.
+    spelling. ``columns`` names the columns of that delivery to keep besides
+    ``data_id`` and ``timestamp`` (default: all). Naming them matters at
+    scale: the newest delivery is picked by one aggregation over a struct of
+    the kept columns, which the optimizer cannot narrow by itself, so only
+    named columns are read from the files.
     """
     scanned = scan_events(incidents, cfg.country, cfg.start_date, cfg.end_date)
+    if columns is not None:
+        scanned = scanned.select("data_id", "timestamp",
+                                 *[c for c in dict.fromkeys(columns) if c not in ("data_id", "timestamp")])
     newest = latest_per_key(scanned, "data_id", "timestamp")
-    return newest.withColumns({
+    fixes = {
         "event_date": iso_date(F.col("event_date")),
         "admin2": recode(F.col("admin2"), dict(cfg.admin2_aliases)),
         "admin1": recode(F.col("admin1"), dict(cfg.admin1_aliases)),
-    })
+    }
+    return newest.withColumns({c: e for c, e in fixes.items() if c in newest.columns})
 
 
-def numbered_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT) -> DataFrame:
+def numbered_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """``current_events`` with ``ID`` = 1..n by ascending ``data_id``."""
-    return with_consecutive_id(current_events(incidents, cfg), "data_id", "ID")
+    return with_consecutive_id(current_events(incidents, cfg, columns), "data_id", "ID")
 
 
 def prepare_incidents_frame(incidents: DataFrame, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Numbered events, each twice: under its month name and under "Cumulative"."""
-    events = numbered_events(incidents, cfg).withColumn("month_str", month_name(F.col("event_date")))
+    events = numbered_events(incidents, cfg, PREPARED_COLUMNS[1:-1]) \
+        .withColumn("month_str", month_name(F.col("event_date")))
     return add_total_copy(events.select(*PREPARED_COLUMNS), "month_str", CUMULATIVE)
 
 
@@ -61,15 +74,17 @@ def prepare_incidents(spark: SparkSession, root: str, cfg: SituationConfig = DEF
     return prepare_incidents_frame(read_table(spark, root, "incidents"), cfg)
 
 
-def _events(spark: SparkSession, root: str, cfg: SituationConfig) -> DataFrame:
-    return current_events(read_table(spark, root, "incidents"), cfg)
+def _events(spark: SparkSession, root: str, cfg: SituationConfig, *columns: str) -> DataFrame:
+    """Current events with only the named columns (plus ``data_id`` and ``timestamp``)."""
+    return current_events(read_table(spark, root, "incidents"), cfg, columns or None)
 
 
 # ------------------------------------------------------- month-label summaries
 
 def _labelled(spark, root, cfg) -> DataFrame:
     """Events under their month label and the cumulative label, ids not needed."""
-    events = _events(spark, root, cfg).withColumn("month_str", month_name(F.col("event_date")))
+    events = _events(spark, root, cfg, "event_date", "event_type", "fatalities") \
+        .withColumn("month_str", month_name(F.col("event_date")))
     labelled = add_total_copy(events, "month_str", CUMULATIVE)
     label, pos = ordered_levels(F.col("month_str"), cfg.month_levels)
     return labelled.withColumns({"month_str": label, "__pos": pos})
@@ -105,14 +120,14 @@ def events_by_month(spark: SparkSession, root: str, cfg: SituationConfig = DEFAU
 
 def latest_event_date(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Freshness check: the greatest event date of the prepared feed."""
-    return _events(spark, root, cfg).agg(strict_max("event_date").alias("max_event_date"))
+    return _events(spark, root, cfg, "event_date").agg(strict_max("event_date").alias("max_event_date"))
 
 
 # ------------------------------------------------------ calendar summaries
 
 def monthly_district_events(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Events, fatalities and events of unknown toll per district and calendar month."""
-    events = _events(spark, root, cfg)
+    events = _events(spark, root, cfg, "admin2", "event_date", "fatalities")
     return events.groupBy("admin2", month_start(F.col("event_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum("fatalities").alias("fatalities"),
@@ -127,7 +142,7 @@ def district_fatality_rolling_7d(spark: SparkSession, root: str,
     Events are reduced to daily totals first, so the window works on at most
     one row per district and day however many events a hot district holds.
     """
-    daily = _events(spark, root, cfg).groupBy("admin2", "event_date").agg(
+    daily = _events(spark, root, cfg, "admin2", "event_date", "fatalities").groupBy("admin2", "event_date").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("fatalities"), F.lit(0)).alias("f"))
     daily = daily.withColumn("__day", F.unix_date(F.col("event_date")))
     week = Window.partitionBy("admin2").orderBy("__day").rangeBetween(-6, 0)
@@ -159,7 +174,7 @@ def _district_month_grid(events: DataFrame) -> DataFrame:
 def district_month_over_month(spark: SparkSession, root: str,
                               cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Event count per district and month next to the previous calendar month's count."""
-    grid = _district_month_grid(_events(spark, root, cfg))
+    grid = _district_month_grid(_events(spark, root, cfg, "admin2", "event_date"))
     prev = F.lag("n_events").over(Window.partitionBy("admin2").orderBy("month"))
     return grid.withColumn("prev_events", prev) \
         .withColumn("change", F.col("n_events") - F.col("prev_events")) \
@@ -169,7 +184,7 @@ def district_month_over_month(spark: SparkSession, root: str,
 def running_events_by_district(spark: SparkSession, root: str,
                                cfg: SituationConfig = DEFAULT) -> DataFrame:
     """True cumulative series: events per district up to and including each month."""
-    grid = _district_month_grid(_events(spark, root, cfg))
+    grid = _district_month_grid(_events(spark, root, cfg, "admin2", "event_date"))
     upto = Window.partitionBy("admin2").orderBy("month") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return grid.withColumn("running_events", F.sum("n_events").over(upto).cast("long")) \
@@ -179,7 +194,7 @@ def running_events_by_district(spark: SparkSession, root: str,
 def hotspot_districts_top10(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                             days: int = 30, top: int = 10) -> DataFrame:
     """The districts with most events in the last ``days`` days up to the latest event."""
-    events = _events(spark, root, cfg)
+    events = _events(spark, root, cfg, "admin2", "event_date", "fatalities")
     latest = events.agg(F.max("event_date")).scalar()
     recent = events.where(F.col("admin2").isNotNull()
                           & (F.col("event_date") > F.date_sub(latest, days))
@@ -192,7 +207,7 @@ def hotspot_districts_top10(spark: SparkSession, root: str, cfg: SituationConfig
 
 def event_type_share_by_state(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Share of each event type among a state's events."""
-    counts = _events(spark, root, cfg).groupBy("admin1", "event_type") \
+    counts = _events(spark, root, cfg, "admin1", "event_type").groupBy("admin1", "event_type") \
         .agg(F.count(F.lit(1)).alias("n_events"))
     state_total = F.sum("n_events").over(Window.partitionBy("admin1"))
     return counts.withColumn("share", F.col("n_events") / state_total)
@@ -200,7 +215,7 @@ def event_type_share_by_state(spark: SparkSession, root: str, cfg: SituationConf
 
 def actor_pair_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Events and fatalities per ordered (actor1, actor2) pair."""
-    return _events(spark, root, cfg).groupBy("actor1", "actor2").agg(
+    return _events(spark, root, cfg, "actor1", "actor2", "fatalities").groupBy("actor1", "actor2").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))
 
 
@@ -208,13 +223,13 @@ def events_by_source(spark: SparkSession, root: str, cfg: SituationConfig = DEFA
     """Events per reporting outlet; a report citing several outlets counts for each."""
     outlets = F.array_distinct(F.filter(
         F.transform(split_items(F.col("source"), ";"), strip_space), lambda s: s != F.lit("")))
-    exploded = _events(spark, root, cfg).select(F.explode(outlets).alias("outlet"))
+    exploded = _events(spark, root, cfg, "source").select(F.explode(outlets).alias("outlet"))
     return exploded.groupBy("outlet").agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def events_by_week_type(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Weekly (Monday-based) events and fatalities per event type."""
-    return _events(spark, root, cfg).groupBy(
+    return _events(spark, root, cfg, "event_date", "event_type", "fatalities").groupBy(
         week_start(F.col("event_date")).alias("week"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))
 
@@ -257,7 +272,7 @@ def late_delivery_report(spark: SparkSession, root: str, cfg: SituationConfig =
 def approx_distinct_actors_by_month(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                                     rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct actors per district and month."""
-    events = _events(spark, root, cfg)
+    events = _events(spark, root, cfg, "admin2", "event_date", "actor1", "actor2")
     actors = events.select("admin2", month_start(F.col("event_date")).alias("month"),
                            F.array("actor1", "actor2").alias("a"))
     per_group = actors.select("admin2", "month", F.explode_outer(
@@ -269,7 +284,7 @@ def approx_distinct_actors_by_month(spark: SparkSession, root: str, cfg: Situati
 def approx_fatality_quantiles(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                               accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of known fatalities per event type."""
-    known = _events(spark, root, cfg).where(F.col("fatalities").isNotNull())
+    known = _events(spark, root, cfg, "event_type", "fatalities").where(F.col("fatalities").isNotNull())
     q = F.percentile_approx("fatalities", [0.5, 0.9], accuracy)
     return known.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "event_type", "n", F.col("__q")[0].cast("long").alias("p50"),
@@ -283,7 +298,7 @@ def approx_top_locations(spark: SparkSession, root: str, cfg: SituationConfig =
     Counts are combined inside each task before the shuffle, so the cost is
     one pass and one small exchange of (location, count) pairs.
     """
-    events = _events(spark, root, cfg)
+    events = _events(spark, root, cfg, "location")
     total = events.agg(F.count(F.lit(1))).scalar()
     counts = events.groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
     frequent = counts.where(F.col("n_est") >= total * F.lit(min_share))
@@ -297,7 +312,7 @@ def notes_term_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEF
     """The ``top`` most frequent words of the incident notes in each calendar month."""
     from districtlens.functions.text import letter_words
 
-    events = _events(spark, root, cfg)
+    events = _events(spark, root, cfg, "event_date", "notes")
     words = events.select(month_start(F.col("event_date")).alias("month"),
                           F.explode(letter_words(F.col("notes"), min_len)).alias("word"))
     counts = words.groupBy("month", "word").agg(F.count(F.lit(1)).alias("n"))

@@ -32,7 +32,8 @@ def event_type_classifier(spark: SparkSession, root: str, cfg: SituationConfig =
                                     StringIndexer, VectorAssembler)
     from pyspark.ml.functions import vector_to_array
 
-    events = current_events(read_table(spark, root, "incidents"), cfg) \
+    events = current_events(read_table(spark, root, "incidents"), cfg,
+                            ("event_type", "notes", "actor1", "actor2", "admin1")) \
         .select("data_id", "event_type", F.coalesce("notes", F.lit("")).alias("notes"),
                 *[F.coalesce(F.nullif(c, F.lit("")), F.lit("(none)")).alias(c)
                   for c in ("actor1", "actor2", "admin1")]) \
@@ -68,7 +69,7 @@ def fatality_forecast(spark: SparkSession, root: str, cfg: SituationConfig = DEF
     the feed's last month uses the last ``len(weights)`` months, newest
     weighted most.
     """
-    events = current_events(read_table(spark, root, "incidents"), cfg)
+    events = current_events(read_table(spark, root, "incidents"), cfg, ("admin2", "event_date", "fatalities"))
     grid = _district_month_grid(events)
     fatal = events.where(F.col("admin2").isNotNull()) \
         .groupBy("admin2", F.trunc("event_date", "month").alias("month")) \
@@ -95,7 +96,7 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
     The result links each duplicate to that earlier id instead of listing
     every pair, so its size stays linear in the number of events.
     """
-    events = current_events(read_table(spark, root, "incidents"), cfg) \
+    events = current_events(read_table(spark, root, "incidents"), cfg, ("location", "event_date", "notes")) \
         .select("data_id", "location", "event_date",
                 F.array_distinct(letter_words(F.col("notes"))).alias("words")) \
         .where(F.size("words") > 0)

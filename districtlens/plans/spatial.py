@@ -19,7 +19,7 @@ from districtlens.sources.readers import read_table
 
 def assign_pcode(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """District code of each event by (state, district) name, so shared district names stay apart."""
-    events = numbered_events(read_table(spark, root, "incidents"), cfg)
+    events = numbered_events(read_table(spark, root, "incidents"), cfg, ("admin1", "admin2"))
     codes = districts(spark, root).where(F.col("iso3") == F.lit(cfg.iso3)) \
         .groupBy(F.col("adm1_name").alias("__a1"), F.col("adm2_name").alias("__a2")) \
         .agg(F.min("adm2_pcode").alias("adm2_pcode"))
@@ -33,7 +33,7 @@ def point_in_district(spark: SparkSession, root: str, cfg: SituationConfig = DEF
 
     When several districts contain a point the smallest code wins.
     """
-    events = numbered_events(read_table(spark, root, "incidents"), cfg) \
+    events = numbered_events(read_table(spark, root, "incidents"), cfg, ("admin2", "longitude", "latitude")) \
         .select("ID", "data_id", "admin2", "longitude", "latitude")
     polygons = districts(spark, root).select("adm2_pcode", "geometry")
     hits = locate_points(events, "ID", "longitude", "latitude", polygons, "adm2_pcode", "geometry",
@@ -64,7 +64,7 @@ def unmatched_area_names(spark: SparkSession, root: str, cfg: SituationConfig =
     names = ref.select(F.lit("adm1").alias("level"), F.col("adm1_name").alias("value")) \
         .unionByName(ref.select(F.lit("adm2").alias("level"), F.col("adm2_name").alias("value"))).distinct()
 
-    events = current_events(read_table(spark, root, "incidents"), cfg)
+    events = current_events(read_table(spark, root, "incidents"), cfg, ("admin1", "admin2"))
     ben = read_table(spark, root, "assistance")
     upd = read_table(spark, root, "field_updates")
     disp = read_table(spark, root, "displacement")
