@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.text import letter_words
 from districtlens.plans.incidents import _district_month_grid, current_events
+from districtlens.session import materialize
 from districtlens.sources.readers import read_table
 
 
@@ -100,6 +101,9 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
         .select("data_id", "location", "event_date",
                 F.array_distinct(letter_words(F.col("notes"))).alias("words")) \
         .where(F.size("words") > 0)
+    # Read by the banding and twice by the exact check: written once to the
+    # shared state folder instead of recomputing the newest deliveries each time.
+    events = materialize(events, "note_words")
     seeds = F.array(*[F.lit(s) for s in range(num_hashes)])
     signature = F.transform(seeds, lambda s: F.array_min(F.transform("words", lambda w: F.xxhash64(w, s))))
     bands = F.transform(F.sequence(F.lit(0), F.lit(num_hashes // band_rows - 1)), lambda b: F.struct(
