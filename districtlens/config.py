@@ -59,6 +59,11 @@ class SituationConfig:
     # label falls into one null group.
     month_levels: tuple[str, ...] = MONTH_NAMES[:7] + (CUMULATIVE,)
 
+    # Datetime pattern of the month label. The default full month name has no
+    # year, so the same month of different years shares a label; "yyyy-MM"
+    # keeps them apart (month_levels must then list such labels).
+    month_label_pattern: str = "MMMM"
+
     # District-by-month scaffold appended to the overlay: month starts from
     # ``scaffold_start`` to ``scaffold_end`` plus one undated cumulative period.
     scaffold_start: str = "2021-01-01"

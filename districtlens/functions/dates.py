@@ -31,9 +31,13 @@ def serial_to_date(col: Column, origin: str) -> Column:
     return F.date_add(F.lit(origin).cast("date"), F.floor(col).cast("int"))
 
 
-def month_name(col: Column) -> Column:
-    """Full English month name of a date, without the year."""
-    return F.date_format(col, "MMMM")
+def month_name(col: Column, pattern: str = "MMMM") -> Column:
+    """Month label of a date: by default the full English month name, without the year.
+
+    ``pattern`` is a Spark datetime pattern, e.g. ``yyyy-MM`` for labels that
+    keep months of different years apart.
+    """
+    return F.date_format(col, pattern)
 
 
 def month_start(col: Column) -> Column:

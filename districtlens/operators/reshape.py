@@ -58,14 +58,14 @@ def unpivot_roles(frame: DataFrame, value_cols: dict[str, str], role_col: str,
 
 
 def period_scaffold(names: DataFrame, name_col: str, first_month: str, last_month: str,
-                    total_label: str, out_name: str = "admin2") -> DataFrame:
+                    total_label: str, out_name: str = "admin2", label_pattern: str = "MMMM") -> DataFrame:
     """Every distinct name for every month start in range plus one undated total period.
 
     Periods are generated per name with an explode, not a Cartesian product.
     """
     months = month_sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"))
     periods = F.array_append(
-        F.transform(months, lambda d: F.struct(d.alias("event_date"), month_name(d).alias("month_str"))),
+        F.transform(months, lambda d: F.struct(d.alias("event_date"), month_name(d, label_pattern).alias("month_str"))),
         F.struct(F.lit(None).cast("date").alias("event_date"), F.lit(total_label).alias("month_str")),
     )
     distinct_names = names.where(F.col(name_col).isNotNull()).select(F.col(name_col).alias(out_name)).distinct()

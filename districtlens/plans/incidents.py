@@ -65,7 +65,7 @@ def numbered_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
 def prepare_incidents_frame(incidents: DataFrame, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Numbered events, each twice: under its month name and under "Cumulative"."""
     events = numbered_events(incidents, cfg, PREPARED_COLUMNS[1:-1]) \
-        .withColumn("month_str", month_name(F.col("event_date")))
+        .withColumn("month_str", month_name(F.col("event_date"), cfg.month_label_pattern))
     return add_total_copy(events.select(*PREPARED_COLUMNS), "month_str", CUMULATIVE)
 
 
@@ -84,7 +84,7 @@ def _events(spark: SparkSession, root: str, cfg: SituationConfig, *columns: str)
 def _labelled(spark, root, cfg) -> DataFrame:
     """Events under their month label and the cumulative label, ids not needed."""
     events = _events(spark, root, cfg, "event_date", "event_type", "fatalities") \
-        .withColumn("month_str", month_name(F.col("event_date")))
+        .withColumn("month_str", month_name(F.col("event_date"), cfg.month_label_pattern))
     labelled = add_total_copy(events, "month_str", CUMULATIVE)
     label, pos = ordered_levels(F.col("month_str"), cfg.month_levels)
     return labelled.withColumns({"month_str": label, "__pos": pos})
