@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading day/month/year date: one- or two-digit day and month, four-digit year.
 DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
@@ -31,6 +32,20 @@ def serial_to_date(col: Column, origin: str) -> Column:
     return F.date_add(F.lit(origin).cast("date"), F.floor(col).cast("int"))
 
 
+def spreadsheet_day(col: Column, dtype: T.DataType, origin: str) -> Column:
+    """A spreadsheet date cell as a date, whatever the export made of it.
+
+    Day serials count from ``origin``; cells already holding a date or a
+    timestamp keep their day (the origin does not apply); text is read as a
+    serial when it is a number and as an ISO date otherwise.
+    """
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return col.cast("date")
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(serial_to_date(col.try_cast("double"), origin), col.try_cast("date"))
+    return serial_to_date(col, origin)
+
+
 def month_name(col: Column, pattern: str = "MMMM") -> Column:
     """Month label of a date: by default the full English month name, without the year.
 

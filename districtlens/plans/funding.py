@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from districtlens.config import COMPAT_SERIAL_ORIGIN, DEFAULT, SituationConfig
 from districtlens.functions.aggregates import strict_sum
-from districtlens.functions.dates import day_first_date, month_start, serial_to_date
+from districtlens.functions.dates import day_first_date, month_start, spreadsheet_day
 from districtlens.functions.text import recode, strip_space
 from districtlens.operators.joins import outer_merge
 from districtlens.operators.stacking import stack
@@ -178,7 +178,8 @@ def funding_status_alt_frame(extract: DataFrame, cfg: SituationConfig = DEFAULT,
     commodity renamed, the modality recoded and the period floored to its
     month, so output keys may repeat, as in the original report.
     """
-    day = serial_to_date(F.col("period_date_format"), origin or cfg.serial_origin)
+    day = spreadsheet_day(F.col("period_date_format"), extract.schema["period_date_format"].dataType,
+                          origin or cfg.serial_origin)
     rows = extract.withColumn("period", day).where(
         (F.col("recipient_key") == F.lit(cfg.country_code)) & _range(F.col("period"), cfg.alt_period)
         & (F.col("wbs_element") != F.lit(cfg.excluded_budget_line)))

@@ -190,3 +190,19 @@ def test_density_bandwidth_and_value(spark, copies, n, h, at0):
 def test_density_leaves_out_groups_of_one(spark):
     df = spark.createDataFrame([("A", 1), ("A", 3), ("B", 2)], "g string, x int")
     assert {r.g for r in kernel_density(df, "g", "x", points=8).collect()} == {"A"}
+
+
+def test_spreadsheet_day_accepts_serials_dates_and_text(spark):
+    from pyspark.sql import types as T
+
+    from districtlens.functions.dates import spreadsheet_day
+
+    serials = spark.createDataFrame([(44378.0,), (44378.75,), (None,)], "v double")
+    got = [r.d for r in serials.select(spreadsheet_day(F.col("v"), T.DoubleType(), "1899-12-30").alias("d")).collect()]
+    assert got == [date(2021, 7, 1), date(2021, 7, 1), None]
+    dates = spark.createDataFrame([(date(2021, 7, 1),)], "v date")
+    got = dates.select(spreadsheet_day(F.col("v"), T.DateType(), "1900-01-01").alias("d")).first().d
+    assert got == date(2021, 7, 1)
+    text = spark.createDataFrame([("44378",), ("2021-07-05",), ("soon",)], "v string")
+    got = [r.d for r in text.select(spreadsheet_day(F.col("v"), T.StringType(), "1899-12-30").alias("d")).collect()]
+    assert got == [date(2021, 7, 1), date(2021, 7, 5), None]
