@@ -200,7 +200,9 @@ def updates_by_district_category(spark: SparkSession, root: str, cfg: SituationC
 def expand_displacement_frame(displacement: DataFrame, areas: DataFrame) -> DataFrame:
     """Each state's displacement figures copied onto every district of the state."""
     out = expand_all_children(displacement, "displaced_adm1", areas, "displaced_adm2")
-    return out.select("displaced_adm1", "displaced_adm2", "idp_total", "idp_new_month", "as_of", "source_org")
+    # The sheet's zone-less timestamp is reported as a session-time-zone timestamp.
+    return out.select("displaced_adm1", "displaced_adm2", "idp_total", "idp_new_month",
+                      F.col("as_of").cast("timestamp").alias("as_of"), "source_org")
 
 
 def expand_displacement(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
