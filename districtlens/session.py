@@ -67,8 +67,17 @@ def materialize(frame, name: str = "stage"):
     plan, a lost executor does not trigger recomputation of upstream stages,
     and the optimizer sizes later joins from the real file sizes. Each call
     writes a new folder, so concurrent runs never share one.
+
+    Spark packs small files into few read splits. When the written copy
+    comes back in fewer splits than the cluster runs tasks at once, it is
+    spread round-robin, so work that grows from it (joins that fan rows out)
+    still uses every core; a large copy keeps its file splits untouched.
     """
     spark = frame.sparkSession
     target = fresh_folder(spark, name)
     frame.write.parquet(target)
-    return spark.read.schema(frame.schema).parquet(target)
+    written = spark.read.schema(frame.schema).parquet(target)
+    cores = spark.sparkContext.defaultParallelism
+    if written.rdd.getNumPartitions() < cores:
+        written = written.repartition(cores)
+    return written
