@@ -2,21 +2,21 @@
 
 ``incident_upsert`` merges the feed batch by batch; ``incident_stream_latest``
 does the same from a Structured Streaming read of the feed, and
-``incident_stream_daily_counts`` additionally keeps per-day, per-district
-counts that are revised when a late or corrected delivery moves an event.
-Progress (stream checkpoints, committed versions) lives in the shared state
-folder, so a stopped run restarts where it left off without counting a
-delivery twice.
+``incident_stream_daily_counts`` keeps per-day, per-district counts that are
+revised when a late or corrected delivery moves an event, using a keyed
+state store of each event's current version. Progress (stream checkpoints,
+committed versions) lives in the shared state folder, so a stopped run
+restarts where it left off without counting a delivery twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.dates import iso_date
-from districtlens.operators.stacking import stack
 from districtlens.session import fresh_folder
 from districtlens.sources.readers import read_table
 from districtlens.sources.schemas import SCHEMAS
@@ -24,7 +24,6 @@ from districtlens.streaming.store import CurrentTable
 
 CURRENT_COLUMNS = ("data_id", "event_id_cnty", "event_date", "event_type", "admin1", "admin2",
                    "fatalities", "notes", "timestamp")
-COUNT_KEYS = ("event_date", "admin2")
 
 
 def delivery_batches(incidents: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -71,65 +70,121 @@ def incident_stream_latest(spark: SparkSession, root: str, cfg: SituationConfig
     return table.read().select(*CURRENT_COLUMNS)
 
 
-def _daily_counts(current: DataFrame, country: str) -> DataFrame:
-    rows = current.where(F.col("country") == F.lit(country))
-    return rows.groupBy(iso_date(F.col("event_date")).alias("event_date"), "admin2").agg(
-        F.count("data_id").alias("n_events"), F.sum("fatalities").alias("fatalities"))
+# Per event: the delivery time of its current version, whether that version
+# counts (right country), and the day, district and toll it counts under.
+_VERSION_STATE = T.StructType([
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("counted", T.BooleanType()),
+    T.StructField("event_date", T.DateType()),
+    T.StructField("admin2", T.StringType()),
+    T.StructField("fatalities", T.LongType()),
+])
+# A change to the daily counts: +1 for a group an event enters, -1 for the
+# group its previous version leaves. ``d_known`` tracks known tolls, so a
+# group whose tolls are all unknown reports null fatalities.
+_COUNT_DELTA = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("admin2", T.StringType()),
+    T.StructField("d_events", T.LongType()),
+    T.StructField("d_fatalities", T.LongType()),
+    T.StructField("d_known", T.LongType()),
+])
+_COUNTS = "event_date date, admin2 string, n_events bigint, fatalities_sum bigint, n_known bigint"
+
+
+def _revisions(country: str):
+    """State function: keep each event's current version and emit the count changes it causes.
+
+    Called per ``data_id`` with that event's deliveries in one micro-batch.
+    Deliveries no newer than the stored version change nothing, so replays
+    and late old copies are harmless; a newer one retracts the old version's
+    group and enters the new one.
+    """
+    import pandas as pd
+
+    columns = [f.name for f in _COUNT_DELTA.fields]
+
+    def revise(key, frames, state):
+        parts = list(frames)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        newest = rows.iloc[int(rows["timestamp"].to_numpy().argmax())]
+        ts = int(newest["timestamp"])
+        changes = []
+        if state.exists:
+            old_ts, old_counted, old_day, old_admin2, old_fat = state.get
+            if ts <= old_ts:
+                return
+            if old_counted:
+                changes.append((old_day, old_admin2, -1, -(old_fat or 0), -int(old_fat is not None)))
+        fat = None if pd.isna(newest["fatalities"]) else int(newest["fatalities"])
+        day = None if pd.isna(newest["event_date"]) else newest["event_date"]
+        admin2 = None if pd.isna(newest["admin2"]) else str(newest["admin2"])
+        counted = (not pd.isna(newest["country"])) and newest["country"] == country
+        state.update((ts, counted, day, admin2, fat))
+        if counted:
+            changes.append((day, admin2, 1, fat or 0, int(fat is not None)))
+        if changes:
+            yield pd.DataFrame.from_records(changes, columns=columns)
+
+    return revise
 
 
 def incident_stream_daily_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                                  state: str | None = None) -> DataFrame:
     """Streaming distinct events and fatalities per event day and district, revised on corrections.
 
-    Each micro-batch merges into the current-version table, then recounts
-    only the (day, district) groups the batch touches: the groups of the
-    delivered rows and the groups their earlier versions sat in.
+    The stream is keyed by event id: a state store (``applyInPandasWithState``)
+    holds each event's current version, so a delivery is compared with that
+    version by key lookup, never by scanning the table. Each micro-batch
+    emits only the count changes of the events it revises, and those changes
+    are added to the small (day, district) counts table, written as a new
+    version per micro-batch. Per batch, the cost follows the batch, not the
+    feed. Late and corrected reports count however late they arrive. The
+    stream checkpoint and the committed count versions make a restarted run
+    continue without counting a delivery twice.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     folder = state or fresh_folder(spark, "incident_stream_daily_counts")
-    table = CurrentTable(spark, f"{folder}/table", SCHEMAS["incidents"])
     counts_path = f"{folder}/counts"
+    commits = f"{counts_path}/_commits"
 
-    def read_counts(version: int) -> DataFrame:
-        if version < 0:
-            return spark.createDataFrame([], "event_date date, admin2 string, n_events bigint, fatalities bigint")
-        return spark.read.parquet(f"{counts_path}/v={version:08d}")
-
-    def counted(version: int) -> bool:
-        if version < 0:
-            return True
+    def committed() -> list[int]:
         try:
-            spark.read.parquet(f"{counts_path}/v={version:08d}").schema
-            return True
-        except Exception as err:
+            return [r.batch for r in spark.read.schema("batch long").parquet(commits).collect()]
+        except Exception as err:  # nothing committed yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return False
+                return []
             raise
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        before, merged = table.last_commit()
-        if not counted(before):
-            # A run stopped between merging a batch and writing its counts:
-            # count the committed table once in full, then carry on.
-            _daily_counts(table.read(before), cfg.country) \
-                .write.mode("overwrite").parquet(f"{counts_path}/v={before:08d}")
-        if f"micro-{batch_id}" in merged:
+    def read_counts(batch: int | None) -> DataFrame:
+        if batch is None:
+            return spark.createDataFrame([], _COUNTS)
+        return spark.read.schema(_COUNTS).parquet(f"{counts_path}/v={batch:08d}")
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        done = committed()
+        if batch_id in done:
             return
-        batch = batch.persist()
-        ids = batch.select("data_id").distinct()
-        old_rows = table.read(before).join(ids, "data_id")
-        touched = old_rows.select(iso_date(F.col("event_date")).alias("event_date"), "admin2") \
-            .unionByName(batch.select(iso_date(F.col("event_date")).alias("event_date"), "admin2")).distinct()
-        after = table.merge(batch, f"micro-{batch_id}")
-        keys = [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in COUNT_KEYS]
-        renamed = touched.select(*[F.col(k).alias(f"t_{k}") for k in COUNT_KEYS])
-        fresh = _daily_counts(table.read(after), cfg.country)
-        fresh = fresh.join(renamed, keys[0] & keys[1], "left_semi")
-        kept = read_counts(before).join(renamed, keys[0] & keys[1], "left_anti")
-        stack([kept, fresh]).write.mode("overwrite").parquet(f"{counts_path}/v={after:08d}")
-        batch.unpersist()
-
-    query = _stream(spark, root).writeStream.foreachBatch(update) \
+        before = max((b for b in done if b < batch_id), default=None)
+        summed = changes.groupBy("event_date", "admin2").agg(
+            F.sum("d_events").alias("n_events"), F.sum("d_fatalities").alias("fatalities_sum"),
+            F.sum("d_known").alias("n_known"))
+        merged = read_counts(before).unionByName(summed).groupBy("event_date", "admin2").agg(
+            F.sum("n_events").alias("n_events"), F.sum("fatalities_sum").alias("fatalities_sum"),
+            F.sum("n_known").alias("n_known")).where(F.col("n_events") > 0)
+        merged.write.mode("overwrite").parquet(f"{counts_path}/v={batch_id:08d}")
+        spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").parquet(commits)
+
+    deliveries = _stream(spark, root).select(
+        "data_id", "timestamp", "country", iso_date(F.col("event_date")).alias("event_date"), "admin2",
+        "fatalities")
+    changes = deliveries.groupBy("data_id").applyInPandasWithState(
+        _revisions(cfg.country), _COUNT_DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    query = changes.writeStream.foreachBatch(update) \
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    version, _ = table.last_commit()
-    return read_counts(version)
+    latest = max(committed(), default=None)
+    return read_counts(latest).select(
+        "event_date", "admin2", "n_events",
+        F.when(F.col("n_known") > 0, F.col("fatalities_sum")).alias("fatalities"))
