@@ -112,6 +112,7 @@ GEOMETRY_CASES = [
     (areas.geometry_validation, areas.GEOMETRY_VALIDATION_SQL),
     (routes.route_endpoints, routes.ROUTE_ENDPOINTS_SQL),
     (routes.route_distance_km, routes.ROUTE_DISTANCE_KM_SQL),
+    (routes.route_security_events, routes.ROUTE_SECURITY_EVENTS_SQL),
 ]
 
 
