@@ -7,7 +7,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from districtlens.config import SituationConfig
 from districtlens.plans import incidents, models, spatial
