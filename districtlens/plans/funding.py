@@ -18,6 +18,7 @@ from districtlens.functions.aggregates import strict_sum
 from districtlens.functions.dates import day_first_date, month_start, spreadsheet_day
 from districtlens.functions.text import recode, strip_space
 from districtlens.operators.joins import outer_merge
+from districtlens.operators.ranking import rank_by
 from districtlens.operators.stacking import stack
 from districtlens.session import fresh_folder
 from districtlens.sources.readers import read_table
@@ -222,10 +223,8 @@ def donor_share_rank(spark: SparkSession, root: str, cfg: SituationConfig = DEFA
     """Each donor's share of the year's confirmed total and its rank (ties share a rank)."""
     known = donor_totals(spark, root, cfg).where(F.col("donor_usd").isNotNull())
     total = known.agg(F.sum("donor_usd")).scalar()
-    # One row per donor: a bounded table, so a global rank window is cheap.
-    rank = F.rank().over(Window.orderBy(F.col("donor_usd").desc()))
-    return known.select("Donor_Name", "donor_usd", F.try_divide(F.col("donor_usd"), total).alias("share"),
-                        rank.cast("int").alias("rank"))
+    shares = known.select("Donor_Name", "donor_usd", F.try_divide(F.col("donor_usd"), total).alias("share"))
+    return rank_by(shares, "donor_usd", "rank", descending=True)
 
 
 def donor_year_over_year(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:

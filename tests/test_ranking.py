@@ -46,3 +46,23 @@ def test_top_without_groups(spark):
            .orderBy("rank").select("rank", "d", "n").collect()]
     want = sorted(rows, key=lambda r: (-r[1], r[0]))[:10]
     assert got == [(i + 1, d, n) for i, (d, n) in enumerate(want)]
+
+
+def test_rank_by_matches_global_rank_with_ties(spark):
+    from districtlens.operators.ranking import rank_by
+
+    rng = random.Random(3)
+    # Heavy ties, negative values and nulls.
+    rows = [(i, float(rng.choice([5, 5, 5, 1, -2, 7.5, 100, 0])) if i % 9 else None) for i in range(500)]
+    frame = spark.createDataFrame(rows, "id int, v double")
+    values = [v for _, v in rows if v is not None]
+    for slices in (1, 4, 64):
+        for descending in (True, False):
+            got = {r.id: r["rank"] for r in rank_by(frame, "v", "rank", descending, slices).collect()}
+            for i, v in rows:
+                if v is None:
+                    assert got[i] is None
+                else:
+                    better = sum(1 for u in values if (u > v if descending else u < v))
+                    assert got[i] == better + 1
+            assert len(got) == len(rows)
