@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from districtlens.functions.geometry import bounding_box
+from districtlens.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_each_if_small
 
 
 def grid_index(polygons: DataFrame, polygon_id: str, geometry_col: str, cell_deg: float) -> DataFrame:
@@ -59,22 +60,29 @@ def edge_index(polygons: DataFrame, polygon_id: str, geometry_col: str, band_deg
 
 def locate_points(points: DataFrame, point_id: str, x_col: str, y_col: str, polygons: DataFrame,
                   polygon_id: str, geometry_col: str, cell_deg: float = 0.5,
-                  band_deg: float = 0.05) -> DataFrame:
+                  band_deg: float = 0.05, broadcast_limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``(point_id, polygon_id)`` for every polygon containing the point (inner-join semantics).
 
     A polygon contains the point when the point lies inside the outer ring of
     one of its parts and in none of that part's holes (even-odd rule); a
     point exactly on an edge is not inside. Points outside every polygon do
     not appear; left-join the result back for them.
+
+    Both indexes grow with the boundaries, not with the points. They are
+    measured together first, and each one under ``broadcast_limit`` bytes is
+    broadcast, so the points are never shuffled to meet them, however many
+    fall in one district; a larger index joins by shuffle instead.
     """
     px, py = F.col(x_col), F.col(y_col)
     keyed = points.select(point_id, px.alias("__px"), py.alias("__py"),
                           F.floor(px / cell_deg).cast("long").alias("__cx"),
                           F.floor(py / cell_deg).cast("long").alias("__cy"),
                           F.floor(py / band_deg).cast("long").alias("__band"))
-    candidates = keyed.join(grid_index(polygons, polygon_id, geometry_col, cell_deg), ["__cx", "__cy"]) \
-        .drop("__cx", "__cy")
-    near = candidates.join(edge_index(polygons, polygon_id, geometry_col, band_deg), [polygon_id, "__band"])
+    cells, edges = broadcast_each_if_small([grid_index(polygons, polygon_id, geometry_col, cell_deg),
+                                            edge_index(polygons, polygon_id, geometry_col, band_deg)],
+                                           broadcast_limit)
+    candidates = keyed.join(cells, ["__cx", "__cy"]).drop("__cx", "__cy")
+    near = candidates.join(edges, [polygon_id, "__band"])
     ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
     pxc, pyc = F.col("__px"), F.col("__py")
     crosses = ((ay > pyc) != (by > pyc)) & (pxc < (bx - ax) * (pyc - ay) / (by - ay) + ax)
