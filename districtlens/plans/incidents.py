@@ -153,6 +153,32 @@ def district_fatality_rolling_7d(spark: SparkSession, root: str,
     )
 
 
+def event_escalation_alerts(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
+                            factor: float = 2.0, min_events: int = 5, baseline_days: int = 91) -> DataFrame:
+    """Early warning: district-days whose last seven days hold far more events than usual.
+
+    For each district and day with events, ``events_7d`` counts the events of
+    that day and the six before it; ``baseline_7d`` is the weekly rate of the
+    ``baseline_days`` days before that week. A row is an alert when
+    ``events_7d`` reaches ``min_events`` and is at least ``factor`` times the
+    baseline (any such week counts when the baseline is empty). Events are
+    reduced to daily counts per district first, so the windows hold at most
+    one row per district and day however many events a district has.
+    """
+    daily = _events(spark, root, cfg, "admin2", "event_date").where(F.col("admin2").isNotNull()) \
+        .groupBy("admin2", "event_date").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("__day", F.unix_date(F.col("event_date")))
+    week = Window.partitionBy("admin2").orderBy("__day").rangeBetween(-6, 0)
+    before = Window.partitionBy("admin2").orderBy("__day").rangeBetween(-6 - baseline_days, -7)
+    scored = daily.select(
+        "admin2", "event_date", F.sum("n").over(week).alias("events_7d"),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) * F.lit(7.0 / baseline_days)).alias("baseline_7d"))
+    alerts = scored.where((F.col("events_7d") >= min_events)
+                          & (F.col("events_7d") >= F.col("baseline_7d") * F.lit(factor)))
+    return alerts.select("admin2", "event_date", "events_7d", "baseline_7d",
+                         F.try_divide(F.col("events_7d"), F.col("baseline_7d")).alias("ratio"))
+
+
 def _district_month_grid(events: DataFrame) -> DataFrame:
     """Monthly event counts for every district with events and every month of the feed.
 
