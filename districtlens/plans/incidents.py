@@ -245,6 +245,36 @@ def actor_pair_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEF
         F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))
 
 
+def actor_network_components(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """Groups of actors linked by appearing together in an event, with their size and reach.
+
+    Each event with two named actors is one edge between them; actors linked
+    through any chain of events form one group, named by its smallest actor
+    name. One row per actor: its ``component``, the group's ``size`` (actors)
+    and ``component_events`` (events naming any of its actors). An event
+    gives one edge, never all pairs of a group, and the small per-actor label
+    table is measured and broadcast to the events before counting, so an
+    actor in a third of all events is counted inside every task.
+    """
+    from districtlens.operators.graph import connected_components
+    from districtlens.operators.sizing import broadcast_if_small
+
+    events = _events(spark, root, cfg, "actor1", "actor2")
+    actors = events.select(F.col("actor1").alias("actor")).unionByName(events.select(F.col("actor2").alias("actor"))) \
+        .where(F.col("actor").isNotNull()).distinct()
+    linked = connected_components(events, "actor1", "actor2")
+    labels = actors.join(linked.withColumnRenamed("node", "actor"), "actor", "left") \
+        .withColumn("component", F.coalesce(F.col("component"), F.col("actor")))
+    labels = broadcast_if_small(labels)
+    # Both named actors of an event share a group, so the first named one decides.
+    lead = events.select(F.coalesce("actor1", "actor2").alias("actor")).where(F.col("actor").isNotNull())
+    reach = lead.join(labels, "actor").groupBy("component").agg(F.count(F.lit(1)).alias("component_events"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").join(reach, "component", "left") \
+        .select("actor", "component", "size",
+                F.coalesce(F.col("component_events"), F.lit(0)).cast("long").alias("component_events"))
+
+
 def events_by_source(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Events per reporting outlet; a report citing several outlets counts for each."""
     outlets = F.array_distinct(F.filter(

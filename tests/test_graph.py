@@ -74,3 +74,29 @@ def test_hops_match_search_on_a_chain(spark):
     got = {r.node: r.hops for r in fewest_hops(frame, sources).collect()}
     assert got == _brute_hops(edges, ["c000", "hub", "r2"])
     assert got["c030"] == 30
+
+
+def test_actor_groups_match_search(spark):
+    # Made-up events: a chain of allies, a pair, a lone actor and events naming only one side.
+    from districtlens.config import SituationConfig
+    from districtlens.plans.incidents import actor_network_components
+    from tests.tables import write_tables
+
+    pairs = [("A", "B"), ("B", "C"), ("C", "D"), ("X", "Y"), ("Y", "X"), ("Lone", None), ("D", None),
+             ("Z", "Z"), (None, "Q")]
+    rows = [dict(data_id=i + 1, event_date="2021-03-01", actor1=a1, actor2=a2, country="Testland", timestamp=1,
+                 event_type="Battles", notes="n", source="s") for i, (a1, a2) in enumerate(pairs)]
+    root = write_tables(spark, {"incidents": rows})
+    got = {r.actor: (r.component, r.size, r.component_events)
+           for r in actor_network_components(spark, root, SituationConfig(country="Testland")).collect()}
+    groups = _brute_components([p for p in pairs if None not in p])
+    for a1, a2 in pairs:
+        for a in (a1, a2):
+            if a is not None:
+                groups.setdefault(a, a)
+    expected = {}
+    for actor, label in groups.items():
+        members = [m for m, lab in groups.items() if lab == label]
+        n_events = sum(1 for a1, a2 in pairs if (a1 if a1 is not None else a2) in members)
+        expected[actor] = (label, len(members), n_events)
+    assert got == expected
