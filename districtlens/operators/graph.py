@@ -9,6 +9,8 @@ executor only recomputes one round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,26 +53,33 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             return labels
 
 
-def fewest_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def fewest_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst",
+                compact_every: int = 16) -> DataFrame:
     """``(node, hops)``: least number of directed edges from any source node; sources have 0.
 
     Breadth-first: each round follows the edges out of the newest frontier
     and keeps only nodes not reached before, until the frontier is empty.
     Every round reaches at least one new node, so the loop ends after at most
-    as many rounds as there are nodes.
+    as many rounds as there are nodes. The reached set is kept as the union
+    of the checkpointed frontiers, so a round writes only its new nodes;
+    every ``compact_every`` rounds the union is written once as one table to
+    keep the plan short.
     """
     arcs = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                 .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
-    reached = _cut(sources.select(F.col(sources.columns[0]).alias("node")).distinct()
-                   .withColumn("hops", F.lit(0)))
-    frontier = reached
+    frontier = _cut(sources.select(F.col(sources.columns[0]).alias("node")).distinct()
+                    .withColumn("hops", F.lit(0)))
+    parts = [frontier]
     step = 0
     while True:
         step += 1
+        reached = reduce(lambda a, b: a.unionByName(b), parts)
         nxt = frontier.join(arcs, frontier["node"] == arcs["a"]).select(F.col("b").alias("node")).distinct() \
-            .join(reached, "node", "left_anti").withColumn("hops", F.lit(step))
+            .join(reached.select("node"), "node", "left_anti").withColumn("hops", F.lit(step))
         nxt = _cut(nxt)
         if nxt.limit(1).count() == 0:
             return reached
-        reached = _cut(reached.unionByName(nxt))
+        parts.append(nxt)
+        if len(parts) > compact_every:
+            parts = [_cut(reduce(lambda a, b: a.unionByName(b), parts))]
         frontier = nxt
