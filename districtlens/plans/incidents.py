@@ -546,3 +546,19 @@ SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY n DESC, word)
        word, n
 FROM c QUALIFY rank <= 20
 """
+
+EVENT_ESCALATION_ALERTS_SQL = f"""
+WITH daily AS (
+  SELECT admin2, event_date, count(*) AS n, CAST(epoch(event_date) / 86400 AS BIGINT) AS day
+  FROM ({CURRENT_EVENTS_SQL}) WHERE admin2 IS NOT NULL GROUP BY admin2, event_date
+), scored AS (
+  SELECT admin2, event_date,
+         sum(n) OVER (PARTITION BY admin2 ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS events_7d,
+         coalesce(sum(n) OVER (PARTITION BY admin2 ORDER BY day RANGE BETWEEN 97 PRECEDING AND 7 PRECEDING), 0)
+           * (7.0 / 91) AS baseline_7d
+  FROM daily
+)
+SELECT admin2, event_date, CAST(events_7d AS BIGINT) AS events_7d, CAST(baseline_7d AS DOUBLE) AS baseline_7d,
+       CASE WHEN baseline_7d <> 0 THEN events_7d / baseline_7d END AS ratio
+FROM scored WHERE events_7d >= 5 AND events_7d >= baseline_7d * 2.0
+"""
