@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from districtlens.plans import areas, assistance, funding, incidents, overlay, routes, spatial
+from districtlens.plans import areas, assistance, density, funding, incidents, overlay, routes, spatial
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -114,6 +114,8 @@ GEOMETRY_CASES = [
     (routes.route_endpoints, routes.ROUTE_ENDPOINTS_SQL),
     (routes.route_distance_km, routes.ROUTE_DISTANCE_KM_SQL),
     (routes.route_security_events, routes.ROUTE_SECURITY_EVENTS_SQL),
+    (density.event_density, density.EVENT_DENSITY_SQL),
+    (density.district_event_density, density.DISTRICT_EVENT_DENSITY_SQL),
 ]
 
 
