@@ -562,3 +562,22 @@ SELECT admin2, event_date, CAST(events_7d AS BIGINT) AS events_7d, CAST(baseline
        CASE WHEN baseline_7d <> 0 THEN events_7d / baseline_7d END AS ratio
 FROM scored WHERE events_7d >= 5 AND events_7d >= baseline_7d * 2.0
 """
+
+ACTOR_NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE ev AS ({CURRENT_EVENTS_SQL}),
+e AS (
+  SELECT actor1 AS a, actor2 AS b FROM ev WHERE actor1 IS NOT NULL AND actor2 IS NOT NULL
+  UNION SELECT actor2, actor1 FROM ev WHERE actor1 IS NOT NULL AND actor2 IS NOT NULL
+), nodes AS (
+  SELECT actor1 AS node FROM ev WHERE actor1 IS NOT NULL
+  UNION SELECT actor2 FROM ev WHERE actor2 IS NOT NULL
+), reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION SELECT r.node, e.b FROM reach r JOIN e ON e.a = r.other
+), comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node),
+sizes AS (SELECT component, count(*) AS size FROM comp GROUP BY component),
+lead AS (SELECT coalesce(actor1, actor2) AS actor FROM ev WHERE coalesce(actor1, actor2) IS NOT NULL),
+events AS (SELECT c.component, count(*) AS component_events FROM lead l JOIN comp c ON c.node = l.actor GROUP BY 1)
+SELECT c.node AS actor, c.component, s.size, coalesce(v.component_events, 0) AS component_events
+FROM comp c JOIN sizes s USING (component) LEFT JOIN events v USING (component)
+"""

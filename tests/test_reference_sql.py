@@ -19,6 +19,7 @@ CASES = [
     (incidents.running_events_by_district, incidents.RUNNING_EVENTS_BY_DISTRICT_SQL),
     (incidents.hotspot_districts_top10, incidents.HOTSPOT_DISTRICTS_TOP10_SQL),
     (incidents.event_escalation_alerts, incidents.EVENT_ESCALATION_ALERTS_SQL),
+    (incidents.actor_network_components, incidents.ACTOR_NETWORK_COMPONENTS_SQL),
     (incidents.event_type_share_by_state, incidents.EVENT_TYPE_SHARE_BY_STATE_SQL),
     (incidents.actor_pair_counts, incidents.ACTOR_PAIR_COUNTS_SQL),
     (incidents.events_by_source, incidents.EVENTS_BY_SOURCE_SQL),
