@@ -179,6 +179,24 @@ def event_escalation_alerts(spark: SparkSession, root: str, cfg: SituationConfig
                          F.try_divide(F.col("events_7d"), F.col("baseline_7d")).alias("ratio"))
 
 
+def territory_control_changes(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
+                              gained: str = "Government regains territory",
+                              lost: str = "Non-state actor overtakes territory") -> DataFrame:
+    """Net territorial control per district and calendar month, for the situation map.
+
+    ``gains`` counts events of the ``gained`` sub-event type, ``losses`` those
+    of the ``lost`` type (names compared exactly), and ``net`` is gains minus
+    losses. One row per district (null a group) and month with at least one
+    such event; a plain partial aggregation, however many events a district has.
+    """
+    events = _events(spark, root, cfg, "admin2", "event_date", "sub_event_type") \
+        .where(F.col("sub_event_type").isin(gained, lost))
+    out = events.groupBy("admin2", month_start(F.col("event_date")).alias("month")).agg(
+        F.count_if(F.col("sub_event_type") == F.lit(gained)).alias("gains"),
+        F.count_if(F.col("sub_event_type") == F.lit(lost)).alias("losses"))
+    return out.withColumn("net", F.col("gains") - F.col("losses"))
+
+
 def _district_month_grid(events: DataFrame) -> DataFrame:
     """Monthly event counts for every district with events and every month of the feed.
 
@@ -581,3 +599,14 @@ events AS (SELECT c.component, count(*) AS component_events FROM lead l JOIN com
 SELECT c.node AS actor, c.component, s.size, coalesce(v.component_events, 0) AS component_events
 FROM comp c JOIN sizes s USING (component) LEFT JOIN events v USING (component)
 """
+
+TERRITORY_CONTROL_CHANGES_SQL = f"""
+SELECT admin2, CAST(date_trunc('month', event_date) AS DATE) AS month,
+       count(*) FILTER (WHERE sub_event_type = 'Government regains territory') AS gains,
+       count(*) FILTER (WHERE sub_event_type = 'Non-state actor overtakes territory') AS losses,
+       count(*) FILTER (WHERE sub_event_type = 'Government regains territory')
+         - count(*) FILTER (WHERE sub_event_type = 'Non-state actor overtakes territory') AS net
+FROM ({CURRENT_EVENTS_SQL})
+WHERE sub_event_type IN ('Government regains territory', 'Non-state actor overtakes territory')
+GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ CASES = [
     (incidents.hotspot_districts_top10, incidents.HOTSPOT_DISTRICTS_TOP10_SQL),
     (incidents.event_escalation_alerts, incidents.EVENT_ESCALATION_ALERTS_SQL),
     (incidents.actor_network_components, incidents.ACTOR_NETWORK_COMPONENTS_SQL),
+    (incidents.territory_control_changes, incidents.TERRITORY_CONTROL_CHANGES_SQL),
     (incidents.event_type_share_by_state, incidents.EVENT_TYPE_SHARE_BY_STATE_SQL),
     (incidents.actor_pair_counts, incidents.ACTOR_PAIR_COUNTS_SQL),
     (incidents.events_by_source, incidents.EVENTS_BY_SOURCE_SQL),
