@@ -60,13 +60,24 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A ``fresh_folder`` that Spark's driver removes when its process ends."""
+    target = fresh_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return target
+
+
 def materialize(frame, name: str = "stage"):
     """Write ``frame`` once as Parquet under the shared state folder and continue from the written copy.
 
     Cuts lineage: readers scan the written files instead of recomputing the
     plan, a lost executor does not trigger recomputation of upstream stages,
     and the optimizer sizes later joins from the real file sizes. Each call
-    writes a new folder, so concurrent runs never share one.
+    writes a new folder, so concurrent runs never share one; it is removed
+    when the session's process ends.
 
     Spark packs small files into few read splits. When the written copy
     comes back in fewer splits than the cluster runs tasks at once, it is
@@ -74,7 +85,7 @@ def materialize(frame, name: str = "stage"):
     still uses every core; a large copy keeps its file splits untouched.
     """
     spark = frame.sparkSession
-    target = fresh_folder(spark, name)
+    target = f"{temporary_folder(spark, name)}/data"
     frame.write.parquet(target)
     written = spark.read.schema(frame.schema).parquet(target)
     cores = spark.sparkContext.defaultParallelism
