@@ -50,7 +50,9 @@ def group_exact_copies(rows: DataFrame, content_hash: Callable[[Column], Column]
         narrow = described(marked.withColumn(
             "hash", F.when(F.col("collides"), F.concat("hash", F.lit(":"), "text")).otherwise(F.col("hash"))))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place"))
-    groups = narrow.groupBy("hash").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the join below can split the rows of a hash that a large part of them has.
+    groups = materialize(narrow.groupBy("hash").agg(
+        first.alias("first"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
     return narrow.join(groups, "hash").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("place") == F.col("first.place")).alias("kept"), "text_sha256")
