@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from typing import Sequence
 
 import numpy as np
@@ -19,23 +21,59 @@ from districtlens.session import materialize
 class ChunkIds(dict):
     """Token ids, as little-endian 32-bit bytes, of chunks of text without ASCII white space.
 
-    For tokenizers that drop white space and never join text across it: their
-    ids of a text are then those of its chunks, and frequent chunks are encoded once.
+    For tokenizers that lower-case, drop white space, never join text across
+    it, and mark the last token of each word or run of punctuation with
+    ``</w>``. Their ids of a text are then those of its chunks. A chunk is
+    encoded once, and new words are encoded together, which is much faster.
+    Beyond ``most`` chunks, those met first stay, the frequent ones among them.
     """
 
-    def __init__(self, tokenizer, most: int = 400_000):
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
+        from tokenizers import Tokenizer
+
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        self.closes_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.closes_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-        self[chunk] = found = np.array(ids, dtype="<u4").tobytes()
+        word = chunk.rstrip(b".,;:!?")
+        if word != chunk and word.decode().isalpha():
+            found = self[word] + self[chunk[len(word):]]
+        else:
+            ids = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+            found = np.array(ids, dtype="<u4").tobytes()
+        self[chunk] = found
         return found
 
-    def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+    def learn(self, chunks: set[bytes]) -> None:
+        """Encode the words among new ``chunks`` in one go."""
+        words = [word for word in {chunk.rstrip(b".,;:!?") for chunk in chunks} - self.keys()
+                 if word.decode().isalpha()]
+        text = b" ".join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (4 * (np.flatnonzero(self.closes_word[ids]) + 1)).tolist() if len(ids) else []
+        if len(ends) == len(words):  # else lower-casing has split a word, and each is encoded by itself
+            data = ids.tobytes()
+            self.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        split = []
+        for text in texts:
+            data = text.encode()
+            # Special tokens such as <|endoftext|> are known in lower case only.
+            split.append((data if b"<|" in data else data.lower()).split())
+        for chunk in list(islice(self, self.most, None)):
+            del self[chunk]
+        self.learn(set().union(*split) - self.keys())
+        return (b"".join(map(self.__getitem__, chunks)) for chunks in split)
+
+
+@functools.cache
+def chunk_ids(tokenizer_file: str) -> ChunkIds:
+    """One table for all tasks that a Python worker runs."""
+    return ChunkIds(tokenizer_file)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id: int) -> DataFrame:
@@ -46,13 +84,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        chunks, end = ChunkIds(Tokenizer.from_file(tokenizer_file)), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        chunks, end = chunk_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = chunks.of(text.as_py() or "") + end
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), chunks.of(texts)):
+                ids = found + end
                 for piece, at in enumerate(range(0, len(ids), 4 * limit)):
                     part = ids[at:at + 4 * limit]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
