@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from districtlens.session import materialize
 
 
+MARKS = string.punctuation.encode()
+
+
 class ChunkIds(dict):
     """Token ids, as little-endian 32-bit bytes, of chunks of text without ASCII white space.
 
@@ -28,7 +32,7 @@ class ChunkIds(dict):
     Beyond ``most`` chunks, those met first stay, the frequent ones among them.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -37,7 +41,7 @@ class ChunkIds(dict):
         self.closes_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def __missing__(self, chunk: bytes) -> bytes:
-        word = chunk.rstrip(b".,;:!?")
+        word = chunk.rstrip(MARKS)
         if word != chunk and word.decode().isalpha():
             found = self[word] + self[chunk[len(word):]]
         else:
@@ -48,7 +52,7 @@ class ChunkIds(dict):
 
     def learn(self, chunks: set[bytes]) -> None:
         """Encode the words among new ``chunks`` in one go."""
-        words = [word for word in {chunk.rstrip(b".,;:!?") for chunk in chunks} - self.keys()
+        words = [word for word in {chunk.rstrip(MARKS) for chunk in chunks} - self.keys()
                  if word.decode().isalpha()]
         text = b" ".join(words).decode()
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -76,6 +80,18 @@ def chunk_ids(tokenizer_file: str) -> ChunkIds:
     return ChunkIds(tokenizer_file)
 
 
+def text_runs(texts: list[str], most_chars: int = 6_000_000) -> Iterator[list[str]]:
+    """``texts`` in runs of about ``most_chars`` characters, which bounds the memory that splitting them takes."""
+    run, chars = [], 0
+    for text in texts:
+        run.append(text)
+        chars += len(text)
+        if chars >= most_chars:
+            yield run
+            run, chars = [], 0
+    yield run
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id: int) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of each document's ids, closed by ``end_id``.
 
@@ -85,10 +101,11 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, end = chunk_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
+        for batch in batches:
             rows = []
             texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), chunks.of(texts)):
+            found_ids = (found for some in text_runs(texts) for found in chunks.of(some))
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), found_ids):
                 ids = found + end
                 for piece, at in enumerate(range(0, len(ids), 4 * limit)):
                     part = ids[at:at + 4 * limit]
