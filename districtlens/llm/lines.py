@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,136 +18,204 @@ from districtlens.session import materialize
 
 SHINGLE_WORDS = 5
 RARITY_BITS = 17
+TOKEN_BITS = 48
+GROUP_LINES = 1 << 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; frequent ones are computed once."""
+def powers(base: int, count: int) -> np.ndarray:
+    """``base ** i`` modulo 2^64 for ``i`` below ``count``."""
+    steps = np.full(count, base, dtype="uint64")
+    steps[:1] = 1
+    return np.cumprod(steps)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 400_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
+class WordHasher:
+    """Hashes of all words of a text at once, from running sums over its bytes."""
 
-def text_lines(text: str | None) -> list[list[bytes]]:
-    """Words of each line: A-Z in lower case, split at ASCII white space."""
-    return [line.split() for line in (text or "").encode().lower().split(b"\n")]
+    base = 0x5851F42D4C957F2D
 
+    def __init__(self):
+        self._grow(1 << 20)
 
-def line_name(words: list[bytes]) -> bytes:
-    """128-bit name of a line, the same for lines with the same words in the same order."""
-    return xxhash.xxh3_128_digest(b" ".join(words))
+    def _grow(self, count: int) -> None:
+        self.up, self.down = powers(self.base, count), powers(pow(self.base, -1, 1 << 64), count)
 
+    def __call__(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``(hashes, counts)``: a hash of each word and the number of words of each line; one space parts words."""
+        data = np.frombuffer(b"\n".join(lines) + b"\n", dtype="uint8")
+        if len(data) > len(self.up):
+            self._grow(2 * len(data))
+        ends = np.flatnonzero((data == 32) | (data == 10))
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((data + np.uint64(1)) * self.up[:len(data)])])
+        hashes = (sums[ends] - sums[starts]) * self.down[starts]
+        hashes = (hashes ^ hashes >> np.uint64(32)) * MIX
+        last = np.flatnonzero(data[ends] == 10)
+        return hashes ^ hashes >> np.uint64(29), np.diff(last, prepend=-1)
 
-def shingle_tokens(lines: list[list[bytes]], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """``(tokens, line)`` of all shingles of ``lines``; a line of fewer words is one shingle."""
-    words = np.fromiter((hashes[word] for line in lines for word in line), "uint64")
-    lengths = np.fromiter(map(len, lines), "int64", len(lines))
-    owner, ends = np.repeat(np.arange(len(lines)), lengths), np.cumsum(lengths)
-    left = np.repeat(ends, lengths) - np.arange(len(words))  # words from each one to its line's end
-    tokens, whole = np.zeros(len(words), "uint64"), np.minimum(SHINGLE_WORDS, lengths)
+
+def shingle_tokens(lines: list[bytes], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
+    """``(tokens, line)``: a 48-bit hash of each shingle of ``lines``; a line of fewer words is one shingle."""
+    words, lengths = hasher(lines)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words))  # words from each one to its line's end
+    tokens = np.zeros(len(words), "uint64")
     for step in range(SHINGLE_WORDS):
-        inside = left > step
-        tokens[inside] = (tokens[inside] ^ words[step:][inside[:len(words) - step]]) * MIX
-        tokens[inside] ^= tokens[inside] >> np.uint64(29)
-    kept = left >= np.repeat(whole, lengths)
-    return tokens[kept], owner[kept]
+        following = np.zeros(len(words), "uint64")
+        following[:len(words) - step] = words[step:]
+        following[left <= step] = 0
+        tokens = (tokens ^ following) * MIX
+        tokens ^= tokens >> np.uint64(29)
+    whole = left >= np.repeat(np.minimum(SHINGLE_WORDS, lengths), lengths)
+    return tokens[whole] >> np.uint64(64 - TOKEN_BITS), np.repeat(np.arange(len(lines)), lengths)[whole]
+
+
+def line_groups(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """``(rows, line numbers, lines)`` of the lines with words, in groups that bound a task's memory.
+
+    A line is given as its words, with A-Z in lower case and one space between them.
+    """
+    rows, numbers, lines, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        for number, line in enumerate((text.as_py() or "").encode().lower().split(b"\n")):
+            if line := b" ".join(line.split()):
+                rows.append(row)
+                numbers.append(number)
+                lines.append(line)
+                size += len(line)
+                if len(lines) == GROUP_LINES or size > 4_000_000:
+                    yield rows, numbers, lines
+                    rows, numbers, lines, size = [], [], [], 0
+    if lines:
+        yield rows, numbers, lines
 
 
 def token_rarity(documents: DataFrame) -> np.ndarray:
-    """How often tokens of each of 2^17 hash ranges occur in all lines: a table of fixed size."""
+    """A level from 0 (rare) to 15 (frequent) for each of 2^17 ranges of tokens, from their counts in all lines."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(1 << RARITY_BITS, "int64")
+        hasher, total = WordHasher(), np.zeros(1 << RARITY_BITS, "int64")
         for batch in batches:
-            for lines in _line_groups(batch["text"]):
-                tokens, _ = shingle_tokens([line for _, _, line in lines], hashes)
-                total += np.bincount((tokens >> np.uint64(64 - RARITY_BITS)).astype("int64"), minlength=len(total))
+            for _, _, lines in line_groups(batch["text"]):
+                tokens, _ = shingle_tokens(lines, hasher)
+                total += np.bincount((tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)).astype("int64"),
+                                     minlength=len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["range", "tokens"])
 
     counts = documents.select("text").mapInArrow(count, "range long, tokens long") \
         .groupBy("range").agg(F.sum("tokens").alias("tokens")).toPandas()
-    rarity = np.zeros(1 << RARITY_BITS, "uint64")
-    rarity[counts["range"]] = counts["tokens"]
-    return np.minimum(rarity, (1 << 32) - 1)
-
+    total = np.zeros(1 << RARITY_BITS)
+    total[counts["range"]] = counts["tokens"]
+    return np.clip(4 * np.log2(np.maximum(total, 1) / max(1, total.mean())), 0, 15).astype("uint64")
 
-def _line_groups(texts: pa.Array, most_words: int = 400_000) -> Iterator[list[tuple[int, int, list[bytes]]]]:
-    """``(row, line number, words)`` of the lines with words, in groups that bound a task's memory."""
-    group, count = [], 0
-    for row, text in enumerate(texts):
-        for number, words in enumerate(text_lines(text.as_py())):
-            if words:
-                group.append((row, number, words))
-                count += len(words)
-        if count >= most_words:
-            yield group
-            group, count = [], 0
-    if group:
-        yield group
 
-
-def line_prefixes(documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """``line, size, position, token``: the rarest tokens of each distinct line of a task.
+def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
+                  similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(sizes, starts, tokens)``: the size of each line's set of tokens, and its rarest ones from ``starts`` on.
 
     Two lines with a Jaccard similarity of ``similarity`` or more share a
-    token among their first ``size - ceil(similarity * size) + 1`` in any
-    order that is the same for all lines. Rare tokens first keeps the lists short.
+    token among their first ``size - ceil(similarity * size) + 1``, in any
+    order that is the same for all lines. Rare tokens first keeps the lists
+    of lines that share one short.
+    """
+    tokens, owner = shingle_tokens(lines, hasher)
+    level = rarity[tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)]
+    keys = np.unique(owner.astype("uint64") << np.uint64(TOKEN_BITS + 4) | level << np.uint64(TOKEN_BITS) | tokens)
+    owner = (keys >> np.uint64(TOKEN_BITS + 4)).astype("int64")
+    sizes = np.bincount(owner, minlength=len(lines))
+    place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype("int64") + 1
+    return sizes, np.concatenate([[0], np.cumsum(prefix)]), \
+        (keys[place < prefix[owner]] & np.uint64((1 << TOKEN_BITS) - 1)).astype("int64")
+
+
+def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """``doc_id, number, line, size, tokens`` of every line that has a word.
+
+    ``line`` is a 128-bit hash of its words. ``tokens`` has its rarest tokens,
+    and is null where the task has given them for the same line before.
     """
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = WordHasher(), set()
         for batch in batches:
-            for group in _line_groups(batch["text"]):
-                fresh = {name: words for _, _, words in group if (name := line_name(words)) not in seen}
-                seen.update(fresh)
-                if not fresh:
-                    continue
-                tokens, owner = shingle_tokens(list(fresh.values()), hashes)
-                rank = (owner.astype("uint64") << np.uint64(32)) | rarity[tokens >> np.uint64(64 - RARITY_BITS)]
-                order = np.lexsort((tokens, rank))
-                tokens, owner = tokens[order], owner[order]
-                new = np.ones(len(tokens), bool)
-                new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
-                tokens, owner = tokens[new], owner[new]
-                size = np.bincount(owner, minlength=len(fresh))
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-                kept = place <= (size - np.ceil(similarity * size - 1e-9))[owner]
-                names = pa.array(list(fresh), pa.binary())
+            for rows, numbers, lines in line_groups(batch["text"]):
+                names = [xxhash.xxh3_128_digest(line) for line in lines]
+                new = {name: i for i, name in enumerate(names) if name not in seen}
+                seen.update(new)
+                sizes, starts, tokens = rarest_tokens([lines[i] for i in new.values()], hasher, rarity, similarity) \
+                    if new else (np.zeros(0, "int64"), np.zeros(1, "int64"), np.zeros(0, "int64"))
+                place = np.full(len(lines), -1)
+                place[list(new.values())] = np.arange(len(new))
+                place = pa.array(place, mask=place < 0)
                 yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(owner[kept])), pa.array(size[owner[kept]].astype("int32")),
-                     pa.array(place[kept].astype("int32")), pa.array(tokens[kept].view("int64"))],
-                    names=["line", "size", "position", "token"])
+                    [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(names, pa.binary()),
+                     pa.array(sizes.astype("int32")).take(place),
+                     pa.ListArray.from_arrays(starts.astype("int32"), tokens).take(place)],
+                    names=["doc_id", "number", "line", "size", "tokens"])
 
-    return documents.select("text").mapInArrow(prefixes, "line binary, size int, position int, token long")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {kind}, number int, line binary, size int, tokens array<long>")
 
 
-def line_places(documents: DataFrame, with_words: bool = False) -> DataFrame:
-    """``doc_id, number, line`` of every line that has a word, or ``line, words`` of each distinct one of a task."""
-    kind = documents.schema["doc_id"].dataType
+def least_and_most(tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct token with its least ``low`` and most ``high``."""
+    order = np.argsort(tokens)
+    tokens = tokens[order]
+    first = np.flatnonzero(np.diff(tokens, prepend=-1))
+    return tokens[first], np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def shared_tokens(lines: DataFrame, bucket_tokens: int = 2_000_000) -> DataFrame:
+    """``token`` of every token that different lines of ``lines`` (``line, tokens``) have.
+
+    A task folds its tokens to the least and most name of their lines before it sends them on, packed in one row
+    for each bucket of tokens. So no token, however frequent, makes a bucket large.
+    """
+    count = lines.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    buckets = max(8, -(-count // bucket_tokens))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["tokens"].value_lengths().to_numpy()
+            names = np.frombuffer(b"".join(name[:8] for name in batch["line"].to_pylist()), "int64")
+            names = np.repeat(names, lengths)
+            tokens = batch["tokens"].flatten().to_numpy()
+            if not len(tokens):
+                continue
+            folded = least_and_most(tokens, names, names)
+            bucket = folded[0] % buckets
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets)), *(pa.array([column[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])])
+                                                 for column in folded)], names=["bucket", "tokens", "low", "high"])
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        columns = (np.frombuffer(b"".join(rows[name]), "int64") for name in ("tokens", "low", "high"))
+        tokens, low, high = least_and_most(*columns)
+        return pd.DataFrame({"token": tokens[low != high]})
+
+    return lines.select("line", "tokens").mapInArrow(fold, "bucket long, tokens binary, low binary, high binary") \
+        .groupBy("bucket").applyInPandas(compare, "token long")
+
+
+def line_words(documents: DataFrame) -> DataFrame:
+    """``line, words`` of each distinct line of a task."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            for group in _line_groups(batch["text"]):
-                names = [line_name(words) for _, _, words in group]
-                if with_words:
-                    fresh = {name: b" ".join(words) for name, (_, _, words) in zip(names, group) if name not in seen}
-                    seen.update(fresh)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(list(fresh), pa.binary()), pa.array(list(fresh.values()), pa.binary())],
-                        names=["line", "words"])
-                else:
-                    rows, numbers, _ = zip(*group)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()),
-                         pa.array(names, pa.binary())], names=["doc_id", "number", "line"])
-
-    schema = "line binary, words binary" if with_words else f"doc_id {kind.simpleString()}, number int, line binary"
-    return documents.select("doc_id", "text").mapInArrow(places, schema)
+            for _, _, lines in line_groups(batch["text"]):
+                new = {name: line for line in lines if (name := xxhash.xxh3_128_digest(line)) not in seen}
+                seen.update(new)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(new), pa.binary()), pa.array(list(new.values()), pa.binary())],
+                    names=["line", "words"])
+
+    return documents.select("text").mapInArrow(words, "line binary, words binary")
 
 
 def jaccard(left: bytes, right: bytes) -> float:
@@ -168,39 +237,41 @@ def may_match(similarity: float, size: Column, position: Column, other_size: Col
 def later_matches(postings: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """``line`` of every distinct line that is similar to an earlier one.
 
-    ``postings`` has ``token, line, size, position, first`` for tokens that several lines share,
-    ``first`` being the place where a line first occurs. Lines meet the earliest line of
-    each token's list first, and only those still unmatched meet later ones, in growing steps
-    until none is left. So a cluster of a thousand similar lines makes about a thousand pairs, not a million.
+    ``postings`` has ``token, line, size, position, first, copies`` for tokens
+    that several lines share; ``first`` is the place where a line first
+    occurs. Each token's list starts with the line that has most copies. Lines
+    are compared with that one first, and only those without a match go on to
+    the next, in growing steps until none is left. So a cluster of a thousand
+    similar lines makes some thousand pairs, not a million.
     """
-    listed = Window.partitionBy("token").orderBy("first", "line")
+    listed = Window.partitionBy("token").orderBy(F.desc("copies"), "first", "line")
     ranked = materialize(postings.withColumn("rank", F.row_number().over(listed) - 1), "ranked-lines")
-    wanted = ranked.select("line").distinct()
-    words = materialize(line_places(documents, with_words=True).join(broadcast_if_small(wanted), "line", "left_semi")
-                        .dropDuplicates(["line"]), "line-words")
+    words = materialize(line_words(documents).join(
+        broadcast_if_small(ranked.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"]), "words")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([jaccard(a, b) >= similarity - 1e-9 for a, b in zip(left, right)], dtype="bool")
 
-    matched, open_lines, low, high = None, ranked, 0, 1
-    while True:
-        earlier = ranked.where(F.col("rank").between(low, high - 1)).select(
-            "token", F.col("line").alias("earlier"), F.col("size").alias("earlier_size"),
-            F.col("position").alias("earlier_position"), F.col("rank").alias("earlier_rank"))
-        pairs = open_lines.join(earlier, "token").where(
-            (F.col("rank") > F.col("earlier_rank")) & may_match(
-                similarity, F.col("size"), F.col("position"), F.col("earlier_size"), F.col("earlier_position"))) \
-            .select("line", "earlier").distinct()
+    lengths = ranked.groupBy("token").agg(F.max("rank").alias("last_rank"))
+    open_lines = materialize(ranked.join(lengths, "token").where("last_rank > 0"), "open-lines")
+    matched, low, high = [], 0, 1
+    while not open_lines.isEmpty():
+        others = ranked.where(F.col("rank").between(low, high - 1)).select(
+            "token", F.col("line").alias("other"), F.col("size").alias("other_size"),
+            F.col("position").alias("other_position"), F.col("first").alias("other_first"))
+        pairs = open_lines.join(others, "token").where((F.col("first") > F.col("other_first")) & may_match(
+            similarity, F.col("size"), F.col("position"), F.col("other_size"), F.col("other_position"))) \
+            .select("line", "other").distinct()
         found = materialize(
-            pairs.join(words, "line").join(words.select(F.col("line").alias("earlier"), F.col("words").alias("others")),
-                                           "earlier")
+            pairs.join(words, "line").join(words.select(F.col("line").alias("other"), F.col("words").alias("others")),
+                                           "other")
             .where(similar("words", "others")).select("line").distinct(), "matched-lines")
-        matched = found if matched is None else matched.unionByName(found)
-        open_lines = materialize(open_lines.where(F.col("rank") >= high).join(found, "line", "left_anti"), "open-lines")
-        if open_lines.isEmpty():
-            return matched.distinct()
-        low, high = high, high * 16
+        matched.append(found)
+        open_lines = materialize(open_lines.where(F.col("last_rank") >= high).join(found, "line", "left_anti"),
+                                 "open-lines")
+        low, high = high, high * 8
+    return reduce(DataFrame.unionByName, matched, ranked.select("line").limit(0)).distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -213,17 +284,17 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     repeat a ``doc_id`` are treated as one document for the order. A document
     whose lines all go keeps its row, with an empty text; a null text stays null.
     """
-    places = materialize(line_places(documents), "line-places")
-    firsts = materialize(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first")), "first-lines")
-    prefixes = materialize(line_prefixes(documents, token_rarity(documents), similarity), "line-prefixes")
-    name = F.xxhash64("line")
-    shared = prefixes.groupBy("token").agg(F.min(name).alias("a"), F.max(name).alias("b")) \
-        .where("a != b").select("token")
-    postings = prefixes.join(broadcast_if_small(materialize(shared, "shared-tokens")), "token", "left_semi") \
-        .distinct().join(firsts, "line")
-    owner, gone = unused_name(documents, "removed_from"), unused_name(documents, "removed_numbers")
+    lines = materialize(line_table(documents, token_rarity(documents), similarity), "lines")
+    firsts = materialize(lines.groupBy("line").agg(
+        F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("copies")), "first-lines")
+    described = lines.where("tokens is not null").select("line", "size", "tokens")
+    shared = broadcast_if_small(materialize(shared_tokens(described), "shared-tokens"))
+    postings = described.select("line", "size", F.posexplode("tokens").alias("position", "token")) \
+        .join(shared, "token", "left_semi").distinct().join(firsts, "line")
     near = later_matches(postings, documents, similarity).withColumn("near", F.lit(True))
-    removed = places.join(firsts.join(near, "line", "left"), "line") \
+    classes = materialize(firsts.where("copies > 1").select("line", "first").join(near, "line", "full"), "line-classes")
+    owner, gone = unused_name(documents, "removed_from"), unused_name(documents, "removed_numbers")
+    removed = lines.select("doc_id", "number", "line").join(classes, "line") \
         .where(F.col("near") | (F.struct("doc_id", "number") != F.col("first"))) \
         .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("number").alias(gone))
 
