@@ -228,10 +228,14 @@ def jaccard(left: bytes, right: bytes) -> float:
 
 
 def may_match(similarity: float, size: Column, position: Column, other_size: Column, other: Column) -> Column:
-    """Length and positional filters: whether two lines that share a token at these places can be similar enough."""
+    """Length and positional filters for two lines that share a token at these positions.
+
+    The tokens from the first one that they share must suffice for
+    ``similarity``. Similar lines pass at their first shared token at least.
+    """
     least = F.lit(similarity / (1 + similarity)) * (size + other_size) - 1e-6
     return (F.least(size, other_size) >= F.greatest(size, other_size) * similarity - 1e-6) \
-        & (F.least(size - position, other_size - other) + F.least(position, other) >= least)
+        & (F.least(size - position, other_size - other) >= least)
 
 
 def later_matches(postings: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
@@ -270,7 +274,7 @@ def later_matches(postings: DataFrame, documents: DataFrame, similarity: float)
         matched.append(found)
         open_lines = materialize(open_lines.where(F.col("last_rank") >= high).join(found, "line", "left_anti"),
                                  "open-lines")
-        low, high = high, high * 8
+        low, high = high, high * 32
     return reduce(DataFrame.unionByName, matched, ranked.select("line").limit(0)).distinct()
 
 
@@ -297,6 +301,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     removed = lines.select("doc_id", "number", "line").join(classes, "line") \
         .where(F.col("near") | (F.struct("doc_id", "number") != F.col("first"))) \
         .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("number").alias(gone))
+    removed = broadcast_if_small(materialize(removed, "removed-lines"))
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, removed_numbers: pd.Series) -> pd.Series:
