@@ -41,8 +41,8 @@ def remove_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Rows that repeat that id are one document, of which one row stays. Rows without an id can't be told apart
-    by it and all stay.
+    Rows that repeat that id are one document, of which one row stays. Rows
+    without an id can't be told apart by it and all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words=3, radius=2)
     kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept-documents")
@@ -59,11 +59,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Documents without words go. Rows without an id are taken or left together.
     """
     sizes = sized_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    taken_id, copies = unused_name(docs, "taken_id"), unused_name(docs, "copies_taken")
     taken = mix_sources(sizes, share=1.5, weights=(5, 2, 1)).where("copies > 0 and size > 0") \
-        .groupBy(F.col("doc_id").alias("__taken_id")).agg(F.max("copies").alias("__copies"))
+        .groupBy(F.col("doc_id").alias(taken_id)).agg(F.max("copies").alias(copies))
     taken = broadcast_if_small(materialize(taken, "taken-documents"))
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["__taken_id"])) \
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken[taken_id])) \
+        .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(unused_name(docs, "copy")))
     return repeated.select(*docs.columns)
 
 

@@ -111,8 +111,10 @@ def token_rarity(documents: DataFrame) -> np.ndarray:
 
 
 def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
-                  similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(sizes, starts, tokens)``: the size of each line's set of tokens, and its rarest ones from ``starts`` on.
+                  similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(sizes, parities, starts, tokens)``: the size of each line's set of tokens, and its rarest from ``starts`` on.
+
+    ``parities`` has 128 bits for each line: whether an odd number of its tokens fall on a bit.
 
     Two lines with a Jaccard similarity of ``similarity`` or more share a
     token among their first ``size - ceil(similarity * size) + 1``, in any
@@ -124,17 +126,22 @@ def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
     keys = np.unique(owner.astype("uint64") << np.uint64(TOKEN_BITS + 4) | level << np.uint64(TOKEN_BITS) | tokens)
     owner = (keys >> np.uint64(TOKEN_BITS + 4)).astype("int64")
     sizes = np.bincount(owner, minlength=len(lines))
-    place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = np.cumsum(sizes) - sizes
+    bits = np.uint64(1) << (keys & np.uint64(63))
+    parities = np.stack([np.bitwise_xor.reduceat(np.where(keys >> np.uint64(6) & np.uint64(1) == half, bits, 0), first)
+                         for half in (0, 1)]).astype("uint64").view("int64")
+    place = np.arange(len(keys)) - np.repeat(first, sizes)
     prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype("int64") + 1
-    return sizes, np.concatenate([[0], np.cumsum(prefix)]), \
+    return sizes, parities, np.concatenate([[0], np.cumsum(prefix)]), \
         (keys[place < prefix[owner]] & np.uint64((1 << TOKEN_BITS) - 1)).astype("int64")
 
 
 def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """``doc_id, number, line, size, tokens`` of every line that has a word.
+    """``doc_id, number, line, size, even, odd, tokens`` of every line that has a word.
 
     ``line`` is a 128-bit hash of its words. ``tokens`` has its rarest tokens,
-    and is null where the task has given them for the same line before.
+    ``even`` and ``odd`` the parities of all of them. These columns are null
+    where the task has given them for the same line before.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,20 +151,22 @@ def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> D
                 names = [xxhash.xxh3_128_digest(line) for line in lines]
                 new = {name: i for i, name in enumerate(names) if name not in seen}
                 seen.update(new)
-                sizes, starts, tokens = rarest_tokens([lines[i] for i in new.values()], hasher, rarity, similarity) \
-                    if new else (np.zeros(0, "int64"), np.zeros(1, "int64"), np.zeros(0, "int64"))
+                none = np.zeros(0, "int64")
+                sizes, parities, starts, tokens = rarest_tokens(
+                    [lines[i] for i in new.values()], hasher, rarity, similarity) \
+                    if new else (none, (none, none), np.zeros(1, "int64"), none)
                 place = np.full(len(lines), -1)
                 place[list(new.values())] = np.arange(len(new))
                 place = pa.array(place, mask=place < 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(names, pa.binary()),
-                     pa.array(sizes.astype("int32")).take(place),
+                     pa.array(sizes.astype("int32")).take(place), *(pa.array(half).take(place) for half in parities),
                      pa.ListArray.from_arrays(starts.astype("int32"), tokens).take(place)],
-                    names=["doc_id", "number", "line", "size", "tokens"])
+                    names=["doc_id", "number", "line", "size", "even", "odd", "tokens"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, number int, line binary, size int, tokens array<long>")
+        describe, f"doc_id {kind}, number int, line binary, size int, even long, odd long, tokens array<long>")
 
 
 def least_and_most(tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,21 +236,25 @@ def jaccard(left: bytes, right: bytes) -> float:
     return common / (len(sets[0]) + len(sets[1]) - common)
 
 
-def may_match(similarity: float, size: Column, position: Column, other_size: Column, other: Column) -> Column:
-    """Length and positional filters for two lines that share a token at these positions.
+def may_match(similarity: float) -> Column:
+    """Filters for a line and an ``other`` one that share a token at ``position`` and ``other.position``.
 
-    The tokens from the first one that they share must suffice for
-    ``similarity``. Similar lines pass at their first shared token at least.
+    Length and position: the tokens from the first one that they share must
+    suffice for ``similarity``, and similar lines pass there at least. Parity:
+    each differing bit stands for a token that only one of them has.
     """
-    least = F.lit(similarity / (1 + similarity)) * (size + other_size) - 1e-6
-    return (F.least(size, other_size) >= F.greatest(size, other_size) * similarity - 1e-6) \
-        & (F.least(size - position, other_size - other) >= least)
+    size, others = F.col("size"), F.col("other.size")
+    rest = F.least(size - F.col("position"), others - F.col("other.position"))
+    apart = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other.{half}"))) for half in ("even", "odd"))
+    return (F.least(size, others) >= F.greatest(size, others) * similarity - 1e-6) \
+        & (rest >= (size + others) * (similarity / (1 + similarity)) - 1e-6) \
+        & (apart <= (size + others) * ((1 - similarity) / (1 + similarity)) + 1e-6)
 
 
 def later_matches(postings: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """``line`` of every distinct line that is similar to an earlier one.
 
-    ``postings`` has ``token, line, size, position, first, copies`` for tokens
+    ``postings`` has ``token, line, size, even, odd, position, first, copies`` for tokens
     that several lines share; ``first`` is the place where a line first
     occurs. Each token's list starts with the line that has most copies. Lines
     are compared with that one first, and only those without a match go on to
@@ -261,15 +274,15 @@ def later_matches(postings: DataFrame, documents: DataFrame, similarity: float)
     open_lines = materialize(ranked.join(lengths, "token").where("last_rank > 0"), "open-lines")
     matched, low, high = [], 0, 1
     while not open_lines.isEmpty():
-        others = ranked.where(F.col("rank").between(low, high - 1)).select(
-            "token", F.col("line").alias("other"), F.col("size").alias("other_size"),
-            F.col("position").alias("other_position"), F.col("first").alias("other_first"))
-        pairs = open_lines.join(others, "token").where((F.col("first") > F.col("other_first")) & may_match(
-            similarity, F.col("size"), F.col("position"), F.col("other_size"), F.col("other_position"))) \
-            .select("line", "other").distinct()
+        others = ranked.where(F.col("rank").between(low, high - 1)).select("token", F.struct(
+            "line", "size", "position", "first", "even", "odd").alias("other"))
+        pairs = open_lines.join(others, "token").where((F.col("first") > F.col("other.first")) & may_match(similarity)) \
+            .select("line", F.col("other.line").alias("other")).distinct()
+        pairs = broadcast_if_small(materialize(pairs, "line-pairs"))
+        known = materialize(words.join(pairs, "line"), "line-pairs")
         found = materialize(
-            pairs.join(words, "line").join(words.select(F.col("line").alias("other"), F.col("words").alias("others")),
-                                           "other")
+            words.select(F.col("line").alias("other"), F.col("words").alias("others")).join(
+                broadcast_if_small(known), "other")
             .where(similar("words", "others")).select("line").distinct(), "matched-lines")
         matched.append(found)
         open_lines = materialize(open_lines.where(F.col("last_rank") >= high).join(found, "line", "left_anti"),
@@ -291,9 +304,9 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     lines = materialize(line_table(documents, token_rarity(documents), similarity), "lines")
     firsts = materialize(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("copies")), "first-lines")
-    described = lines.where("tokens is not null").select("line", "size", "tokens")
+    described = lines.where("tokens is not null").select("line", "size", "even", "odd", "tokens")
     shared = broadcast_if_small(materialize(shared_tokens(described), "shared-tokens"))
-    postings = described.select("line", "size", F.posexplode("tokens").alias("position", "token")) \
+    postings = described.select("line", "size", "even", "odd", F.posexplode("tokens").alias("position", "token")) \
         .join(shared, "token", "left_semi").distinct().join(firsts, "line")
     near = later_matches(postings, documents, similarity).withColumn("near", F.lit(True))
     classes = materialize(firsts.where("copies > 1").select("line", "first").join(near, "line", "full"), "line-classes")
