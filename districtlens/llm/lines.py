@@ -83,7 +83,7 @@ def line_groups(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[by
                 numbers.append(number)
                 lines.append(line)
                 size += len(line)
-                if len(lines) == GROUP_LINES or size > 4_000_000:
+                if len(lines) == GROUP_LINES or size > 1_000_000:
                     yield rows, numbers, lines
                     rows, numbers, lines, size = [], [], [], 0
     if lines:

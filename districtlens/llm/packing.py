@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import string
 import zlib
@@ -32,7 +31,7 @@ class ChunkIds(dict):
     Beyond ``most`` chunks, those met first stay, the frequent ones among them.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 300_000):
+    def __init__(self, tokenizer_file: str, most: int = 150_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -74,13 +73,7 @@ class ChunkIds(dict):
         return (b"".join(map(self.__getitem__, chunks)) for chunks in split)
 
 
-@functools.cache
-def chunk_ids(tokenizer_file: str) -> ChunkIds:
-    """One table for all tasks that a Python worker runs."""
-    return ChunkIds(tokenizer_file)
-
-
-def text_runs(texts: list[str], most_chars: int = 6_000_000) -> Iterator[list[str]]:
+def text_runs(texts: list[str], most_chars: int = 4_000_000) -> Iterator[list[str]]:
     """``texts`` in runs of about ``most_chars`` characters, which bounds the memory that splitting them takes."""
     run, chars = [], 0
     for text in texts:
@@ -100,7 +93,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, end = chunk_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        chunks, end = ChunkIds(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             texts = [text or "" for text in batch["text"].to_pylist()]
