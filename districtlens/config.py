@@ -32,6 +32,7 @@ class SituationConfig:
     # The country as the incident feed spells it, its boundary-file code and its
     # two-letter funding code.
     country: str = "Nerovia"
+    funding_format: str = "parquet"  # or "csv": how the funding exports are delivered
     iso3: str = "XNV"
     country_code: str = "XN"
 

@@ -69,7 +69,7 @@ def typed_lines_frame(lines: DataFrame) -> DataFrame:
 def typed_funding_lines(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                         quarantine: str | None = None) -> DataFrame:
     """Lines with both dates readable; the others are written to ``quarantine`` as delivered."""
-    raw = read_table(spark, root, "resourcing_lines")
+    raw = read_table(spark, root, "resourcing_lines", cfg.funding_format)
     dates_ok = day_first_date(F.col("data_extracted")).isNotNull() & day_first_date(F.col("period")).isNotNull()
     target = quarantine or fresh_folder(spark, "funding_quarantine")
     raw.where(~dates_ok).write.mode("overwrite").parquet(target)
@@ -86,7 +86,7 @@ def _status(rows: DataFrame, measures: dict[str, str], keys: list[str]) -> DataF
 
 def _selected_lines(spark: SparkSession, root: str, cfg: SituationConfig) -> DataFrame:
     """Country, period window and exclusions; a null commodity or budget line drops."""
-    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines"))
+    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines", cfg.funding_format))
     return typed.where((F.col("country") == F.lit(cfg.country))
                        & _range(F.col("period"), cfg.funding_period)
                        & (F.col("commodity") != F.lit(cfg.excluded_commodity))
@@ -106,7 +106,7 @@ def funding_status(spark: SparkSession, root: str, cfg: SituationConfig = DEFAUL
 
 def funding_status_newest(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Funding status of the newest readable extract of the country (not the ``x`` flag)."""
-    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines"))
+    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines", cfg.funding_format))
     newest = typed.where(F.col("country") == F.lit(cfg.country)).agg(F.max("data_extracted")).scalar()
     return funding_status_for(spark, root, newest, cfg)
 
@@ -128,14 +128,14 @@ def funding_gap_share(spark: SparkSession, root: str, cfg: SituationConfig = DEF
 
 def extract_dates(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Distinct extract dates of the pipeline, ascending, unreadable ones as one null last."""
-    lines = read_table(spark, root, "resourcing_lines")
+    lines = read_table(spark, root, "resourcing_lines", cfg.funding_format)
     return lines.select(day_first_date(F.col("data_extracted")).alias("data_extracted")).distinct() \
         .orderBy(F.asc_nulls_last("data_extracted"))
 
 
 def latest_flagged_snapshot(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Lines of the extract flagged ``x`` as latest, for the country and a period window."""
-    lines = read_table(spark, root, "resourcing_lines").withColumn("period", day_first_date(F.col("period")))
+    lines = read_table(spark, root, "resourcing_lines", cfg.funding_format).withColumn("period", day_first_date(F.col("period")))
     kept = lines.where((F.col("country") == F.lit(cfg.country)) & (F.col("latest_data") == F.lit("x"))
                        & _range(F.col("period"), cfg.flagged_period))
     return kept.select("country", "data_extracted", "period", "commodity", "transfer_modality", "wbs_element",
@@ -146,7 +146,7 @@ def latest_flagged_snapshot(spark: SparkSession, root: str, cfg: SituationConfig
 
 def extract_change(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Requirement and shortfall per budget line and period, each extract against the one before."""
-    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines"))
+    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines", cfg.funding_format))
     rows = typed.where((F.col("country") == F.lit(cfg.country)) & F.col("data_extracted").isNotNull()
                        & F.col("period").isNotNull())
     agg = rows.groupBy("data_extracted", "wbs_element", "period").agg(
@@ -211,7 +211,7 @@ def funding_by_modality_month(spark: SparkSession, root: str, cfg: SituationConf
 
 def donor_totals(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Confirmed contributions per top-level donor for the country and year, largest first."""
-    rows = read_table(spark, root, "contributions").where(
+    rows = read_table(spark, root, "contributions", cfg.funding_format).where(
         (F.col("Recipient_Country_Code") == F.lit(cfg.country_code))
         & (F.col("Contribution_Year") == F.lit(cfg.contribution_year)))
     out = rows.groupBy(F.col("Top_Level_Donor_Name").alias("Donor_Name")) \
@@ -229,7 +229,7 @@ def donor_share_rank(spark: SparkSession, root: str, cfg: SituationConfig = DEFA
 
 def donor_year_over_year(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Contributions per donor and year with the change from the donor's previous year."""
-    rows = read_table(spark, root, "contributions").where(
+    rows = read_table(spark, root, "contributions", cfg.funding_format).where(
         F.col("Recipient_Country_Code") == F.lit(cfg.country_code))
     yearly = rows.groupBy(strip_space(F.col("Top_Level_Donor_Name")).alias("donor"),
                           F.col("Contribution_Year").alias("year")) \
@@ -242,7 +242,7 @@ def donor_year_over_year(spark: SparkSession, root: str, cfg: SituationConfig =
 
 
 def _forecast_rows(spark: SparkSession, root: str, cfg: SituationConfig) -> DataFrame:
-    return read_table(spark, root, "opportunities").where(
+    return read_table(spark, root, "opportunities", cfg.funding_format).where(
         (F.col("Country_Code") == F.lit(cfg.country_code))
         & (F.col("Contribution_Year") == F.lit(cfg.contribution_year))
         & (F.col("Forecast_Or_Contribution") == F.lit("Forecast"))

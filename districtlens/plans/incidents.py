@@ -62,11 +62,12 @@ def numbered_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
     return with_consecutive_id(current_events(incidents, cfg, columns), "data_id", "ID")
 
 
-def prepare_incidents_frame(incidents: DataFrame, cfg: SituationConfig = DEFAULT) -> DataFrame:
-    """Numbered events, each twice: under its month name and under "Cumulative"."""
-    events = numbered_events(incidents, cfg, PREPARED_COLUMNS[1:-1]) \
+def prepare_incidents_frame(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
+                            columns: tuple[str, ...] | None = PREPARED_COLUMNS) -> DataFrame:
+    """Numbered events, each twice: under its month name and under "Cumulative"; ``columns=None`` keeps all."""
+    events = numbered_events(incidents, cfg, columns and columns[1:-1]) \
         .withColumn("month_str", month_name(F.col("event_date"), cfg.month_label_pattern))
-    return add_total_copy(events.select(*PREPARED_COLUMNS), "month_str", CUMULATIVE)
+    return add_total_copy(events.select(*columns) if columns else events, "month_str", CUMULATIVE)
 
 
 def prepare_incidents(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
@@ -154,12 +155,14 @@ def district_fatality_rolling_7d(spark: SparkSession, root: str,
 
 
 def event_escalation_alerts(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                            factor: float = 2.0, min_events: int = 5, baseline_days: int = 91) -> DataFrame:
+                            factor: float = 2.0, min_events: int = 5, baseline_days: int = 91,
+                            least_days: int = 28) -> DataFrame:
     """Early warning: district-days whose last seven days hold far more events than usual.
 
     For each district and day with events, ``events_7d`` counts the events of
     that day and the six before it; ``baseline_7d`` is the weekly rate of the
-    ``baseline_days`` days before that week. A row is an alert when
+    days before that week, ``baseline_days`` of them or as many as the feed
+    has. A row is an alert when at least ``least_days`` such days are known,
     ``events_7d`` reaches ``min_events`` and is at least ``factor`` times the
     baseline (any such week counts when the baseline is empty). Events are
     reduced to daily counts per district first, so the windows hold at most
@@ -170,9 +173,12 @@ def event_escalation_alerts(spark: SparkSession, root: str, cfg: SituationConfig
         .withColumn("__day", F.unix_date(F.col("event_date")))
     week = Window.partitionBy("admin2").orderBy("__day").rangeBetween(-6, 0)
     before = Window.partitionBy("admin2").orderBy("__day").rangeBetween(-6 - baseline_days, -7)
-    scored = daily.select(
+    # The feed covers all districts from its first day on, so days without events are known to be quiet.
+    known_days = F.least(F.lit(baseline_days), F.col("__day") - 6 - daily.agg(F.min("__day")).scalar())
+    scored = daily.where(known_days >= least_days).select("admin2", "event_date").join(daily.select(
         "admin2", "event_date", F.sum("n").over(week).alias("events_7d"),
-        (F.coalesce(F.sum("n").over(before), F.lit(0)) * F.lit(7.0 / baseline_days)).alias("baseline_7d"))
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) * F.lit(7.0) / known_days).alias("baseline_7d")),
+        ["admin2", "event_date"])
     alerts = scored.where((F.col("events_7d") >= min_events)
                           & (F.col("events_7d") >= F.col("baseline_7d") * F.lit(factor)))
     return alerts.select("admin2", "event_date", "events_7d", "baseline_7d",
@@ -570,15 +576,17 @@ WITH daily AS (
   SELECT admin2, event_date, count(*) AS n, CAST(epoch(event_date) / 86400 AS BIGINT) AS day
   FROM ({CURRENT_EVENTS_SQL}) WHERE admin2 IS NOT NULL GROUP BY admin2, event_date
 ), scored AS (
-  SELECT admin2, event_date,
+  SELECT admin2, event_date, least(91, day - 6 - (SELECT min(day) FROM daily)) AS known_days,
          sum(n) OVER (PARTITION BY admin2 ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS events_7d,
          coalesce(sum(n) OVER (PARTITION BY admin2 ORDER BY day RANGE BETWEEN 97 PRECEDING AND 7 PRECEDING), 0)
-           * (7.0 / 91) AS baseline_7d
+           * 7.0 AS before_7d
   FROM daily
+), rated AS (
+  SELECT *, CAST(before_7d AS DOUBLE) / known_days AS baseline_7d FROM scored WHERE known_days >= 28
 )
 SELECT admin2, event_date, CAST(events_7d AS BIGINT) AS events_7d, CAST(baseline_7d AS DOUBLE) AS baseline_7d,
        CASE WHEN baseline_7d <> 0 THEN events_7d / baseline_7d END AS ratio
-FROM scored WHERE events_7d >= 5 AND events_7d >= baseline_7d * 2.0
+FROM rated WHERE events_7d >= 5 AND events_7d >= baseline_7d * 2.0
 """
 
 ACTOR_NETWORK_COMPONENTS_SQL = f"""

@@ -1,5 +1,5 @@
-"""Learned and fuzzy views of the incident feed: event-type triage, a next-month
-forecast per district and near-duplicate reports."""
+"""Learned and fuzzy views: event types and near duplicates of partner reports, and a
+next-month forecast per district."""
 
 from __future__ import annotations
 
@@ -8,58 +8,36 @@ from pyspark.sql import functions as F
 
 from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.text import letter_words
+from districtlens.operators.graph import connected_components
 from districtlens.plans.incidents import _district_month_grid, current_events
 from districtlens.session import materialize
 from districtlens.sources.readers import read_table
 
 
-def _holdout(col: str, share_pct: int) -> F.Column:
-    """Deterministic split: the same event is always in the same part, on any cluster."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(100)) < F.lit(share_pct)
-
-
 def event_type_classifier(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                          holdout_pct: int = 20, num_features: int = 1 << 16) -> DataFrame:
-    """Train a text-and-context classifier of event type and score held-out events.
+                          num_features: int = 1 << 16) -> DataFrame:
+    """Predict the event type of new partner reports from their words, actors and place.
 
-    Features: TF-IDF of the notes' words plus one-hot actors and state.
-    Multinomial logistic regression is trained on the events outside a
-    deterministic hash holdout; the result lists the held-out events with
-    the true and predicted type and the model's confidence.
+    Learns from the coded reports whose id is not divisible by 5 and predicts
+    all others, coded or not. Actors and area count as words of their own, and
+    rare words weigh more. Words are hashed, so the model has a fixed size
+    however many there are.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer,
-                                    StringIndexer, VectorAssembler)
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 
-    events = current_events(read_table(spark, root, "incidents"), cfg,
-                            ("event_type", "notes", "actor1", "actor2", "admin1")) \
-        .select("data_id", "event_type", F.coalesce("notes", F.lit("")).alias("notes"),
-                *[F.coalesce(F.nullif(c, F.lit("")), F.lit("(none)")).alias(c)
-                  for c in ("actor1", "actor2", "admin1")]) \
-        .where(F.col("event_type").isNotNull())
-    label = StringIndexer(inputCol="event_type", outputCol="label", handleInvalid="skip")
-    stages = [
-        label,
-        RegexTokenizer(inputCol="notes", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        StringIndexer(inputCols=["actor1", "actor2", "admin1"], outputCols=["a1", "a2", "s1"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["a1", "a2", "s1"], outputCols=["a1v", "a2v", "s1v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["tfidf", "a1v", "a2v", "s1v"], outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, family="multinomial"),
-    ]
-    train = events.where(~_holdout("data_id", holdout_pct))
-    test = events.where(_holdout("data_id", holdout_pct))
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[0].labelsArray[0]
-    scored = model.transform(test)
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(labels))
-    return to_name.transform(scored).select(
-        "data_id", "event_type", "predicted_type",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
+    context = [F.concat(F.lit(f"{c}="), F.coalesce(c, F.lit(""))) for c in ("actor1", "actor2", "admin1", "admin2")]
+    reports = read_table(spark, root, "partner_reports").select("report_id", "event_type", F.concat(
+        F.array_distinct(letter_words(F.coalesce("report_text", F.lit("")))), F.array(*context)).alias("words"))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features).transform(reports)
+    learned = F.col("event_type").isNotNull() & (F.col("report_id") % 5 != 0)
+    counted = IDF(inputCol="counts", outputCol="features").fit(counted.where(learned)).transform(counted)
+    train = counted.where(learned)
+    types = StringIndexer(inputCol="event_type", outputCol="label").fit(train)
+    model = LogisticRegression(maxIter=30, regParam=0.05, family="multinomial").fit(types.transform(train))
+    scored = model.transform(counted.where(~learned))
+    return IndexToString(inputCol="prediction", outputCol="predicted", labels=list(types.labels)) \
+        .transform(scored).select("report_id", "event_type", "predicted")
 
 
 def fatality_forecast(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
@@ -85,47 +63,34 @@ def fatality_forecast(spark: SparkSession, root: str, cfg: SituationConfig = DEF
         "admin2", F.add_months("month", 1).alias("month"), "forecast_events", "forecast_fatalities")
 
 
-def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                             num_hashes: int = 20, band_rows: int = 2,
-                             min_similarity: float = 0.6) -> DataFrame:
-    """Events that repeat another event of the same place and day with similar notes.
+def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """Partner reports that tell of the same incident: same day and district, at least 80% of words shared.
 
-    Notes become sets of words; MinHash signatures split into bands give
-    candidate groups within each (location, day). Each event is compared
-    only with the smallest id of each of its candidate groups, and kept when
-    the exact Jaccard similarity of the word sets reaches ``min_similarity``.
-    The result links each duplicate to that earlier id instead of listing
-    every pair, so its size stays linear in the number of events.
+    Two reports are compared on the set of their words, and groups follow any
+    chain of matches. Reports with equal sets are folded first. Sets that
+    share 80% of their words share one among the first fifth of each, in any
+    order that is the same for all. Long words first, which are mostly rare
+    ones, keeps the candidates few.
     """
-    events = current_events(read_table(spark, root, "incidents"), cfg, ("location", "event_date", "notes")) \
-        .select("data_id", "location", "event_date",
-                F.array_distinct(letter_words(F.col("notes"))).alias("words")) \
-        .where(F.size("words") > 0)
-    # Read by the banding and twice by the exact check: written once to the
-    # shared state folder instead of recomputing the newest deliveries each time.
-    events = materialize(events, "note_words")
-    seeds = F.array(*[F.lit(s) for s in range(num_hashes)])
-    signature = F.transform(seeds, lambda s: F.array_min(F.transform("words", lambda w: F.xxhash64(w, s))))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(num_hashes // band_rows - 1)), lambda b: F.struct(
-        b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * band_rows + 1, band_rows)).alias("key")))
-    banded = events.withColumn("sig", signature).select(
-        "data_id", "location", "event_date", F.inline(bands))
-    # The smallest id per candidate group is an aggregate, reduced inside each
-    # task, so a place and day holding a large share of the feed is never
-    # gathered into one task; it is joined back to every member.
-    bucket = ["location", "event_date", "band", "key"]
-    smallest = banded.groupBy(*[F.col(c).alias(f"__s_{c}") for c in bucket]).agg(F.min("data_id").alias("rep"))
-    same = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in bucket]
-    reps = banded.join(smallest, same[0] & same[1] & same[2] & same[3]) \
-        .where(F.col("rep") != F.col("data_id")).select("data_id", "rep").distinct()
-    words = events.select("data_id", "words")
-    pairs = reps.join(words, "data_id").join(
-        words.select(F.col("data_id").alias("rep"), F.col("words").alias("rep_words")), "rep")
-    sim = F.size(F.array_intersect("words", "rep_words")) / F.size(F.array_union("words", "rep_words"))
-    scored = pairs.select("data_id", F.col("rep").alias("duplicate_of"), sim.alias("similarity")) \
-        .where(F.col("similarity") >= min_similarity)
-    # Most similar earlier report first, the smaller id on ties.
-    best = scored.groupBy("data_id").agg(
-        F.min(F.struct((-F.col("similarity")).alias("s"), "duplicate_of")).alias("__b"))
-    return best.select("data_id", F.col("__b.duplicate_of").alias("duplicate_of"),
-                       (-F.col("__b.s")).alias("similarity"))
+    reports = read_table(spark, root, "partner_reports").where("event_date is not null and admin2 is not null").select(
+        "report_id", "event_date", "admin2", F.array_sort(F.transform(
+            F.array_distinct(letter_words(F.col("report_text"))),
+        lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w"))))
+        .getField("w").alias("words")).where(F.size("words") > 0)
+    reports = reports.withColumn("same", F.sha2(
+        F.concat_ws(" ", "event_date", "admin2", F.concat_ws(" ", "words")), 256))
+    sets = materialize(reports.groupBy("same", "event_date", "admin2", "words").agg(
+        F.min("report_id").alias("node"), F.count(F.lit(1)).alias("reports")), "report_words")
+    size = F.size("words")
+    listed = sets.select("event_date", "admin2", "node", "words", F.explode(
+        F.slice("words", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)).alias("word"))
+    other = listed.select("event_date", "admin2", "word", F.col("node").alias("dst"), F.col("words").alias("others"))
+    shared = F.size(F.array_intersect("words", "others"))
+    edges = listed.join(other, ["event_date", "admin2", "word"]).where(
+        (F.col("node") < F.col("dst")) & (shared * 5 >= (size + F.size("others") - shared) * 4)) \
+        .select(F.col("node").alias("src"), "dst").distinct()
+    groups = sets.select("same", "node", "reports").join(connected_components(edges), "node", "left") \
+        .withColumn("group_id", F.coalesce("component", "node"))
+    sizes = groups.groupBy("group_id").agg(F.sum("reports").alias("group_size")).where("group_size > 1")
+    return reports.select("report_id", "same").join(groups.select("same", "group_id"), "same") \
+        .join(sizes, "group_id").select("report_id", "group_id", "group_size")

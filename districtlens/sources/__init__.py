@@ -8,7 +8,7 @@ from districtlens.sources.readers import (
     scan_named_table,
 )
 from districtlens.sources.schemas import SCHEMAS
-from districtlens.sources.sinks import write_wide_table
+from districtlens.sources.sinks import read_wide_table, write_wide_table
 
 __all__ = [
     "SCHEMAS",
@@ -17,5 +17,6 @@ __all__ = [
     "scan_csv",
     "scan_events",
     "scan_named_table",
+    "read_wide_table",
     "write_wide_table",
 ]

@@ -96,15 +96,17 @@ def scan_named_table(spark: SparkSession, root: str, name: str, schema: T.Struct
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with a header, typed by ``schema``.
+    """CSV with a header, typed by ``schema``; columns are found by name, in any order.
 
     Every cell is first read as text so that blank text stays ``""`` (a blank
     commodity is a value, not a missing one) and only the literal ``NA`` is
     missing. Non-text columns are then converted with ``try_cast``: a cell that
     does not convert becomes null instead of failing the job.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(as_text).option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    absent = [field.name for field in schema.fields if field.name not in raw.columns]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
     cols = []
     for field in schema.fields:
         text = F.coalesce(F.col(field.name), F.lit(""))

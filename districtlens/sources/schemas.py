@@ -28,9 +28,15 @@ PIPELINE_MEASURES = (
     "requirements_implementation_plan_resourcing",
     "shortfalls_implementation_plan_resourcing",
 )
-EXTRACT_MEASURES = tuple(
-    m.replace("project_plan", "nb_plan").replace("implementation_plan", "impl_plan")
-    for m in PIPELINE_MEASURES
+EXTRACT_MEASURES = (
+    "requirements_nb_plan_resourcing_fcr",
+    "shortfalls_nb_plan_resourcing_fcr",
+    "requirements_nb_plan_resourcing",
+    "shortfalls_nb_plan_resourcing",
+    "requirements_impl_plan_resourcing_fcr",
+    "shortfalls_impl_plan_resourcing_fcr",
+    "requirements_impl_plan_resourcing",
+    "shortfalls_impl_plan_resourcing",
 )
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -88,4 +94,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sc_quantity_mt", D), ("sc_status", S), ("sc_population", S),
         ("sc_dispatch_date", TS),
     ),
+    "partner_reports": _struct(
+        ("report_id", L), ("received_at", TS), ("outlet", S), ("event_date", T.DateType()),
+        ("admin1", S), ("admin2", S), ("actor1", S), ("actor2", S), ("report_text", S), ("event_type", S),
+    ),
+    "displacement_sites": _struct(
+        ("assessment_id", L), ("site_id", L), ("site_name", S), ("displaced_adm1", S),
+        ("assessed_on", TS), ("idp_count", L), ("source_org", S),
+    ),
 }

@@ -2,11 +2,9 @@
 
 ``incident_upsert`` merges the feed batch by batch; ``incident_stream_latest``
 does the same from a Structured Streaming read of the feed, and
-``incident_stream_daily_counts`` keeps per-day, per-district counts that are
-revised when a late or corrected delivery moves an event, using a keyed
-state store of each event's current version. Progress (stream checkpoints,
-committed versions) lives in the shared state folder, so a stopped run
-restarts where it left off without counting a delivery twice.
+``incident_stream_daily_counts`` counts that table's events per day and
+district. Progress (stream checkpoints, committed versions) lives in the
+shared state folder, so a stopped run restarts where it left off.
 """
 
 from __future__ import annotations
@@ -24,167 +22,78 @@ from districtlens.streaming.store import CurrentTable
 
 CURRENT_COLUMNS = ("data_id", "event_id_cnty", "event_date", "event_type", "admin1", "admin2",
                    "fatalities", "notes", "timestamp")
+COUNTED_COLUMNS = ("data_id", "timestamp", "country", "event_date", "admin2", "fatalities")
 
 
-def delivery_batches(incidents: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Split the feed into ``n_batches`` consecutive delivery-time windows."""
-    bounds = incidents.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if bounds.lo is None:
-        return [incidents]
-    width = max((bounds.hi - bounds.lo) // n_batches + 1, 1)
-    slot = F.floor((F.col("timestamp") - F.lit(bounds.lo)) / F.lit(width))
-    return [incidents.where(slot == i) for i in range(n_batches)]
+def delivery_batches(incidents: DataFrame, window_days: int = 180) -> list[tuple[str, DataFrame]]:
+    """The feed's deliveries by fixed windows of delivery time, each named by its window and content.
+
+    The name ends in a checksum of the window's rows. So a window that has
+    gained or changed deliveries since an earlier run is a new batch, and one that has
+    not keeps its name. Windows are plain ranges of ``timestamp``, which lets Parquet skip the others.
+    """
+    width = window_days * 86400
+    window = F.floor(F.col("timestamp") / width)
+    found = incidents.groupBy(window.alias("window")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*incidents.columns).cast("decimal(38,0)")).alias("content"))
+    batches = []
+    for row in sorted(found.collect(), key=lambda r: (r.window is None, r.window)):
+        here = F.col("timestamp").isNull() if row.window is None else \
+            (F.col("timestamp") >= row.window * width) & (F.col("timestamp") < (row.window + 1) * width)
+        batches.append((f"window-{row.window}-{row.rows}-{row.content}", incidents.where(here)))
+    return batches
 
 
 def incident_upsert(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                    store: str | None = None, n_batches: int = 4) -> DataFrame:
-    """Merge the feed into a stored current-version table in delivery batches; return the table."""
+                    store: str | None = None, window_days: int = 180) -> DataFrame:
+    """Merge the feed into a stored current-version table in delivery batches; return the table.
+
+    With the ``store`` of an earlier run, only windows with new or changed deliveries are merged.
+    """
     table = CurrentTable(spark, store or fresh_folder(spark, "incident_store"), SCHEMAS["incidents"])
-    for i, batch in enumerate(delivery_batches(read_table(spark, root, "incidents"), n_batches)):
-        table.merge(batch, f"delivery-{i}")
+    for name, batch in delivery_batches(read_table(spark, root, "incidents"), window_days):
+        table.merge(batch, name)
     return table.read().select(*CURRENT_COLUMNS)
 
 
-def _stream(spark: SparkSession, root: str) -> DataFrame:
-    """The feed as a file stream, one landed file per micro-batch in arrival order.
+def _merge_stream(spark: SparkSession, root: str, folder: str, schema: T.StructType,
+                  max_files: int | None) -> CurrentTable:
+    """Stream what has landed of the feed into the current-version table in ``folder``.
 
-    The path is written as a glob so that it matches both a single landed
-    file and a folder of part files.
+    A micro-batch takes all new files, or ``max_files`` of them. The path is
+    written as a glob so that it matches both a single landed file and a folder of part files.
     """
-    return spark.readStream.schema(SCHEMAS["incidents"]).option("maxFilesPerTrigger", 1) \
-        .parquet(f"{root}/{{incidents.parquet}}")
+    table = CurrentTable(spark, f"{folder}/table", schema)
+    reader = spark.readStream.schema(SCHEMAS["incidents"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    feed = reader.parquet(f"{root}/{{incidents.parquet}}").select(*schema.names)
+    query = feed.writeStream.foreachBatch(lambda batch, number: table.merge(batch, f"micro-{number}") and None) \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return table
 
 
 def incident_stream_latest(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                           state: str | None = None) -> DataFrame:
+                           state: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream the feed into the current-version table and return it once all input is processed."""
-    folder = state or fresh_folder(spark, "incident_stream_latest")
-    table = CurrentTable(spark, f"{folder}/table", SCHEMAS["incidents"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"micro-{batch_id}")
-
-    query = _stream(spark, root).writeStream.foreachBatch(merge) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    table = _merge_stream(spark, root, state or fresh_folder(spark, "incident_stream_latest"),
+                          SCHEMAS["incidents"], max_files)
     return table.read().select(*CURRENT_COLUMNS)
 
 
-# Per event: the delivery time of its current version, whether that version
-# counts (right country), and the day, district and toll it counts under.
-_VERSION_STATE = T.StructType([
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("counted", T.BooleanType()),
-    T.StructField("event_date", T.DateType()),
-    T.StructField("admin2", T.StringType()),
-    T.StructField("fatalities", T.LongType()),
-])
-# A change to the daily counts: +1 for a group an event enters, -1 for the
-# group its previous version leaves. ``d_known`` tracks known tolls, so a
-# group whose tolls are all unknown reports null fatalities.
-_COUNT_DELTA = T.StructType([
-    T.StructField("event_date", T.DateType()),
-    T.StructField("admin2", T.StringType()),
-    T.StructField("d_events", T.LongType()),
-    T.StructField("d_fatalities", T.LongType()),
-    T.StructField("d_known", T.LongType()),
-])
-_COUNTS = "event_date date, admin2 string, n_events bigint, fatalities_sum bigint, n_known bigint"
-
-
-def _revisions(country: str):
-    """State function: keep each event's current version and emit the count changes it causes.
-
-    Called per ``data_id`` with that event's deliveries in one micro-batch.
-    Deliveries no newer than the stored version change nothing, so replays
-    and late old copies are harmless; a newer one retracts the old version's
-    group and enters the new one.
-    """
-    import pandas as pd
-
-    columns = [f.name for f in _COUNT_DELTA.fields]
-
-    def revise(key, frames, state):
-        parts = list(frames)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        newest = rows.iloc[int(rows["timestamp"].to_numpy().argmax())]
-        ts = int(newest["timestamp"])
-        changes = []
-        if state.exists:
-            old_ts, old_counted, old_day, old_admin2, old_fat = state.get
-            if ts <= old_ts:
-                return
-            if old_counted:
-                changes.append((old_day, old_admin2, -1, -(old_fat or 0), -int(old_fat is not None)))
-        fat = None if pd.isna(newest["fatalities"]) else int(newest["fatalities"])
-        day = None if pd.isna(newest["event_date"]) else newest["event_date"]
-        admin2 = None if pd.isna(newest["admin2"]) else str(newest["admin2"])
-        counted = (not pd.isna(newest["country"])) and newest["country"] == country
-        state.update((ts, counted, day, admin2, fat))
-        if counted:
-            changes.append((day, admin2, 1, fat or 0, int(fat is not None)))
-        if changes:
-            yield pd.DataFrame.from_records(changes, columns=columns)
-
-    return revise
-
-
 def incident_stream_daily_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                                 state: str | None = None) -> DataFrame:
+                                 state: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming distinct events and fatalities per event day and district, revised on corrections.
 
-    The stream is keyed by event id: a state store (``applyInPandasWithState``)
-    holds each event's current version, so a delivery is compared with that
-    version by key lookup, never by scanning the table. Each micro-batch
-    emits only the count changes of the events it revises, and those changes
-    are added to the small (day, district) counts table, written as a new
-    version per micro-batch. Per batch, the cost follows the batch, not the
-    feed. Late and corrected reports count however late they arrive. The
-    stream checkpoint and the committed count versions make a restarted run
-    continue without counting a delivery twice.
+    Each micro-batch is merged into a stored table of the events' current
+    versions, with only the columns that the counts need; the counts are read
+    from that table. So a correction moves its event however late it comes.
+    Merging a micro-batch again changes nothing, so a run that stops at any
+    point can be started again on the same ``state``.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    folder = state or fresh_folder(spark, "incident_stream_daily_counts")
-    counts_path = f"{folder}/counts"
-    commits = f"{counts_path}/_commits"
-
-    def committed() -> list[int]:
-        try:
-            return [r.batch for r in spark.read.schema("batch long").parquet(commits).collect()]
-        except Exception as err:  # nothing committed yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-
-    def read_counts(batch: int | None) -> DataFrame:
-        if batch is None:
-            return spark.createDataFrame([], _COUNTS)
-        return spark.read.schema(_COUNTS).parquet(f"{counts_path}/v={batch:08d}")
-
-    def update(changes: DataFrame, batch_id: int) -> None:
-        done = committed()
-        if batch_id in done:
-            return
-        before = max((b for b in done if b < batch_id), default=None)
-        summed = changes.groupBy("event_date", "admin2").agg(
-            F.sum("d_events").alias("n_events"), F.sum("d_fatalities").alias("fatalities_sum"),
-            F.sum("d_known").alias("n_known"))
-        merged = read_counts(before).unionByName(summed).groupBy("event_date", "admin2").agg(
-            F.sum("n_events").alias("n_events"), F.sum("fatalities_sum").alias("fatalities_sum"),
-            F.sum("n_known").alias("n_known")).where(F.col("n_events") > 0)
-        merged.write.mode("overwrite").parquet(f"{counts_path}/v={batch_id:08d}")
-        spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").parquet(commits)
-
-    deliveries = _stream(spark, root).select(
-        "data_id", "timestamp", "country", iso_date(F.col("event_date")).alias("event_date"), "admin2",
-        "fatalities")
-    changes = deliveries.groupBy("data_id").applyInPandasWithState(
-        _revisions(cfg.country), _COUNT_DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = changes.writeStream.foreachBatch(update) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
-    latest = max(committed(), default=None)
-    return read_counts(latest).select(
-        "event_date", "admin2", "n_events",
-        F.when(F.col("n_known") > 0, F.col("fatalities_sum")).alias("fatalities"))
+    table = _merge_stream(spark, root, state or fresh_folder(spark, "incident_stream_daily_counts"),
+                          T.StructType([f for f in SCHEMAS["incidents"].fields if f.name in COUNTED_COLUMNS]), max_files)
+    return table.read().where(F.col("country") == cfg.country) \
+        .groupBy(iso_date(F.col("event_date")).alias("event_date"), "admin2") \
+        .agg(F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))

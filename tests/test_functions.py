@@ -111,12 +111,12 @@ def test_total_copy_doubles_rows(spark):
     assert sorted((r.id, r.m) for r in out) == [(1, "Cumulative"), (1, "May"), (2, "Cumulative"), (2, "June")]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 2, 3, 1000])
-def test_consecutive_ids_across_buckets(spark, rows_per_bucket):
-    # Dense runs, far-apart keys and negative keys, so buckets come out uneven.
+@pytest.mark.parametrize("slices", [1, 2, 3, 64])
+def test_consecutive_ids_across_slices(spark, slices):
+    # Dense runs, far-apart keys and negative keys, so slices come out uneven.
     ids = [5, 17, 1_000_003, 2, 3_000_000, 999, -40, 10**15, 10**15 + 1, 6, 7, 8]
     df = spark.createDataFrame([(i,) for i in ids], "k long")
-    got = {r.k: r.ID for r in with_consecutive_id(df, "k", rows_per_bucket=rows_per_bucket).collect()}
+    got = {r.k: r.ID for r in with_consecutive_id(df, "k", slices=slices).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(ids))}
 
 

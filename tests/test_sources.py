@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from districtlens.operators.reshape import split_to_columns, unpivot_non_null
 from districtlens.sources.readers import scan_boundaries, scan_csv, scan_events, scan_named_table
-from districtlens.sources.sinks import write_wide_table
+from districtlens.sources.sinks import read_wide_table, write_wide_table
 
 
 def _write(path: str, text: str) -> None:
@@ -75,9 +75,9 @@ def test_wide_table_write_replaces_previous_output(spark):
     first = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
     write_wide_table(first, folder)
     write_wide_table(first, folder)
-    assert sorted(tuple(r) for r in spark.read.parquet(folder).collect()) == [(1, "a"), (2, None)]
+    assert sorted(tuple(r) for r in read_wide_table(spark, folder).collect()) == [(1, "a"), (2, None)]
     write_wide_table(spark.createDataFrame([(3, "c")], "id int, v string"), folder, fmt="csv")
-    assert [r.id for r in spark.read.option("header", True).csv(folder).collect()] == ["3"]
+    assert [r.id for r in read_wide_table(spark, folder, "csv").collect()] == ["3"]
 
 
 def test_split_to_columns_pads_and_drops(spark):
