@@ -177,7 +177,7 @@ def least_and_most(tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> tup
     return tokens[first], np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
 
 
-def shared_tokens(lines: DataFrame, bucket_tokens: int = 2_000_000) -> DataFrame:
+def shared_tokens(lines: DataFrame, bucket_tokens: int = 400_000) -> DataFrame:
     """``token`` of every token that different lines of ``lines`` (``line, tokens``) have.
 
     A task folds its tokens to the least and most name of their lines before it sends them on, packed in one row
