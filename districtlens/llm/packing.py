@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import Sequence
 
@@ -50,9 +50,13 @@ class ChunkIds(dict):
         return found
 
     def learn(self, chunks: set[bytes]) -> None:
-        """Encode the words among new ``chunks`` in one go."""
+        """Encode the words among new ``chunks``, many at once."""
         words = [word for word in {chunk.rstrip(MARKS) for chunk in chunks} - self.keys()
                  if word.decode().isalpha()]
+        for at in range(0, len(words), 10_000):
+            self._encode(words[at:at + 10_000])
+
+    def _encode(self, words: list[bytes]) -> None:
         text = b" ".join(words).decode()
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
         ends = (4 * (np.flatnonzero(self.closes_word[ids]) + 1)).tolist() if len(ids) else []
@@ -73,7 +77,7 @@ class ChunkIds(dict):
         return (b"".join(map(self.__getitem__, chunks)) for chunks in split)
 
 
-def text_runs(texts: list[str], most_chars: int = 4_000_000) -> Iterator[list[str]]:
+def text_runs(texts: Iterable[str], most_chars: int = 4_000_000) -> Iterator[list[str]]:
     """``texts`` in runs of about ``most_chars`` characters, which bounds the memory that splitting them takes."""
     run, chars = [], 0
     for text in texts:
@@ -96,7 +100,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
         chunks, end = ChunkIds(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = [text or "" for text in batch["text"].to_pylist()]
+            texts = (text.as_py() or "" for text in batch["text"])
             found_ids = (found for some in text_runs(texts) for found in chunks.of(some))
             for doc_id, found in zip(batch["doc_id"].to_pylist(), found_ids):
                 ids = found + end
