@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import unused_name
+from districtlens.llm.ordering import bound_text_batches, unused_name
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
@@ -301,6 +301,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     repeat a ``doc_id`` are treated as one document for the order. A document
     whose lines all go keeps its row, with an empty text; a null text stays null.
     """
+    bound_text_batches(documents.sparkSession)
     lines = materialize(line_table(documents, token_rarity(documents), similarity), "lines")
     firsts = materialize(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("copies")), "first-lines")

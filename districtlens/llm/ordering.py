@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from districtlens.session import materialize
@@ -48,5 +48,13 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def bound_text_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand rows to Python workers in batches of ``rows``.
+
+    Spark's default of 10,000 suits narrow rows; whole texts take tens of megabytes that way, several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def _or_zero(total: Column) -> Column:
     return F.coalesce(total, F.lit(0))

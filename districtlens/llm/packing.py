@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from districtlens.llm.ordering import bound_text_batches
 from districtlens.session import materialize
 
 
@@ -112,6 +113,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
                     zip(*rows) if rows else [[]] * 5, (id_type, pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
+    bound_text_batches(documents.sparkSession)
     id_name = documents.schema["doc_id"].dataType
     id_type = pa.string() if id_name.typeName() == "string" else pa.int64()
     return documents.select("doc_id", "text").mapInArrow(

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from districtlens.llm.ordering import bound_text_batches
 from districtlens.operators.graph import connected_components
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
@@ -171,6 +172,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int, radius: int)
     document's own included. Equal fingerprints are folded first, so copies
     make no pairs. Null and empty texts share fingerprint 0.
     """
+    bound_text_batches(documents.sparkSession)
     marked = materialize(with_fingerprints(documents.select("doc_id", "text"), shingle_words)
                          .select("doc_id", "fingerprint"), "fingerprints")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
