@@ -177,7 +177,7 @@ def event_escalation_alerts(spark: SparkSession, root: str, cfg: SituationConfig
     known_days = F.least(F.lit(baseline_days), F.col("__day") - 6 - daily.agg(F.min("__day")).scalar())
     scored = daily.where(known_days >= least_days).select("admin2", "event_date").join(daily.select(
         "admin2", "event_date", F.sum("n").over(week).alias("events_7d"),
-        (F.coalesce(F.sum("n").over(before), F.lit(0)) * F.lit(7.0) / known_days).alias("baseline_7d")),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) * F.lit(7.0) / F.greatest(known_days, F.lit(1))).alias("baseline_7d")),
         ["admin2", "event_date"])
     alerts = scored.where((F.col("events_7d") >= min_events)
                           & (F.col("events_7d") >= F.col("baseline_7d") * F.lit(factor)))

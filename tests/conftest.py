@@ -17,7 +17,7 @@ import pytest
 from districtlens.session import build_session
 
 TABLES = ("incidents", "districts", "assistance", "field_updates", "displacement", "resourcing_lines",
-          "resourcing_extract", "opportunities", "contributions", "supply_routes")
+          "resourcing_extract", "opportunities", "contributions", "supply_routes", "partner_reports", "displacement_sites")
 
 
 def data_dir(scale: str) -> str:

@@ -3,6 +3,8 @@ and the learned views on small tables with a known answer."""
 
 from __future__ import annotations
 
+from datetime import date
+import re
 import math
 from collections import Counter, defaultdict
 
@@ -93,48 +95,49 @@ def _incident(i, **values):
     return base
 
 
-def test_classifier_learns_a_clear_signal(spark):
-    # Made-up notes: each event type has its own vocabulary.
+def _report(report_id, text, event_type=None, day=date(2021, 3, 1), admin2="A1"):
+    return dict(report_id=report_id, report_text=text, event_type=event_type, event_date=day, admin2=admin2)
+
+
+def test_classifier_predicts_every_report_it_did_not_learn_from(spark):
+    # Made-up reports: each event type has its own vocabulary.
     vocab = {"Battles": "clash gunfire frontline", "Protests": "march banner crowd",
              "Riots": "looting smashed fires"}
-    rows = []
-    for i in range(600):
-        t = list(vocab)[i % 3]
-        rows.append(_incident(i + 1, event_type=t, notes=f"report {i} {vocab[t]} seen"))
-    root = write_tables(spark, {"incidents": rows})
-    scored = models.event_type_classifier(spark, root, SituationConfig(country="Testland"),
-                                          num_features=1 << 10).collect()
-    assert len(scored) > 50
-    accuracy = sum(r.event_type == r.predicted_type for r in scored) / len(scored)
-    assert accuracy > 0.95
+    rows = [_report(i, f"report {i} {vocab[t]} seen", t) for i, t in enumerate(list(vocab) * 100, start=1)]
+    # A type that no learning report has, an uncoded report, and one without text.
+    rows += [_report(1005, "volcano", "Eruption"), _report(1001, "march crowd"), _report(1002, None)]
+    root = write_tables(spark, {"partner_reports": rows})
+    got = {r.report_id: (r.event_type, r.predicted) for r in models.event_type_classifier(spark, root).collect()}
+    assert set(got) == {r["report_id"] for r in rows if r["event_type"] is None or r["report_id"] % 5 == 0}
+    assert {predicted for _, predicted in got.values()} <= set(vocab)
+    known = [pair for pair in got.values() if pair[0] in vocab]
+    assert sum(a == b for a, b in known) > 0.95 * len(known) and got[1001][1] == "Protests"
 
 
 def test_near_duplicates_match_brute_force(spark):
-    # Made-up notes: two reports of one event, a third reworded, and unrelated ones.
-    text = "armed group entered the village at dawn and burned three houses near the market"
-    rows = [
-        _incident(1, notes=text),
-        _incident(2, notes=text + " today"),
-        _incident(3, notes="heavy rain flooded the road north of the bridge overnight"),
-        _incident(4, notes=text, location="Elsewhere"),
-        _incident(5, notes=text, event_date="2021-05-04"),
-        _incident(6, notes="armed group entered the village at dawn and burned houses"),
-    ]
-    root = write_tables(spark, {"incidents": rows})
-    cfg = SituationConfig(country="Testland")
-    got = {r.data_id: r.duplicate_of for r in models.near_duplicate_incidents(spark, root, cfg).collect()}
-
-    def words(s):
-        return set(w for w in s.lower().split())
-
-    brute = {}
-    for a in rows:
-        for b in rows:
-            if b["data_id"] < a["data_id"] and (a["location"], a["event_date"]) == (b["location"], b["event_date"]):
-                wa, wb = words(a["notes"]), words(b["notes"])
-                if len(wa & wb) / len(wa | wb) >= 0.6:
-                    brute.setdefault(a["data_id"], b["data_id"])
-    assert got == brute
+    # Made-up reports: a chain of small changes, other days and places, equal word sets, and unrelated ones.
+    text = "armed group entered the village at dawn and burned three houses near the old market square"
+    chain = text.split()
+    rows = [_report(10 + i, " ".join(f"Word{j}" if j < i else w for j, w in enumerate(chain))) for i in range(5)]
+    rows += [_report(30, text.upper() + "!"), _report(31, text, day=date(2021, 3, 2)), _report(32, text, admin2="B1"),
+             _report(33, text, admin2=None), _report(34, text, admin2=None), _report(35, "1 2"), _report(36, "3"),
+             _report(37, "heavy rain flooded the road"), _report(38, "a b c d"), _report(39, "a b c d e")]
+    root = write_tables(spark, {"partner_reports": rows})
+
+    def words(row):
+        return set(re.findall(r"[^\W\d_]+", row["report_text"].lower()))
+
+    group = {r["report_id"]: r["report_id"] for r in rows}
+    for _ in rows:
+        for a in rows:
+            for b in rows:
+                same = a["admin2"] and (a["event_date"], a["admin2"]) == (b["event_date"], b["admin2"])
+                if same and words(a) and 5 * len(words(a) & words(b)) >= 4 * len(words(a) | words(b)):
+                    group[a["report_id"]] = min(group[a["report_id"]], group[b["report_id"]])
+    sizes = Counter(group.values())
+    got = {(r.report_id, r.group_id, r.group_size) for r in models.near_duplicate_incidents(spark, root).collect()}
+    assert got == {(i, g, sizes[g]) for i, g in group.items() if sizes[g] > 1}
+    assert (39, 38, 2) in got
 
 
 def test_forecast_is_weighted_average_of_recent_months(spark):
