@@ -36,7 +36,7 @@ class WordHasher:
     base = 0x5851F42D4C957F2D
 
     def __init__(self):
-        self._grow(1 << 20)
+        self._grow(1 << 19)
 
     def _grow(self, count: int) -> None:
         self.up, self.down = powers(self.base, count), powers(pow(self.base, -1, 1 << 64), count)
@@ -45,7 +45,7 @@ class WordHasher:
         """``(hashes, counts)``: a hash of each word and the number of words of each line; one space parts words."""
         data = np.frombuffer(b"\n".join(lines) + b"\n", dtype="uint8")
         if len(data) > len(self.up):
-            self._grow(2 * len(data))
+            self._grow(len(data))
         ends = np.flatnonzero((data == 32) | (data == 10))
         starts = np.concatenate([[0], ends[:-1] + 1])
         sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((data + np.uint64(1)) * self.up[:len(data)])])
@@ -83,7 +83,7 @@ def line_groups(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[by
                 numbers.append(number)
                 lines.append(line)
                 size += len(line)
-                if len(lines) == GROUP_LINES or size > 1_000_000:
+                if len(lines) == GROUP_LINES or size > 400_000:
                     yield rows, numbers, lines
                     rows, numbers, lines, size = [], [], [], 0
     if lines:
@@ -263,8 +263,10 @@ def later_matches(postings: DataFrame, documents: DataFrame, similarity: float)
     """
     listed = Window.partitionBy("token").orderBy(F.desc("copies"), "first", "line")
     ranked = materialize(postings.withColumn("rank", F.row_number().over(listed) - 1), "ranked-lines")
-    words = materialize(line_words(documents).join(
-        broadcast_if_small(ranked.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"]), "words")
+    # A 64-bit hash makes a compact table to look up; the few lines that it lets through in error match nothing later.
+    wanted = ranked.select(F.xxhash64("line").alias("name")).distinct()
+    words = materialize(line_words(documents).withColumn("name", F.xxhash64("line")).join(
+        broadcast_if_small(wanted), "name", "left_semi").drop("name").dropDuplicates(["line"]), "words")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
