@@ -20,7 +20,10 @@ SHINGLE_WORDS = 5
 RARITY_BITS = 17
 TOKEN_BITS = 48
 GROUP_LINES = 1 << 12
+GROUP_BYTES = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Lower-cases A-Z and turns white space within a line into spaces.
+PLAIN = bytes(32 if byte in b"\t\x0b\x0c\r" else byte for byte in bytes(range(256)).lower())
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -77,13 +80,13 @@ def line_groups(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[by
     """
     rows, numbers, lines, size = [], [], [], 0
     for row, text in enumerate(texts):
-        for number, line in enumerate((text.as_py() or "").encode().lower().split(b"\n")):
-            if line := b" ".join(line.split()):
+        for number, line in enumerate((text.as_py() or "").encode().translate(PLAIN).split(b"\n")):
+            if line := b" ".join(line.split()) if b"  " in line else line.strip(b" "):
                 rows.append(row)
                 numbers.append(number)
                 lines.append(line)
                 size += len(line)
-                if len(lines) == GROUP_LINES or size > 400_000:
+                if len(lines) == GROUP_LINES or size > GROUP_BYTES:
                     yield rows, numbers, lines
                     rows, numbers, lines, size = [], [], [], 0
     if lines:
@@ -123,7 +126,8 @@ def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
     """
     tokens, owner = shingle_tokens(lines, hasher)
     level = rarity[tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)]
-    keys = np.unique(owner.astype("uint64") << np.uint64(TOKEN_BITS + 4) | level << np.uint64(TOKEN_BITS) | tokens)
+    keys = np.sort(owner.astype("uint64") << np.uint64(TOKEN_BITS + 4) | level << np.uint64(TOKEN_BITS) | tokens)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]  # np.unique gives the same many times slower
     owner = (keys >> np.uint64(TOKEN_BITS + 4)).astype("int64")
     sizes = np.bincount(owner, minlength=len(lines))
     first = np.cumsum(sizes) - sizes
