@@ -18,6 +18,7 @@ from districtlens.session import materialize
 
 SHINGLE_WORDS = 5
 RARITY_BITS = 17
+RARITY_PARTS = 128
 TOKEN_BITS = 48
 GROUP_LINES = 1 << 12
 GROUP_BYTES = 100_000
@@ -103,13 +104,27 @@ def token_rarity(documents: DataFrame) -> np.ndarray:
                 tokens, _ = shingle_tokens(lines, hasher)
                 total += np.bincount((tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)).astype("int64"),
                                      minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["range", "tokens"])
+        yield packed(total.reshape(RARITY_PARTS, -1))
 
-    counts = documents.select("text").mapInArrow(count, "range long, tokens long") \
-        .groupBy("range").agg(F.sum("tokens").alias("tokens")).toPandas()
-    total = np.zeros(1 << RARITY_BITS)
-    total[counts["range"]] = counts["tokens"]
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((RARITY_PARTS, (1 << RARITY_BITS) // RARITY_PARTS), "int64")
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                total[part] += np.frombuffer(counts, "int64")
+        yield packed(total)
+
+    def packed(total: np.ndarray) -> pa.RecordBatch:
+        some = np.flatnonzero(total.any(axis=1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(some, pa.int32()), pa.array([total[part].tobytes() for part in some], pa.binary())],
+            names=["part", "counts"])
+
+    schema = "part int, counts binary"
+    counts = documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toPandas()
+    total = np.zeros((RARITY_PARTS, (1 << RARITY_BITS) // RARITY_PARTS))
+    for part, some in zip(counts["part"], counts["counts"]):
+        total[part] += np.frombuffer(some, "int64")
+    total = total.ravel()
     return np.clip(4 * np.log2(np.maximum(total, 1) / max(1, total.mean())), 0, 15).astype("uint64")
 
 
@@ -260,15 +275,28 @@ def later_matches(postings: DataFrame, documents: DataFrame, similarity: float)
 
     ``postings`` has ``token, line, size, even, odd, position, first, copies`` for tokens
     that several lines share; ``first`` is the place where a line first
-    occurs. Each token's list starts with the line that has most copies. Lines
-    are compared with that one first, and only those without a match go on to
-    the next, in growing steps until none is left. So a cluster of a thousand
+    occurs. Each token's list starts with the line that has most copies. That
+    one is compared with all others first, which settles lists of two. Only lines without a match
+    go on to the next ones, in growing steps until none is left. So a cluster of a thousand
     similar lines makes some thousand pairs, not a million.
     """
     listed = Window.partitionBy("token").orderBy(F.desc("copies"), "first", "line")
-    ranked = materialize(postings.withColumn("rank", F.row_number().over(listed) - 1), "ranked-lines")
+    so_far = listed.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = listed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    described = F.struct("line", "size", "position", "first", "even", "odd")
+    line, other = F.col("line"), F.col("other.line")
+    later = F.when(F.col("first") > F.col("other.first"), F.struct(line.alias("line"), other.alias("other"))) \
+        .when(F.col("first") < F.col("other.first"), F.struct(other.alias("line"), line.alias("other")))
+    ranked = postings.select("token", "line", "size", "position", "first", "even", "odd",
+                             (F.row_number().over(so_far) - 1).alias("rank"),
+                             (F.count(F.lit(1)).over(whole) - 1).alias("last_rank"),
+                             F.first(described).over(so_far).alias("other")) \
+        .withColumn("pair", F.when(may_match(similarity), later)).drop("other")
+    ranked = materialize(ranked.where("pair is not null or last_rank > 1"), "ranked-lines")
+    open_lines = ranked.where("rank > 0 and last_rank > 1").drop("pair")
     # A 64-bit hash makes a compact table to look up; the few lines that it lets through in error match nothing later.
-    wanted = ranked.select(F.xxhash64("line").alias("name")).distinct()
+    wanted = open_lines.select("line").union(ranked.where("pair is not null").select(
+        F.explode(F.array("pair.line", "pair.other")))).select(F.xxhash64("line").alias("name")).distinct()
     words = materialize(line_words(documents).withColumn("name", F.xxhash64("line")).join(
         broadcast_if_small(wanted), "name", "left_semi").drop("name").dropDuplicates(["line"]), "words")
 
@@ -276,25 +304,25 @@ def later_matches(postings: DataFrame, documents: DataFrame, similarity: float)
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([jaccard(a, b) >= similarity - 1e-9 for a, b in zip(left, right)], dtype="bool")
 
-    lengths = ranked.groupBy("token").agg(F.max("rank").alias("last_rank"))
-    open_lines = materialize(ranked.join(lengths, "token").where("last_rank > 0"), "open-lines")
-    matched, low, high = [], 0, 1
-    while not open_lines.isEmpty():
-        others = ranked.where(F.col("rank").between(low, high - 1)).select("token", F.struct(
-            "line", "size", "position", "first", "even", "odd").alias("other"))
-        pairs = open_lines.join(others, "token").where((F.col("first") > F.col("other.first")) & may_match(similarity)) \
-            .select("line", F.col("other.line").alias("other")).distinct()
-        pairs = broadcast_if_small(materialize(pairs, "line-pairs"))
+    def matches(pairs: DataFrame) -> DataFrame:
+        pairs = broadcast_if_small(materialize(pairs.distinct(), "line-pairs"))
         known = materialize(words.join(pairs, "line"), "line-pairs")
-        found = materialize(
+        return materialize(
             words.select(F.col("line").alias("other"), F.col("words").alias("others")).join(
                 broadcast_if_small(known), "other")
             .where(similar("words", "others")).select("line").distinct(), "matched-lines")
-        matched.append(found)
-        open_lines = materialize(open_lines.where(F.col("last_rank") >= high).join(found, "line", "left_anti"),
+
+    matched, low, high = [matches(ranked.where("pair is not null").select("pair.*"))], 1, 32
+    open_lines = materialize(open_lines.join(matched[0], "line", "left_anti"), "open-lines")
+    while not open_lines.isEmpty():
+        others = ranked.where(F.col("rank").between(low, high - 1)).select("token", described.alias("other"))
+        matched.append(matches(
+            open_lines.join(others, "token").where((F.col("first") > F.col("other.first")) & may_match(similarity))
+            .select("line", F.col("other.line").alias("other"))))
+        open_lines = materialize(open_lines.where(F.col("last_rank") >= high).join(matched[-1], "line", "left_anti"),
                                  "open-lines")
         low, high = high, high * 32
-    return reduce(DataFrame.unionByName, matched, ranked.select("line").limit(0)).distinct()
+    return reduce(DataFrame.unionByName, matched).distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -309,12 +337,16 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     """
     bound_text_batches(documents.sparkSession)
     lines = materialize(line_table(documents, token_rarity(documents), similarity), "lines")
+    place = F.struct("doc_id", "number")
     firsts = materialize(lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("copies")), "first-lines")
-    described = lines.where("tokens is not null").select("line", "size", "even", "odd", "tokens")
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.min(F.when(F.col("size").isNotNull(), place)).alias("described")), "first-lines")
+    described = lines.where("tokens is not null")
     shared = broadcast_if_small(materialize(shared_tokens(described), "shared-tokens"))
-    postings = described.select("line", "size", "even", "odd", F.posexplode("tokens").alias("position", "token")) \
-        .join(shared, "token", "left_semi").distinct().join(firsts, "line")
+    # Several tasks may have described a line; one description is enough.
+    postings = described.select("line", "size", "even", "odd", place.alias("place"),
+                                F.posexplode("tokens").alias("position", "token")) \
+        .join(shared, "token", "left_semi").join(firsts, "line").where("place = described")
     near = later_matches(postings, documents, similarity).withColumn("near", F.lit(True))
     classes = materialize(firsts.where("copies > 1").select("line", "first").join(near, "line", "full"), "line-classes")
     owner, gone = unused_name(documents, "removed_from"), unused_name(documents, "removed_numbers")
