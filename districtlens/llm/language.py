@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches, unused_name
+from districtlens.llm.ordering import bound_text_batches, release_memory, unused_name
 from districtlens.session import materialize
 
 # Families of common language codes. A code that is missing here is a family of its own.
@@ -141,6 +141,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([model.predict(value) for value in texts], columns=[language, score])
+        release_memory()
 
     bound_text_batches(documents.sparkSession)
     found = unused_name(documents, "found")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches, unused_name
+from districtlens.llm.ordering import bound_text_batches, release_memory, unused_name
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
@@ -105,6 +105,7 @@ def token_rarity(documents: DataFrame) -> np.ndarray:
                 total += np.bincount((tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)).astype("int64"),
                                      minlength=len(total))
         yield packed(total.reshape(RARITY_PARTS, -1))
+        release_memory()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((RARITY_PARTS, (1 << RARITY_BITS) // RARITY_PARTS), "int64")
@@ -182,6 +183,7 @@ def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> D
                      pa.array(sizes.astype("int32")).take(place), *(pa.array(half).take(place) for half in parities),
                      pa.ListArray.from_arrays(starts.astype("int32"), tokens).take(place)],
                     names=["doc_id", "number", "line", "size", "even", "odd", "tokens"])
+        release_memory()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
@@ -242,6 +244,7 @@ def line_words(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(new), pa.binary()), pa.array(list(new.values()), pa.binary())],
                     names=["line", "words"])
+        release_memory()
 
     return documents.select("text").mapInArrow(words, "line binary, words binary")
 
@@ -363,6 +366,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
             numbers = set(numbers)
             return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in numbers)
 
+        release_memory()
         return pd.Series([clean(text, numbers) for text, numbers in zip(texts, removed_numbers)], dtype="object")
 
     joined = documents.join(removed, documents["doc_id"].eqNullSafe(removed[owner]), "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,5 +57,13 @@ def bound_text_batches(spark: SparkSession, rows: int = 2000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def release_memory() -> None:
+    """Give the memory that Arrow keeps for later batches back to the system.
+
+    For use in Python workers once they have read texts: Spark keeps idle workers, and each would hold some 100 MB.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def _or_zero(total: Column) -> Column:
     return F.coalesce(total, F.lit(0))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches
+from districtlens.llm.ordering import bound_text_batches, release_memory
 from districtlens.session import materialize
 
 
@@ -112,6 +112,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
                 [pa.array(column, kind) for column, kind in zip(
                     zip(*rows) if rows else [[]] * 5, (id_type, pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        release_memory()
 
     bound_text_batches(documents.sparkSession)
     id_name = documents.schema["doc_id"].dataType

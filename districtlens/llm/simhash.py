@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches
+from districtlens.llm.ordering import bound_text_batches, release_memory
 from districtlens.operators.graph import connected_components
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
@@ -45,6 +45,7 @@ def with_fingerprints(documents: DataFrame, shingle_words: int, name: str = "fin
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
+        release_memory()
         return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="uint64").astype("int64")
 
     return documents.withColumn(name, simhash("text"))
