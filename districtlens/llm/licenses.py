@@ -8,97 +8,146 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Sentences of public licenses and their notices, by identifier, in normalised form.
+# Parts of sentences below. Any words stand for a name, such as that of an organisation.
+UNDER = "(?:licensed|released|distributed|available|provided|published) under (?:the |a |an )?" \
+        "(?:terms (?:and conditions )?of )?(?:the |a |an )?"
+ANY_WORDS = "(?:[a-z0-9]+ ){0,40}?"
+GNU_GRANT = "(?:this [a-z0-9]+ is free software )?you can redistribute it and or modify it under the terms of the gnu "
+FOUNDATION = "as published by the free software foundation"
+LATER = "(?: of the license)? or at your option any later version"
+CREATIVE_COMMONS = UNDER + "(?:cc|creative commons) (?:by|attribution)"
+CC_4 = " 4 0(?: international)?(?: public)?(?: licen[sc]e)?"
+NON_COMMERCIAL, SHARE_ALIKE, NO_DERIVATIVES = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
+
+# Sentences of public licenses and their notices, by identifier: regular expressions over lower-case text, in which a
+# space stands for anything between two words. Of those that start at one place, the first that matches counts.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-condition": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
+    "apache-notice": f"(?:{UNDER}|licenses this (?:file|work|software) to you under the )"
+                     "apache (?:software )?licen[sc]e(?: version| v)? ?2(?: 0)?(?: the license)?",
+    "apache-condition": "you may not use this (?:file|work|software|project|product|code|library) except in compliance "
+                        "with the license",
+    "apache-copy": "you may obtain a copy of the license (?:in the license file or )?at "
+                   "https? (?:www )?apache org licenses license 2 0(?: txt| html)?",
+    "apache-warranty": "unless required by applicable law or agreed to in writing (?:this )?software distributed under "
+                       "the license is distributed on an as is basis without warranties or conditions of any kind "
+                       "either express or implied",
+    "apache-limits": "see the license for the specific language governing permissions and limitations under the license",
+    "apache-title": "apache license version 2 0 january 2004(?: https? www apache org licenses)?",
     "mit-notice": "released under the mit license",
-    "mit-notice-2": "licensed under the mit license",
+    "mit-notice-2": f"{UNDER}(?:mit|expat)(?: x11)? licen[sc]e",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the software to deal in the software without restriction including "
-                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-                 "copies of the software and to permit persons to whom the software is furnished to do so subject to "
-                 "the following conditions",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or "
-                     "substantial portions of the software",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                 "(?:of the )?associated documentation files? the software to deal in the software without restriction "
+                 "including without limitation the rights to use copy modify merge publish distribute sublicense and or "
+                 "sell copies of the software and to permit persons to whom the software is furnished to do so subject "
+                 "to the following conditions",
+    "mit-condition": "the above copyright notices? and this permission notice (?:including the next paragraph )?shall be "
+                     "included in all copies or substantial portions of the software",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee "
                  "is hereby granted provided that the above copyright notice and this permission notice appear in all "
                  "copies",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
-                  "the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions "
-                  "and the following disclaimer in the documentation and or other materials provided with the "
-                  "distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                 "or promote products derived from this software without specific prior written permission",
-    "gpl-3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 3 of the license "
-                 "or at your option any later version",
-    "gpl-2-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                   "general public license as published by the free software foundation either version 2 of the "
-                   "license or at your option any later version",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
+    "bsd-grant": "redistribution and use in source and binary forms(?: of the software as well as documentation)? with "
+                 "or without modification are permitted provided that the following conditions are met",
+    "bsd-source": "redistributions? of source code must retain the (?:above )?copyright notices?(?: s)? this list of "
+                  "conditions and the following disclaimer(?: in this position and unchanged| immediately at the "
+                  "beginning of the file without modification)?",
+    "bsd-binary": "redistributions? in binary form must reproduce the (?:above )?copyright notices?(?: s)? this list of "
+                  "conditions and the following disclaimer in the documentation and or other materials provided with "
+                  "the distribution",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following "
+                       f"acknowledge?ment this product includes software developed {ANY_WORDS}"
+                       "(?=(?:[a-z0-9] )?(?:neither|the name) )",
+    "bsd-names": f"(?:neither )?the names? of {ANY_WORDS}may (?:not )?be used to endorse or promote products derived from "
+                 "this software without (?:specific )?prior written permission",
+    "gpl-grant": f"{GNU_GRANT}general public license {FOUNDATION} either version 3{LATER}",
+    "gpl-2-grant": f"{GNU_GRANT}general public license {FOUNDATION} either version 2{LATER}",
+    "gpl-3-only-grant": f"{GNU_GRANT}general public license (?:version 3 {FOUNDATION}|{FOUNDATION} version 3)",
+    "gpl-2-only-grant": f"{GNU_GRANT}general public license (?:version 2 {FOUNDATION}|{FOUNDATION} version 2)",
+    "lgpl-3-grant": f"{GNU_GRANT}lesser general public license {FOUNDATION} either version 3{LATER}",
+    "lgpl-2-1-grant": f"{GNU_GRANT}lesser general public license {FOUNDATION} either version 2 1{LATER}",
+    "agpl-3-grant": f"{GNU_GRANT}affero general public license {FOUNDATION} either version 3{LATER}",
+    "gpl-3-later-notice": f"(?:this [a-z0-9]+ is )?{UNDER}gnu (?:general public license|gpl) (?:version |v)3(?: 0)? or "
+                          "(?:at your option )?(?:any )?later(?: version)?",
+    "gpl-3-notice": f"(?:this [a-z0-9]+ is )?{UNDER}gnu (?:general public license|gpl) (?:version |v)3(?: 0)?",
+    "gpl-3-title": "gnu general public license version 3 29 june 2007",
+    "gpl-2-title": "gnu general public license version 2 june 1991",
+    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?2 0",
+    "cc-by-nc-sa-notice": CREATIVE_COMMONS + NON_COMMERCIAL + SHARE_ALIKE + CC_4,
+    "cc-by-nc-nd-notice": CREATIVE_COMMONS + NON_COMMERCIAL + NO_DERIVATIVES + CC_4,
+    "cc-by-nc-notice": CREATIVE_COMMONS + NON_COMMERCIAL + CC_4,
+    "cc-by-notice": CREATIVE_COMMONS + CC_4,
+    "cc-by-sa-notice": CREATIVE_COMMONS + SHARE_ALIKE + CC_4,
+    "cc-by-nd-notice": CREATIVE_COMMONS + NO_DERIVATIVES + CC_4,
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+# How the sentences start.
+FIRST_WORDS = "licen|releas|distribut|availab|provided|publish|you|unless|see|apache|permission|the|redistribution|all|" \
+              "neither|names|this|gnu"
+
 # License of each rule and the sentences that must follow one another. Longer rules win over rules they contain.
 RULES = [
+    ("Apache-2.0", ("apache-notice", "apache-condition", "apache-copy", "apache-warranty", "apache-limits")),
     ("Apache-2.0", ("apache-notice", "apache-condition", "apache-copy")),
     ("Apache-2.0", ("apache-notice", "apache-condition")),
     ("Apache-2.0", ("apache-notice",)),
+    ("Apache-2.0", ("apache-condition", "apache-copy")),
+    ("Apache-2.0", ("apache-title",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
     ("ISC", ("isc-grant",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-3.0-only", ("gpl-3-notice",)),
+    ("GPL-3.0-only", ("gpl-3-only-grant",)),
+    ("GPL-3.0-only", ("gpl-3-title",)),
     ("GPL-3.0-or-later", ("gpl-grant",)),
+    ("GPL-3.0-or-later", ("gpl-3-later-notice",)),
+    ("GPL-2.0-only", ("gpl-2-only-grant",)),
+    ("GPL-2.0-only", ("gpl-2-title",)),
     ("GPL-2.0-or-later", ("gpl-2-grant",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-grant",)),
+    ("LGPL-2.1-or-later", ("lgpl-2-1-grant",)),
+    ("AGPL-3.0-or-later", ("agpl-3-grant",)),
     ("MPL-2.0", ("mpl-notice",)),
+    ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-notice",)),
+    ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
+    ("CC-BY-ND-4.0", ("cc-by-nd-notice",)),
     ("Unlicense", ("unlicense",)),
 ]
 
-# A sentence ends at closing punctuation before white space, a colon that closes a line, a blank line or a bullet.
-SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|[:;](?=\s*\n)|\n\s*(?:\n|[-*•#/]+|\(?\w{1,2}[.)]\s)")
-NOT_WORD = re.compile(r"[^a-z0-9]+")
+# Between words: punctuation, white space and line ends.
+BETWEEN = "(?:[^a-z0-9]++)"
+# Between sentences that follow one another: no words but the mark of a list item.
+NO_WORDS = re.compile(rb"[^a-z0-9]*(?:(?:\d{1,2}|[a-z]|i{2,3}|iv)[.):][^a-z0-9]*)?")
+
 
+def sentence_pattern(sentences: dict[str, str], first_words: str = FIRST_WORDS) -> re.Pattern[bytes]:
+    """One expression for all ``sentences``, with an empty group after each in their order.
 
-def normalise(sentence: str) -> str:
-    """Lower-case letters and digits of ``sentence``, with one space for anything between them."""
-    return NOT_WORD.sub(" ", sentence.lower()).strip()
+    Every sentence must start with one of ``first_words``, which rule most places of a text out at once.
+    """
+    found = "|".join(f"{sentence}()" for sentence in sentences.values()).replace(" ", BETWEEN)
+    return re.compile(rf"(?<![a-z0-9])(?={first_words})(?<!\bnot\s)(?:{found})(?![a-z0-9])".encode())
 
 
-def known_sentences(text: str, known: dict[str, str]) -> list[tuple[str, int, int]]:
-    """``(identifier, start, end)`` of each sentence of ``text`` that ``known`` has, and ``("", ...)`` between them.
+def known_sentences(text: str, names: list[str], pattern: re.Pattern[bytes]) -> list[tuple[str, int, int]]:
+    """``(identifier, start, end)`` of each sentence of ``text`` that ``pattern`` finds, and ``("", ...)`` between them.
 
-    A sentence may start on any line, since a notice often follows text
-    without closing punctuation, and it may run over lines.
+    Sentences may run over lines, each with comment marks of its own, and stand within longer ones.
     """
-    found, start = [], 0
-    for end, following in [*(m.span() for m in SENTENCE_END.finditer(text)), (len(text), len(text))]:
-        if end > start:
-            name, first = known.get(normalise(text[start:end])), start
-            line = text.find("\n", start, end)
-            while name is None and line >= 0:
-                name, first = known.get(normalise(text[line:end])), line
-                line = text.find("\n", line + 1, end)
-            if name is not None:
-                first += len(text[first:end]) - len(text[first:end].lstrip())
-                found.append((name, first, end))
-            elif normalise(text[start:end]) and (not found or found[-1][0]):
-                found.append(("", start, end))
-        start = following
+    data, found, at, characters = text.encode(), [], 0, 0
+    lower = data.lower()  # bytes keep their length, unlike some letters
+    for match in pattern.finditer(lower):
+        start = characters + len(data[at:match.start()].decode())
+        if found and not NO_WORDS.fullmatch(lower, at, match.start()):
+            found.append(("", characters, start))
+        at, characters = match.end(), start + len(match[0].decode())
+        found.append((names[match.lastindex - 1], start, characters))
     return found
 
 
@@ -117,20 +166,20 @@ def match_rules(names: list[str], rules: list[tuple[str, tuple[str, ...]]]) -> l
 
 
 def scan_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES,
-                  rules: list[tuple[str, tuple[str, ...]]] = RULES) -> DataFrame:
+                  rules: list[tuple[str, tuple[str, ...]]] = RULES, first_words: str = FIRST_WORDS) -> DataFrame:
     """``doc_id, license, start, end, sentences`` of each license statement in ``doc_id, text``.
 
     ``start`` and ``end`` count characters of the text. Documents without a
     statement, null texts and empty ones give no row; repeated rows give theirs again.
     """
-    known = {sentence: name for name, sentence in sentences.items()}
+    identifiers, pattern = list(sentences), sentence_pattern(sentences, first_words)
     kind = documents.schema["doc_id"].dataType
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                found = known_sentences(text.as_py() or "", known)
+                found = known_sentences(text.as_py() or "", identifiers, pattern)
                 names = [name for name, _, _ in found]
                 for license_name, first, last in match_rules(names, rules):
                     rows.append({"doc_id": doc_id, "license": license_name, "start": found[first][1],

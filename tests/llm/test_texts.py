@@ -80,6 +80,58 @@ def test_licenses_are_found_between_other_lines(spark):
     assert [texts[1][r.start:r.end] for r in got if r.doc_id == 1] == ["Released under the MIT License"]
 
 
+APACHE_HEADER = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+BSD_3 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_standard_license_texts_are_found_whole(spark):
+    texts = {"Apache-2.0": APACHE_HEADER, "BSD-3-Clause": BSD_3, "MIT": MIT, "ISC": ISC, "GPL-3.0-or-later": GPL}
+    got = scan_licenses(spark.createDataFrame([(k, f"İ é\n{v}\nMore.") for k, v in texts.items()],
+                                              "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((k, k) for k in texts)
+    for row in got:
+        whole = texts[row.license].removeprefix("Copyright 2020 The Authors\n\n").removesuffix(".")
+        assert f"İ é\n{texts[row.license]}\nMore."[row.start:row.end] == whole
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, no_documents):
     # Made-up languages: each has letters of its own next to shared ones.
     letters = {"en": "abcdefgh", "de": "abcdefxyz", "fr": "ghijklmn", "es": "ghijklopq", "xx": "rstuvw"}
