@@ -120,10 +120,10 @@ RULES = [
     ("Unlicense", ("unlicense",)),
 ]
 
-# Between words: punctuation, white space and line ends.
-BETWEEN = "(?:[^a-z0-9]++)"
+# Between words: punctuation, white space, line ends and comment marks, those made of letters included.
+BETWEEN = r"(?:[^a-z0-9]++(?:(?<=\n)(?:dnl|rem)[^a-z0-9]++)*)"
 # Between sentences that follow one another: no words but the mark of a list item.
-NO_WORDS = re.compile(rb"[^a-z0-9]*(?:(?:\d{1,2}|[a-z]|i{2,3}|iv)[.):][^a-z0-9]*)?")
+NO_WORDS = re.compile(rf"{BETWEEN}?(?:(?:\d{{1,2}}|[a-z]|i{{2,3}}|iv)(?=[.):]){BETWEEN})?".encode())
 
 
 def sentence_pattern(sentences: dict[str, str], first_words: str = FIRST_WORDS) -> re.Pattern[bytes]:

@@ -132,6 +132,15 @@ def test_standard_license_texts_are_found_whole(spark):
         assert f"İ é\n{texts[row.license]}\nMore."[row.start:row.end] == whole
 
 
+def test_notices_in_comments_are_found_over_their_lines(spark):
+    texts = {"BSD-3-Clause": BSD_3, "MIT": MIT, "ISC": ISC, "GPL-3.0-or-later": GPL, "Apache-2.0": APACHE_HEADER}
+    marks = ["# ", " * ", "// ", "-- ", ";; ", "dnl ", "REM "]
+    rows = [(f"{name} {mark}", "".join(f"{mark}{line}\n" for line in text.split("\n")) + "x = 1")
+            for name, text in texts.items() for mark in marks]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((i, i.split(" ")[0]) for i, _ in rows)
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, no_documents):
     # Made-up languages: each has letters of its own next to shared ones.
     letters = {"en": "abcdefgh", "de": "abcdefxyz", "fr": "ghijklmn", "es": "ghijklopq", "xx": "rstuvw"}
