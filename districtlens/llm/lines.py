@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches, release_memory, unused_name
+from districtlens.llm.ordering import bound_text_batches, release_memory, unused_name, with_row_key
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
@@ -157,7 +157,7 @@ def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
 
 
 def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """``doc_id, number, line, size, even, odd, tokens`` of every line that has a word.
+    """``doc_id, row, number, line, size, even, odd, tokens`` of every line of ``doc_id, row, text`` that has a word.
 
     ``line`` is a 128-bit hash of its words. ``tokens`` has its rarest tokens,
     ``even`` and ``odd`` the parities of all of them. These columns are null
@@ -177,17 +177,18 @@ def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> D
                     if new else (none, (none, none), np.zeros(1, "int64"), none)
                 place = np.full(len(lines), -1)
                 place[list(new.values())] = np.arange(len(new))
-                place = pa.array(place, mask=place < 0)
+                place, rows = pa.array(place, mask=place < 0), pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(names, pa.binary()),
+                    [batch["doc_id"].take(rows), batch["row"].take(rows), pa.array(numbers, pa.int32()),
+                     pa.array(names, pa.binary()),
                      pa.array(sizes.astype("int32")).take(place), *(pa.array(half).take(place) for half in parities),
                      pa.ListArray.from_arrays(starts.astype("int32"), tokens).take(place)],
-                    names=["doc_id", "number", "line", "size", "even", "odd", "tokens"])
+                    names=["doc_id", "row", "number", "line", "size", "even", "odd", "tokens"])
         release_memory()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, number int, line binary, size int, even long, odd long, tokens array<long>")
+    return documents.select("doc_id", "row", "text").mapInArrow(
+        describe, f"doc_id {kind}, row long, number int, line binary, size int, even long, odd long, tokens array<long>")
 
 
 def least_and_most(tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -335,12 +336,16 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     document. Lines match when the Jaccard similarity of their sets of
     five-word shingles is ``similarity`` or more; a shorter line matches its exact words only. Case
     and white space don't count, and lines without words stay. Rows that
-    repeat a ``doc_id`` are treated as one document for the order. A document
+    repeat a ``doc_id`` and its text are treated as one document. Different texts that share an id are
+    documents of their own, in a fixed order; so are all rows without an id, which come first. A document
     whose lines all go keeps its row, with an empty text; a null text stays null.
     """
     bound_text_batches(documents.sparkSession)
-    lines = materialize(line_table(documents, token_rarity(documents), similarity), "lines")
-    place = F.struct("doc_id", "number")
+    row = unused_name(documents, "row")
+    keyed = with_row_key(documents, row)
+    lines = materialize(line_table(keyed.select("doc_id", F.col(row).alias("row"), "text"), token_rarity(documents),
+                                   similarity), "lines")
+    place = F.struct("doc_id", "row", "number")
     firsts = materialize(lines.groupBy("line").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
         F.min(F.when(F.col("size").isNotNull(), place)).alias("described")), "first-lines")
@@ -352,10 +357,10 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
         .join(shared, "token", "left_semi").join(firsts, "line").where("place = described")
     near = later_matches(postings, documents, similarity).withColumn("near", F.lit(True))
     classes = materialize(firsts.where("copies > 1").select("line", "first").join(near, "line", "full"), "line-classes")
-    owner, gone = unused_name(documents, "removed_from"), unused_name(documents, "removed_numbers")
-    removed = lines.select("doc_id", "number", "line").join(classes, "line") \
-        .where(F.col("near") | (F.struct("doc_id", "number") != F.col("first"))) \
-        .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("number").alias(gone))
+    owner, owner_row, gone = (unused_name(keyed, name) for name in ("removed_from", "removed_row", "removed_numbers"))
+    removed = lines.select("doc_id", "row", "number", "line").join(classes, "line") \
+        .where(F.col("near") | (place != F.col("first"))) \
+        .groupBy(F.col("doc_id").alias(owner), F.col("row").alias(owner_row)).agg(F.collect_set("number").alias(gone))
     removed = broadcast_if_small(materialize(removed, "removed-lines"))
 
     @F.pandas_udf("string")
@@ -369,7 +374,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
         release_memory()
         return pd.Series([clean(text, numbers) for text, numbers in zip(texts, removed_numbers)], dtype="object")
 
-    joined = documents.join(removed, documents["doc_id"].eqNullSafe(removed[owner]), "left")
+    joined = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col(owner)) & (F.col(row) == F.col(owner_row)), "left")
     return joined.withColumn("text", cleaned("text", gone)).select(
         *documents.columns, F.coalesce(F.size(gone), F.lit(0)).alias(unused_name(documents, "removed_lines")))
 

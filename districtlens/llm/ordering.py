@@ -41,6 +41,20 @@ def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str],
         .drop("__place", "__slice", "__start", "__inside")
 
 
+def with_row_key(documents: DataFrame, name: str) -> DataFrame:
+    """``documents`` plus ``name``, a number that tells apart different documents with the same ``doc_id`` or none.
+
+    Rows that repeat both id and text are one document and share the number.
+    Every row without an id is a document of its own; these rows are written
+    once with their numbers, so that all later reads agree on them.
+    """
+    keyed, nameless = documents.withColumn(name, F.xxhash64("text")), documents.where("doc_id is null")
+    if nameless.isEmpty():
+        return keyed
+    numbered = materialize(nameless.withColumn(name, F.monotonically_increasing_id()), "documents-without-id")
+    return keyed.where("doc_id is not null").unionByName(numbered)
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``frame`` is called so."""
     taken = {column.lower() for column in frame.columns}

@@ -181,6 +181,17 @@ def test_later_lines_go_where_an_earlier_one_is_similar(spark, documents, odd_ro
     assert remove_repeated_lines(no_documents).count() == 0
 
 
+def test_lines_go_from_their_own_row_only(spark):
+    # Rows without an id and different texts under one id; the repeated line stands at the same number in all.
+    again, own = words(900, 12), [words(901 + i, 12) for i in range(12)]
+    rows = [(None if i < 6 else 7, f"{own[i]}\n{again if i % 3 else words(950 + i, 12)}") for i in range(12)]
+    got = remove_repeated_lines(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")).collect()
+    assert len(got) == 13
+    left = Counter(line for r in got for line in r.text.split("\n") if line)
+    assert left == Counter({line for _, text in rows for line in text.split("\n")})
+    assert sum(r.removed_lines for r in got) == 7 + 2
+
+
 def test_tree_links_all_close_fingerprints(spark):
     rng = np.random.default_rng(9)
     values = rng.integers(0, 1 << 63, 300, dtype="uint64")
