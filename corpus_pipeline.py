@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from districtlens.llm.language import fit_language_model, held_out, identify_languages
 from districtlens.llm.lines import remove_repeated_lines
 from districtlens.llm.mixing import mix_sources, sized_documents
-from districtlens.llm.ordering import unused_name
+from districtlens.llm.ordering import unused_name, with_row_key
 from districtlens.llm.packing import pack_documents
 from districtlens.llm.simhash import near_duplicate_groups
 from districtlens.operators.sizing import broadcast_if_small
@@ -39,17 +39,22 @@ def remove_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """One row of each group of near duplicates: that with the smallest id.
 
-    Rows that repeat that id are one document, of which one row stays. Rows
-    without an id can't be told apart by it and all stay.
+    Different texts may share an id, and each is judged by its own group. A
+    row without an id stays only where no row of its group has one.
     """
-    groups = near_duplicate_groups(docs, shingle_words=3, radius=2)
-    kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept-documents")
-    rows = docs.join(broadcast_if_small(kept.select("doc_id")), "doc_id", "left_semi")
+    row = unused_name(docs, "row")
+    keyed = with_row_key(docs, row)
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(row).alias("row"))
+    groups = near_duplicate_groups(keyed.select(place.alias("doc_id"), "text"), shingle_words=3, radius=2)
+    kept = materialize(groups.where("doc_id = component_id").groupBy(
+        F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.row").alias("kept_row")).count(), "kept-documents")
+    chosen = broadcast_if_small(kept.select("kept_id", "kept_row"))
+    rows = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["kept_id"]) & (keyed[row] == chosen["kept_row"]), "left_semi")
     if not kept.where("count > 1").isEmpty():
-        rows = rows.dropDuplicates(["doc_id"])
-    return rows.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+        rows = rows.dropDuplicates(["doc_id", row])
+    return rows.select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

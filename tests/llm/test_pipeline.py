@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from districtlens.session import materialize
+from tests.llm.conftest import words
 
 
 @pytest.mark.parametrize("empty", [False, True])
@@ -29,3 +30,13 @@ def test_stages_follow_one_another(spark, documents, no_documents, empty, tmp_pa
     left = [r.doc_id for r in single.collect()]
     assert left.count(3) == 1 and 105 in left and 108 not in left and 104 in left
     assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in packed.collect()} <= set(left)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
+    nameless, mixed, unrelated = words(1, 200), words(2, 200), [words(3 + i, 200) for i in range(3)]
+    rows = [(None, nameless)] * 5 + [(None, mixed), (8, mixed), (9, mixed), (None, words(9, 200))]
+    rows += [(7, text) for text in unrelated] + [(7, unrelated[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    expected = [(None, nameless), (8, mixed), (None, words(9, 200)), *((7, text) for text in unrelated)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
