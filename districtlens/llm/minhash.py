@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil, log, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from districtlens.llm.lines import MIX, WordHasher
 from districtlens.llm.ordering import bound_text_batches, release_memory
-from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
 
@@ -116,15 +115,15 @@ def star_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.where("src != dst").select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(), "links")
     while True:
+        # Written before each join, so that Spark knows its size, and can split the edges of a node with very many.
         least = materialize(edges.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("links")), "least")
-        above = broadcast_if_small(least.select(F.col("high").alias("low"), F.col("least").alias("lower")))
-        moves = edges.join(above, "low", "left_semi")
-        if moves.isEmpty() and least.where("links > 1").isEmpty():
+        large = materialize(edges.join(least.select(F.col("high").alias("low"), F.col("least").alias("lower")), "low", "left")
+                            .select("high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")),
+                            "large-star")
+        if large.where("moved").isEmpty() and least.where("links > 1").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
-        large = materialize(edges.join(above, "low", "left").select(
-            "high", F.coalesce("lower", "low").alias("low")).distinct(), "large-star")
-        least = broadcast_if_small(materialize(large.groupBy("high").agg(F.min("low").alias("least")), "least"))
+        least = materialize(large.groupBy("high").agg(F.min("low").alias("least")), "least")
         edges = materialize(large.join(least, "high").select(F.explode(F.array(
             F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low"))))
             .alias("edge")).select("edge.*").where("high != low").distinct(), "small-star")
@@ -138,70 +137,94 @@ def near(left: str, right: str, minhasher: MinHasher) -> Column:
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int, minhasher: MinHasher) -> DataFrame:
     """``src, dst`` of those ``pairs`` whose signatures are near and whose whole sets are similar."""
-    def side(name: str, other: str, value: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col(value).alias(other))
+    def side(name: str, other: str, value: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("node").alias(name), F.col(value).alias(other))
 
-    likely = materialize(pairs.join(broadcast_if_small(side("src", "left", "signature")), "src")
-                         .join(broadcast_if_small(side("dst", "right", "signature")), "dst")
-                         .where(near("left", "right", minhasher)).select("src", "dst").distinct(), "likely-pairs")
+    likely = materialize(pairs.join(side("src", "left", "signature", sets), "src").join(
+        side("dst", "right", "signature", sets), "dst").where(near("left", "right", minhasher)).select("src", "dst"), "likely-pairs")
     ends = likely.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    whole = materialize(sets.join(broadcast_if_small(ends), "node", "left_semi").select("node", "shingles"), "whole-sets")
+    whole = materialize(sets.join(ends, "node", "left_semi").select("node", "shingles"), "whole-sets")
     common = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - common
-    return materialize(
-        likely.join(whole.select(F.col("node").alias("src"), F.col("shingles").alias("left")), "src")
-        .join(whole.select(F.col("node").alias("dst"), F.col("shingles").alias("right")), "dst")
-        .where(common * 100 >= either * least_percent).select("src", "dst"), "similar-pairs")
+    return materialize(likely.join(side("src", "left", "shingles", whole), "src").join(
+        side("dst", "right", "shingles", whole), "dst").where(common * 100 >= either * least_percent).select("src", "dst"),
+        "similar-pairs")
 
 
-def pairs_left_open(members: DataFrame, minhasher: MinHasher, block_rows: int = 2000) -> DataFrame:
-    """``src, dst`` of ``members`` (``band, node, component, signature``) of one band in different components, with near signatures.
+def crowd_links(visitors: list[np.ndarray], residents: list[np.ndarray], roots: dict[int, int], names: list[int],
+                least_percent: int) -> list[tuple[int, int]]:
+    """Links from ``visitors`` to similar ``residents``, but none between ends that earlier links join.
 
-    A band of more than ``block_rows`` members is dealt into blocks, and each pair of blocks is compared by itself.
+    ``names`` has the nodes of both in turn; ``roots`` may join some from the start. A visitor is
+    compared with all residents at once, by marking its shingles and adding up the marks in each set.
     """
-    blocks = materialize(members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks")), "blocks")
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    dealt = members.join(broadcast_if_small(blocks), "band").withColumn("own", own) \
-        .withColumn("every", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left = dealt.select("band", F.col("own").alias("row"), F.col("every").alias("column"), F.col("node").alias("src"),
-                        F.col("component").alias("src_component"), F.col("signature").alias("left"))
-    right = dealt.select("band", F.col("every").alias("row"), F.col("own").alias("column"), F.col("node").alias("dst"),
-                         "component", F.col("signature").alias("right"))
-    return left.join(right, ["band", "row", "column"]).where(
-        (F.col("src") < F.col("dst")) & (F.col("component") != F.col("src_component")) & near("left", "right", minhasher)) \
-        .select("src", "dst").distinct()
-
-
-def link_sets(sets: DataFrame, least_percent: int, minhasher: MinHasher, rounds: int = 2) -> DataFrame:
-    """``node, component`` of all similar sets among ``sets`` (``node, signature, bands, shingles``, each set once).
-
-    In each round, the members of a band are compared with the least of them,
-    which settles most bands: a large group of near copies makes as many pairs as it has
-    members. Only bands whose other members are still in different components stay open, and after the
-    last round all pairs of these are compared.
+    def root(node: int) -> int:
+        while (up := roots.get(node, node)) != node:
+            roots[node] = node = roots.get(up, up)
+        return node
+
+    known, ids = np.unique(np.concatenate(residents), return_inverse=True)
+    sizes = np.array([len(shingles) for shingles in residents])
+    starts, marks, links = np.cumsum(sizes) - sizes, np.zeros(len(known), "int32"), []
+    for name, shingles in zip(names, visitors):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        at = at[known[at] == shingles]
+        marks[at] = 1
+        common = np.add.reduceat(marks[ids], starts)
+        marks[at] = 0
+        for i in np.flatnonzero(100 * common >= least_percent * (sizes + len(shingles) - common)).tolist():
+            other = names[len(visitors) + i]
+            if (a := root(name)) != (b := root(other)):
+                roots[a] = b
+                links.append((name, other))
+    return links
+
+
+def links_left_open(members: DataFrame, least_percent: int, block_shingles: int = 500_000) -> DataFrame:
+    """``src, dst`` links of ``members`` (``band, node, led, shingles``) that are not ``led``, to all that share a band.
+
+    A band with more than ``block_shingles`` is dealt into blocks, and each
+    block of visitors meets each block of all members in a task of its own.
+    """
+    blocks = materialize(members.groupBy("band").agg(
+        F.ceil(F.sum(F.size("shingles")) / block_shingles).cast("int").alias("blocks")), "blocks")
+    dealt = members.join(blocks, "band").select(
+        "*", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("every"))
+    visitors = dealt.where("not led").select("band", F.col("own").alias("row"), F.col("every").alias("column"), "node", "led",
+                                             "shingles", F.lit(True).alias("visits"))
+    residents = dealt.select("band", F.col("every").alias("row"), F.col("own").alias("column"), "node", "led",
+                             "shingles", F.lit(False).alias("visits"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        visiting, living = rows[rows["visits"]], rows[~rows["visits"]]
+        led = living["node"][living["led"]].tolist()
+        links = crowd_links(visiting["shingles"].tolist(), living["shingles"].tolist(), dict.fromkeys(led, led[0]) if led else {},
+                            [*visiting["node"].tolist(), *living["node"].tolist()], least_percent) \
+            if len(visiting) and len(living) else []
+        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
+
+    return visitors.unionByName(residents).groupBy("band", "row", "column").applyInPandas(compare, "src long, dst long")
+
+
+def link_sets(sets: DataFrame, least_percent: int, minhasher: MinHasher) -> DataFrame:
+    """``src, dst`` links that join all similar sets of ``node, signature, bands, shingles``, directly or in steps.
+
+    The members of a band are first compared with the least of them, which settles nearly all bands. Only
+    where some of several others are not similar to it, these are compared with all members of the band.
     """
     exploded = sets.select("node", F.explode("bands").alias("band"))
-    several = F.min("node") != F.max("node")
-    crowded = materialize(exploded.groupBy("band").agg(several.alias("several")).where("several").select("band"), "bands")
-    members = materialize(exploded.join(broadcast_if_small(crowded), "band", "left_semi"), "members")
-    links = []
-    for _ in range(rounds):
-        leaders = materialize(members.groupBy("band").agg(F.min("node").alias("leader")), "leaders")
-        led = materialize(members.join(broadcast_if_small(leaders), "band").where("node != leader"), "led-members")
-        pairs = led.select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
-        links.append(similar_pairs(pairs, sets, least_percent, minhasher))
-        found = star_components(reduce(DataFrame.unionByName, links))
-        named = led.select("band", "node").join(broadcast_if_small(found), "node", "left") \
-            .withColumn("component", F.coalesce("component", "node"))
-        open_bands = materialize(named.groupBy("band").agg(
-            (F.min("component") != F.max("component")).alias("open")).where("open").select("band"), "open-bands")
-        members = materialize(named.join(broadcast_if_small(open_bands), "band", "left_semi"), "members")
-        if members.isEmpty():
-            return found
-        members, whole = members.select("band", "node"), members
-    signed = whole.join(broadcast_if_small(sets.select("node", "signature")), "node")
-    links.append(similar_pairs(pairs_left_open(signed, minhasher), sets, least_percent, minhasher))
-    return star_components(reduce(DataFrame.unionByName, links))
+    crowded = materialize(exploded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+                          .where("leader != last").select("band", "leader"), "bands")
+    members = materialize(exploded.join(crowded, "band").where("node != leader"), "members")
+    links = similar_pairs(members.select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct(),
+                          sets, least_percent, minhasher)
+    led = materialize(members.join(links.select(F.col("src").alias("node"), F.col("dst").alias("leader"), F.lit(True).alias("led")),
+                                   ["node", "leader"], "left").select("band", "node", F.coalesce("led", F.lit(False)).alias("led")),
+                      "led-members")
+    still_open = materialize(led.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("led").alias("settled"))
+                             .where("members > 1 and not settled").select("band"), "open-bands")
+    crowd = materialize(led.join(still_open, "band", "left_semi").join(sets.select("node", "shingles"), "node"), "crowds")
+    return links.unionByName(materialize(links_left_open(crowd, least_percent), "crowd-links"))
 
 
 def near_duplicate_sets(documents: DataFrame, shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -219,16 +242,14 @@ def near_duplicate_sets(documents: DataFrame, shingle_words: int = 5, least_perc
                             .withColumn("place", F.monotonically_increasing_id()), "shingle-sets")
     firsts = materialize(described.where("node is not null").groupBy("node").agg(
         F.min("place").alias("place"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
-    copied = broadcast_if_small(materialize(described.select("place", "node").where("node is not null").join(
-        firsts.select("place"), "place", "left_anti").select("place"), "copies"))
-    sets = described.where("node is not null").join(copied, "place", "left_anti")
-    found = link_sets(sets, least_percent, minhasher)
-    named = firsts.join(found, "node", "left").where("component is not null or copies > 1") \
-        .withColumn("component", F.coalesce("component", "node"))
+    copies = materialize(described.where("node is not null").select("place").join(firsts, "place", "left_anti"), "copies")
+    sets = described.where("node is not null").join(copies, "place", "left_anti")
+    found = star_components(link_sets(sets, least_percent, minhasher))
+    named = materialize(firsts.join(found, "node", "left").where("component is not null or copies > 1").select(
+        "node", "first_id", F.coalesce("component", "node").alias("component")), "linked-sets")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = materialize(named.join(smallest, "component").select("node", "component_id"), "classes")
-    grouped = described.select("doc_id", "node", "n_shingles").join(
-        broadcast_if_small(classes.withColumn("grouped", F.lit(True))), "node", "left")
+    classes = materialize(named.join(smallest, "component").select("node", "component_id", F.lit(True).alias("grouped")), "classes")
+    grouped = described.select("doc_id", "node", "n_shingles").join(classes, "node", "left")
     component = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
