@@ -21,8 +21,3 @@ def strict_max(col: Column | str) -> Column:
     """Maximum that is null when any input is null (and over no rows)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.count(c) == F.count(F.lit(1)), F.max(c))
-
-
-def known_sum(col: Column | str) -> Column:
-    """Sum of the known values; null when none is known."""
-    return F.sum(col)

@@ -1,4 +1,4 @@
-"""Top-k rows per group without sorting a whole group in one task."""
+"""Ranks: the first rows of each group, and places in one order of all rows."""
 
 from __future__ import annotations
 
@@ -7,33 +7,22 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from districtlens.operators.ids import cut_points, slice_number
+
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
-                  rank_col: str = "rank", spread: int = 64) -> DataFrame:
+                  rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1..k in ``rank_col``.
 
-    A plain ``row_number`` window sorts every row of a group in one task, so a
-    group holding a third of the data lands whole on one executor. Here rows
-    are first ranked inside ``spread`` hashed slices of each group and only
-    each slice's first ``k`` survive; the final ranking then sees at most
-    ``spread * k`` rows per group. The global first ``k`` are always among the
-    slices' first ``k``, so the result is exact whenever ``order`` is a total
-    order (break ties with a unique column). With no groups, the top ``k`` is
-    a per-task top-k merged once.
+    Spark keeps only each task's first ``k`` rows of a group before it
+    shuffles, so a group with a large part of all rows is no burden.
     """
-    if not groups:
-        top = frame.orderBy(*order).limit(k)
-        return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    salt = F.pmod(F.xxhash64(*frame.columns), F.lit(spread))
-    sliced = frame.withColumn("__slice", salt)
-    first = sliced.withColumn("__r", F.row_number().over(Window.partitionBy(*groups, "__slice").orderBy(*order)))
-    kept = first.where(F.col("__r") <= k).drop("__slice", "__r")
-    ranked = kept.withColumn(rank_col, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int"))
-    return ranked.where(F.col(rank_col) <= k)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int")
+    return frame.withColumn(rank_col, place).where(F.col(rank_col) <= k)
 
 
 def rank_by(frame: DataFrame, value: str, rank_col: str = "rank", descending: bool = True,
-            slices: int = 64, accuracy: int = 10000) -> DataFrame:
+            slices: int = 64) -> DataFrame:
     """``rank_col`` = 1 + number of rows whose numeric ``value`` is strictly better (ties share a rank).
 
     Equals ``rank()`` over one global ordering, without sorting every row in
@@ -47,10 +36,8 @@ def rank_by(frame: DataFrame, value: str, rank_col: str = "rank", descending: bo
     """
     key = -F.col(value).cast("double") if descending else F.col(value).cast("double")
     known = frame.where(F.col(value).isNotNull()).withColumn("__key", key)
-    cuts = known.agg(F.percentile_approx("__key", [i / slices for i in range(1, slices)], accuracy)).scalar()
-    below = [F.when(F.element_at(cuts, i) < F.col("__key"), 1).otherwise(0) for i in range(1, slices)]
-    slice_no = sum(below[1:], below[0]) if below else F.lit(0)
-    sliced = known.withColumn("__slice", slice_no)
+    cuts = cut_points(known, "__key", slices) if slices > 1 else []
+    sliced = known.withColumn("__slice", slice_number("__key", cuts))
     sizes = sliced.groupBy("__slice").agg(F.count(F.lit(1)).alias("__n"))
     # One row per slice, so this ordered window is small.
     before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)

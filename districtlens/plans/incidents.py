@@ -59,7 +59,8 @@ def current_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
 def numbered_events(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
                     columns: Sequence[str] | None = None) -> DataFrame:
     """``current_events`` with ``ID`` = 1..n by ascending ``data_id``."""
-    return with_consecutive_id(current_events(incidents, cfg, columns), "data_id", "ID")
+    delivered = incidents.where(F.col("country") == cfg.country).select("data_id")
+    return with_consecutive_id(current_events(incidents, cfg, columns), "data_id", "ID", keys=delivered)
 
 
 def prepare_incidents_frame(incidents: DataFrame, cfg: SituationConfig = DEFAULT,
@@ -396,8 +397,6 @@ def notes_term_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEF
     words = events.select(month_start(F.col("event_date")).alias("month"),
                           F.explode(letter_words(F.col("notes"), min_len)).alias("word"))
     counts = words.groupBy("month", "word").agg(F.count(F.lit(1)).alias("n"))
-    # A month's vocabulary can be large and one month may hold much of the
-    # feed, so the ranking runs in hashed slices of each month first.
     ranked = top_per_group(counts, ["month"], [F.col("n").desc(), F.col("word").asc()], top)
     return ranked.select("month", "rank", "word", "n")
 

@@ -33,7 +33,7 @@ def _brute(rows, k):
 def test_top_per_group_matches_sorting(spark):
     rows = _rows()
     frame = spark.createDataFrame(rows, "g string, word string, n int")
-    got = top_per_group(frame, ["g"], [F.col("n").desc(), F.col("word").asc()], 20, spread=8)
+    got = top_per_group(frame, ["g"], [F.col("n").desc(), F.col("word").asc()], 20)
     got = sorted((tuple(r) for r in got.select("g", "rank", "word", "n").collect()),
                  key=lambda t: ("" if t[0] is None else t[0], t[1]))
     assert got == _brute(rows, 20)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from districtlens.config import SituationConfig
-from districtlens.operators.ids import id_slice
+from districtlens.operators.ids import cut_points, slice_number
 from districtlens.operators.joins import outer_merge_chain
 from districtlens.plans.feed import dashboard_feed
 from districtlens.sources.readers import scan_csv
@@ -77,7 +77,7 @@ def test_dashboard_table_is_replaced_and_holds_all_columns(spark):
 
 def test_one_far_off_id_leaves_the_slices_even(spark):
     keys = spark.range(20_000).unionByName(spark.createDataFrame([(10**15,)], "id long"))
-    sizes = [r["count"] for r in keys.groupBy(id_slice(keys, "id")).count().collect()]
+    sizes = [r["count"] for r in keys.groupBy(slice_number("id", cut_points(keys, "id"))).count().collect()]
     assert max(sizes) <= 3 * 20_001 / 64
 
 
