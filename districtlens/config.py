@@ -32,10 +32,15 @@ class SituationConfig:
     # The country as the incident feed spells it, its boundary-file code and its
     # two-letter funding code.
     country: str = "Nerovia"
-    funding_format: str = "parquet"  # or "csv": how the funding exports are delivered
     iso3: str = "XNV"
     country_code: str = "XN"
 
+    # How the hand-kept sheets and the funding exports are delivered, "parquet" or
+    # "csv", and the folder of the CSV files if they don't lie with the other tables.
+    sheet_format: str = "parquet"
+    funding_format: str = "parquet"
+    csv_root: str | None = None
+
     # Incident window; ``end_date=None`` means the run date.
     start_date: str = "2021-01-01"
     end_date: str | None = None

@@ -83,3 +83,44 @@ def fewest_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
         if len(parts) > compact_every:
             parts = [_cut(reduce(lambda a, b: a.unionByName(b), parts))]
         frontier = nxt
+
+
+def bridges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, parent, n_below, n_beyond)`` of every edge whose loss cuts its ends off from each other.
+
+    ``node`` and ``parent`` are the edge's ends, ``n_below`` and ``n_beyond``
+    the nodes in the two parts that its loss leaves, on either side. Direction and repeats
+    of edges don't matter.
+
+    A breadth-first tree spans each component. Every edge outside the trees
+    closes a cycle and gets a random-looking 64-bit label, which both its ends carry. Over the nodes below a tree edge the
+    labels of edges that stay inside cancel out (by exclusive or), so what is left is zero
+    only if no other edge leads out: the tree edge is a bridge. The totals below
+    each node are added up level by level, from the deepest one.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b")
+    arcs = _cut(ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    components = connected_components(arcs, "a", "b")
+    levels = _cut(fewest_hops(arcs, components.select("component").distinct(), "a", "b"))
+    up = levels.select(F.col("node").alias("b"), F.col("hops").alias("up"))
+    parents = arcs.join(levels.withColumnRenamed("node", "a"), "a").join(up, "b").where("up = hops - 1") \
+        .groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+    in_tree = parents.select(F.col("node").alias("a"), F.col("parent").alias("b"))
+    in_tree = in_tree.unionByName(in_tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = arcs.join(in_tree, ["a", "b"], "left_anti").groupBy(F.col("a").alias("node")).agg(
+        F.bit_xor(F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))).alias("label"))
+    nodes = _cut(levels.join(parents, "node", "left").join(labels, "node", "left").select(
+        "node", "parent", "hops", F.coalesce("label", F.lit(0)).alias("label"), F.lit(1).cast("long").alias("nodes")))
+    deepest = nodes.agg(F.max("hops")).first()[0] or 0
+    below, totals = None, []
+    for level in range(deepest, 0, -1):
+        here = nodes.where(F.col("hops") == level).drop("hops")
+        if below is not None:
+            here = here.unionByName(below.join(here.select("node", "parent"), "node"))
+        here = _cut(here.groupBy("node", "parent").agg(F.bit_xor("label").alias("label"), F.sum("nodes").alias("nodes")))
+        totals.append(here)
+        below = here.select(F.col("parent").alias("node"), "label", "nodes")
+    found = reduce(DataFrame.unionByName, totals) if totals else nodes.drop("hops").limit(0)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("all_nodes"))
+    return found.where("label = 0").join(components, "node").join(sizes, "component") \
+        .select("node", "parent", F.col("nodes").alias("n_below"), (F.col("all_nodes") - F.col("nodes")).alias("n_beyond"))

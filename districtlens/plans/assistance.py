@@ -22,7 +22,7 @@ from districtlens.operators.reshape import split_to_rows
 from districtlens.plans.areas import state_districts
 from districtlens.plans.incidents import CURRENT_EVENTS_SQL
 from districtlens.session import fresh_folder
-from districtlens.sources.readers import read_table
+from districtlens.sources.readers import read_sheet, read_table
 
 ASSISTANCE_COLUMNS = ("entry_id", "ben_location_label", "ben_admin_1", "ben_admin_2", "ben_month",
                       "ben_month_str", "ben_planned", "ben_actual", "ben_modality", "ben_partner")
@@ -69,25 +69,25 @@ def prepare_assistance_frame(assistance: DataFrame, areas: DataFrame, compat: bo
 
 def prepare_assistance(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Beneficiaries sheet cleaned and expanded to districts."""
-    return prepare_assistance_frame(read_table(spark, root, "assistance"), state_districts(spark, root, cfg))
+    return prepare_assistance_frame(read_sheet(spark, root, "assistance", cfg), state_districts(spark, root, cfg))
 
 
 def prepare_assistance_compat(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """As ``prepare_assistance``, keeping only as many states per list as the original split."""
-    return prepare_assistance_frame(read_table(spark, root, "assistance"),
+    return prepare_assistance_frame(read_sheet(spark, root, "assistance", cfg),
                                     state_districts(spark, root, cfg), compat=True)
 
 
 def state_list_items(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Every comma-separated piece of every state list, trimmed, with its position."""
-    raw = read_table(spark, root, "assistance").select("entry_id", "ben_admin_1")
+    raw = read_sheet(spark, root, "assistance", cfg).select("entry_id", "ben_admin_1")
     items = split_to_rows(raw, "ben_admin_1", ",", strip=True, position_col="position")
     return items.select("entry_id", "position", F.col("ben_admin_1").alias("item"))
 
 
 def max_state_list_width(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Largest comma count among the state lists that survive cleaning."""
-    cleaned = clean_assistance(read_table(spark, root, "assistance"))
+    cleaned = clean_assistance(read_sheet(spark, root, "assistance", cfg))
     return cleaned.agg(strict_max(count_matches(F.col("ben_admin_1"), ",")).cast("int").alias("max_commas"))
 
 
@@ -97,7 +97,7 @@ def assistance_quarantine(spark: SparkSession, root: str, cfg: SituationConfig =
 
     The rows stay in the cleaned sheet with a null figure; this list reports them.
     """
-    raw = read_table(spark, root, "assistance")
+    raw = read_sheet(spark, root, "assistance", cfg)
     bad = raw.where(F.col("ben_actual").isNotNull() & ~is_plain_number(F.col("ben_actual"))) \
         .select("entry_id", "ben_actual", F.lit("actual_not_numeric").alias("reason"))
     target = out or fresh_folder(spark, "assistance_quarantine")
@@ -107,7 +107,7 @@ def assistance_quarantine(spark: SparkSession, root: str, cfg: SituationConfig =
 
 def assistance_by_partner_month(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Planned and reached beneficiaries per partner, modality and month, each entry once."""
-    cleaned = clean_assistance(read_table(spark, root, "assistance"))
+    cleaned = clean_assistance(read_sheet(spark, root, "assistance", cfg))
     return cleaned.groupBy("ben_partner", "ben_modality", F.col("ben_month").cast("date").alias("ben_month")) \
         .agg(F.count(F.lit(1)).alias("n_entries"), F.sum("ben_planned").alias("planned"),
              F.sum("ben_actual").alias("actual"))
@@ -121,7 +121,7 @@ def assistance_gap_by_state(spark: SparkSession, root: str, cfg: SituationConfig
     the gap is not inflated by the number of districts a state has.
     ``gap`` is null where nothing planned is known.
     """
-    cleaned = clean_assistance(read_table(spark, root, "assistance"))
+    cleaned = clean_assistance(read_sheet(spark, root, "assistance", cfg))
     states = F.filter(F.array_distinct(F.transform(split_items(F.col("ben_admin_1"), ","), strip_space)),
                       lambda s: s != F.lit(""))
     rows = cleaned.select(F.explode(states).alias("state"),
@@ -178,13 +178,13 @@ def prepare_field_updates_frame(updates: DataFrame, areas: DataFrame, compat: bo
 
 def prepare_field_updates(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Field updates expanded to one row per district."""
-    return prepare_field_updates_frame(read_table(spark, root, "field_updates"),
+    return prepare_field_updates_frame(read_sheet(spark, root, "field_updates", cfg),
                                        state_districts(spark, root, cfg))
 
 
 def prepare_field_updates_compat(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """As ``prepare_field_updates`` with the original untrimmed, width-limited split."""
-    return prepare_field_updates_frame(read_table(spark, root, "field_updates"),
+    return prepare_field_updates_frame(read_sheet(spark, root, "field_updates", cfg),
                                        state_districts(spark, root, cfg), compat=True)
 
 
@@ -206,7 +206,7 @@ def expand_displacement_frame(displacement: DataFrame, areas: DataFrame) -> Data
 
 
 def expand_displacement(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
-    return expand_displacement_frame(read_table(spark, root, "displacement"), state_districts(spark, root, cfg))
+    return expand_displacement_frame(read_sheet(spark, root, "displacement", cfg), state_districts(spark, root, cfg))
 
 
 def displacement_vs_incidents(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
@@ -215,7 +215,7 @@ def displacement_vs_incidents(spark: SparkSession, root: str, cfg: SituationConf
 
     ev = _events(spark, root, cfg, "admin1", "fatalities").where(F.col("admin1").isNotNull()).groupBy("admin1") \
         .agg(F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))
-    disp = read_table(spark, root, "displacement").select("displaced_adm1", "idp_total")
+    disp = read_sheet(spark, root, "displacement", cfg).select("displaced_adm1", "idp_total")
     merged = outer_merge(ev, disp, [("admin1", "displaced_adm1")])
     return merged.select(F.col("admin1").alias("state"), "idp_total",
                          F.coalesce(F.col("n_events"), F.lit(0)).cast("long").alias("n_events"),

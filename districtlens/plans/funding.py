@@ -21,7 +21,7 @@ from districtlens.operators.joins import outer_merge
 from districtlens.operators.ranking import rank_by
 from districtlens.operators.stacking import stack
 from districtlens.session import fresh_folder
-from districtlens.sources.readers import read_table
+from districtlens.sources.readers import read_export
 from districtlens.sources.schemas import EXTRACT_MEASURES
 
 # Output measure name for each pipeline measure, in output order.
@@ -69,7 +69,7 @@ def typed_lines_frame(lines: DataFrame) -> DataFrame:
 def typed_funding_lines(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                         quarantine: str | None = None) -> DataFrame:
     """Lines with both dates readable; the others are written to ``quarantine`` as delivered."""
-    raw = read_table(spark, root, "resourcing_lines", cfg.funding_format)
+    raw = read_export(spark, root, "resourcing_lines", cfg)
     dates_ok = day_first_date(F.col("data_extracted")).isNotNull() & day_first_date(F.col("period")).isNotNull()
     target = quarantine or fresh_folder(spark, "funding_quarantine")
     raw.where(~dates_ok).write.mode("overwrite").parquet(target)
@@ -86,7 +86,7 @@ def _status(rows: DataFrame, measures: dict[str, str], keys: list[str]) -> DataF
 
 def _selected_lines(spark: SparkSession, root: str, cfg: SituationConfig) -> DataFrame:
     """Country, period window and exclusions; a null commodity or budget line drops."""
-    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines", cfg.funding_format))
+    typed = typed_lines_frame(read_export(spark, root, "resourcing_lines", cfg))
     return typed.where((F.col("country") == F.lit(cfg.country))
                        & _range(F.col("period"), cfg.funding_period)
                        & (F.col("commodity") != F.lit(cfg.excluded_commodity))
@@ -106,7 +106,7 @@ def funding_status(spark: SparkSession, root: str, cfg: SituationConfig = DEFAUL
 
 def funding_status_newest(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Funding status of the newest readable extract of the country (not the ``x`` flag)."""
-    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines", cfg.funding_format))
+    typed = typed_lines_frame(read_export(spark, root, "resourcing_lines", cfg))
     newest = typed.where(F.col("country") == F.lit(cfg.country)).agg(F.max("data_extracted")).scalar()
     return funding_status_for(spark, root, newest, cfg)
 
@@ -128,14 +128,14 @@ def funding_gap_share(spark: SparkSession, root: str, cfg: SituationConfig = DEF
 
 def extract_dates(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Distinct extract dates of the pipeline, ascending, unreadable ones as one null last."""
-    lines = read_table(spark, root, "resourcing_lines", cfg.funding_format)
+    lines = read_export(spark, root, "resourcing_lines", cfg)
     return lines.select(day_first_date(F.col("data_extracted")).alias("data_extracted")).distinct() \
         .orderBy(F.asc_nulls_last("data_extracted"))
 
 
 def latest_flagged_snapshot(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Lines of the extract flagged ``x`` as latest, for the country and a period window."""
-    lines = read_table(spark, root, "resourcing_lines", cfg.funding_format).withColumn("period", day_first_date(F.col("period")))
+    lines = read_export(spark, root, "resourcing_lines", cfg).withColumn("period", day_first_date(F.col("period")))
     kept = lines.where((F.col("country") == F.lit(cfg.country)) & (F.col("latest_data") == F.lit("x"))
                        & _range(F.col("period"), cfg.flagged_period))
     return kept.select("country", "data_extracted", "period", "commodity", "transfer_modality", "wbs_element",
@@ -146,7 +146,7 @@ def latest_flagged_snapshot(spark: SparkSession, root: str, cfg: SituationConfig
 
 def extract_change(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Requirement and shortfall per budget line and period, each extract against the one before."""
-    typed = typed_lines_frame(read_table(spark, root, "resourcing_lines", cfg.funding_format))
+    typed = typed_lines_frame(read_export(spark, root, "resourcing_lines", cfg))
     rows = typed.where((F.col("country") == F.lit(cfg.country)) & F.col("data_extracted").isNotNull()
                        & F.col("period").isNotNull())
     agg = rows.groupBy("data_extracted", "wbs_element", "period").agg(
@@ -192,15 +192,44 @@ def funding_status_alt_frame(extract: DataFrame, cfg: SituationConfig = DEFAULT,
 
 
 def funding_status_alt(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
-    return funding_status_alt_frame(read_table(spark, root, "resourcing_extract"), cfg)
+    return funding_status_alt_frame(read_export(spark, root, "resourcing_extract", cfg), cfg)
 
 
 def funding_status_alt_compat(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """As ``funding_status_alt`` with the original day zero, two days late."""
-    return funding_status_alt_frame(read_table(spark, root, "resourcing_extract"), cfg,
+    return funding_status_alt_frame(read_export(spark, root, "resourcing_extract", cfg), cfg,
                                     origin=COMPAT_SERIAL_ORIGIN)
 
 
+def funding_exports_compared(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """Requirement and shortfall of the implementation plan as both funding exports give them, and how they differ.
+
+    One row per commodity, modality and month found in either the pinned
+    pipeline extract or the alternative export, over the months that both
+    cover. Unknown values are skipped, and a total without any known value is null.
+    """
+    months = max(cfg.funding_period[0], cfg.alt_period[0]), min(cfg.funding_period[1], cfg.alt_period[1])
+    lines = _selected_lines(spark, root, cfg).where(F.col("data_extracted") == F.lit(cfg.pinned_extract).cast("date"))
+    extract = read_export(spark, root, "resourcing_extract", cfg).withColumnRenamed("transfer_item", "commodity")
+    day = spreadsheet_day(F.col("period_date_format"), extract.schema["period_date_format"].dataType, cfg.serial_origin)
+    extract = extract.withColumn("period", day).where(
+        (F.col("recipient_key") == cfg.country_code) & (F.col("commodity") != cfg.excluded_commodity)
+        & (F.col("wbs_element") != cfg.excluded_budget_line))
+    measures = [f"{side}_{name}" for side in ("first", "second") for name in ("total", "shortfall")]
+
+    def part(rows: DataFrame, side: str, sources: dict[str, str]) -> DataFrame:
+        own = {f"{side}_{name}": F.col(sources[f"ip_{name}"]) for name in ("total", "shortfall")}
+        return rows.where(_range(F.col("period"), months)).select(
+            "commodity", recode(F.col("transfer_modality"), dict(cfg.modality_aliases)).alias("transfer_modality"),
+            month_start(F.col("period")).alias("month"),
+            *[own.get(name, F.lit(None).cast("double")).alias(name) for name in measures])
+
+    totals = part(lines, "first", STATUS_MEASURES).unionByName(part(extract, "second", ALT_MEASURES)) \
+        .groupBy("commodity", "transfer_modality", "month").agg(*[F.sum(name).alias(name) for name in measures])
+    return totals.select("*", (F.col("second_total") - F.col("first_total")).alias("total_diff"),
+                         (F.col("second_shortfall") - F.col("first_shortfall")).alias("shortfall_diff"))
+
+
 def funding_by_modality_month(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Implementation-plan requirement of the alternative status per modality and month."""
     return funding_status_alt(spark, root, cfg).groupBy("transfer_modality", "period") \
@@ -211,7 +240,7 @@ def funding_by_modality_month(spark: SparkSession, root: str, cfg: SituationConf
 
 def donor_totals(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Confirmed contributions per top-level donor for the country and year, largest first."""
-    rows = read_table(spark, root, "contributions", cfg.funding_format).where(
+    rows = read_export(spark, root, "contributions", cfg).where(
         (F.col("Recipient_Country_Code") == F.lit(cfg.country_code))
         & (F.col("Contribution_Year") == F.lit(cfg.contribution_year)))
     out = rows.groupBy(F.col("Top_Level_Donor_Name").alias("Donor_Name")) \
@@ -229,7 +258,7 @@ def donor_share_rank(spark: SparkSession, root: str, cfg: SituationConfig = DEFA
 
 def donor_year_over_year(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Contributions per donor and year with the change from the donor's previous year."""
-    rows = read_table(spark, root, "contributions", cfg.funding_format).where(
+    rows = read_export(spark, root, "contributions", cfg).where(
         F.col("Recipient_Country_Code") == F.lit(cfg.country_code))
     yearly = rows.groupBy(strip_space(F.col("Top_Level_Donor_Name")).alias("donor"),
                           F.col("Contribution_Year").alias("year")) \
@@ -242,7 +271,7 @@ def donor_year_over_year(spark: SparkSession, root: str, cfg: SituationConfig =
 
 
 def _forecast_rows(spark: SparkSession, root: str, cfg: SituationConfig) -> DataFrame:
-    return read_table(spark, root, "opportunities", cfg.funding_format).where(
+    return read_export(spark, root, "opportunities", cfg).where(
         (F.col("Country_Code") == F.lit(cfg.country_code))
         & (F.col("Contribution_Year") == F.lit(cfg.contribution_year))
         & (F.col("Forecast_Or_Contribution") == F.lit("Forecast"))
@@ -452,3 +481,26 @@ SELECT * FROM ({FUNDING_STATUS_SQL})
 UNION ALL BY NAME SELECT * FROM ({DONOR_TOTALS_SQL})
 UNION ALL BY NAME SELECT * FROM ({FORECAST_TOTAL_SQL})
 """
+
+FUNDING_EXPORTS_COMPARED_SQL = f"""
+WITH lines AS (
+  SELECT commodity, transfer_modality, period, requirements_implementation_plan_resourcing AS first_total,
+         shortfalls_implementation_plan_resourcing AS first_shortfall
+  FROM ({TYPED_LINES_SQL})
+  WHERE country = 'Nerovia' AND data_extracted = DATE '2021-07-19'
+    AND commodity <> 'Fortified Paste' AND wbs_element <> 'XN01.08.041.CPA2'
+), extract AS (
+  SELECT transfer_item AS commodity, transfer_modality,
+         DATE '1899-12-30' + CAST(floor(period_date_format) AS INTEGER) AS period,
+         requirements_impl_plan_resourcing AS second_total, shortfalls_impl_plan_resourcing AS second_shortfall
+  FROM resourcing_extract
+  WHERE recipient_key = 'XN' AND transfer_item <> 'Fortified Paste' AND wbs_element <> 'XN01.08.041.CPA2'
+), both_exports AS (SELECT * FROM lines UNION ALL BY NAME SELECT * FROM extract),
+totals AS (
+  SELECT commodity, CASE transfer_modality WHEN 'CBT and Commodity Voucher' THEN 'C&V' ELSE transfer_modality END
+           AS transfer_modality, CAST(date_trunc('month', period) AS DATE) AS month, sum(first_total) AS first_total,
+         sum(first_shortfall) AS first_shortfall, sum(second_total) AS second_total, sum(second_shortfall) AS second_shortfall
+  FROM both_exports WHERE period BETWEEN DATE '2021-08-01' AND DATE '2021-12-31' GROUP BY 1, 2, 3
+)
+SELECT *, second_total - first_total AS total_diff, second_shortfall - first_shortfall AS shortfall_diff FROM totals
+"""

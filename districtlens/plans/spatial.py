@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.text import split_items, strip_space
 from districtlens.operators.spatial import locate_points
+from districtlens.operators.fuzzy import nearest_names
 from districtlens.plans.areas import districts
 from districtlens.plans.incidents import PREPARED_INCIDENTS_SQL, current_events, numbered_events
 from districtlens.session import fresh_folder
-from districtlens.sources.readers import read_table
+from districtlens.sources.readers import read_sheet, read_table
 
 
 def assign_pcode(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
@@ -54,21 +55,42 @@ def _checked(frame: DataFrame, source: str, column: str, level: str, value) -> D
                         F.lit(level).alias("level"), value.alias("value"))
 
 
+def _area_names(spark: SparkSession, root: str, cfg: SituationConfig) -> DataFrame:
+    """``level, value``: the names of the country's states (``adm1``) and districts (``adm2``)."""
+    ref = districts(spark, root).where(F.col("iso3") == F.lit(cfg.iso3))
+    return ref.select(F.lit("adm1").alias("level"), F.col("adm1_name").alias("value")) \
+        .unionByName(ref.select(F.lit("adm2").alias("level"), F.col("adm2_name").alias("value"))).distinct()
+
+
 def unmatched_area_names(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
                          out: str | None = None) -> DataFrame:
     """Area names in the feeds and sheets that match no state or district, with row counts.
 
     The list is written to ``out`` (a fresh folder by default) and read back.
     """
-    ref = districts(spark, root).where(F.col("iso3") == F.lit(cfg.iso3))
-    names = ref.select(F.lit("adm1").alias("level"), F.col("adm1_name").alias("value")) \
-        .unionByName(ref.select(F.lit("adm2").alias("level"), F.col("adm2_name").alias("value"))).distinct()
+    return _unmatched(spark, root, cfg, out).select("source", "column", "value", "n_rows")
+
+
+def area_name_suggestions(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """The nearest states or districts for each area name that matches none, to correct the sheets and feeds.
+
+    Equally near names all appear; a name that is near none has one row without a suggestion.
+    """
+    unmatched = _unmatched(spark, root, cfg)
+    near = nearest_names(unmatched.select("level", "value"),
+                         _area_names(spark, root, cfg).where("value is not null").withColumnRenamed("value", "name"))
+    return unmatched.join(near, ["level", "value"], "left").select("source", "column", "value", "suggestion", "edits", "n_rows")
+
+
+def _unmatched(spark: SparkSession, root: str, cfg: SituationConfig, out: str | None = None) -> DataFrame:
+    """``level, source, column, value, n_rows`` of the names that match none, written to ``out`` and read back."""
+    names = _area_names(spark, root, cfg)
 
     events = current_events(read_table(spark, root, "incidents"), cfg, ("admin1", "admin2"))
-    ben = read_table(spark, root, "assistance")
-    upd = read_table(spark, root, "field_updates")
-    disp = read_table(spark, root, "displacement")
-    routes = read_table(spark, root, "supply_routes")
+    ben = read_sheet(spark, root, "assistance", cfg)
+    upd = read_sheet(spark, root, "field_updates", cfg)
+    disp = read_sheet(spark, root, "displacement", cfg)
+    routes = read_sheet(spark, root, "supply_routes", cfg)
 
     def items(frame, col):
         # A list naming one state twice still counts as one row carrying it.
@@ -90,7 +112,7 @@ def unmatched_area_names(spark: SparkSession, root: str, cfg: SituationConfig =
     ]
     checked = reduce(lambda a, b: a.unionByName(b), parts)
     unmatched = checked.where(F.col("value").isNotNull()).join(names, ["level", "value"], "left_anti")
-    counts = unmatched.groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = unmatched.groupBy("level", "source", "column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     target = out or fresh_folder(spark, "unmatched_area_names")
     counts.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

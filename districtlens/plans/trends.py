@@ -15,7 +15,7 @@ from districtlens.plans.areas import state_districts
 from districtlens.plans.assistance import expand_displacement, prepare_assistance, prepare_field_updates
 from districtlens.plans.incidents import current_events
 from districtlens.session import materialize
-from districtlens.sources.readers import read_table, scan_events
+from districtlens.sources.readers import read_sheet, read_table, scan_events
 
 
 def month_end_totals(versions: DataFrame, key: str, newest: Sequence[str], group: str, values: dict[str, Column],
@@ -62,12 +62,36 @@ def reporting_triangle(spark: SparkSession, root: str, cfg: SituationConfig = DE
                         (F.col("count") / at_last).alias("completeness"))
 
 
+def event_nowcast(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """How many events each month will have once late reports are in, as estimated at each month's end.
+
+    At a month's end, earlier months show by what factor the events known so
+    many months after they happened grew in the month after. Their counts are added up before dividing, and
+    the factors that are still to come multiply what is known. Only what was
+    delivered by ``as_of`` counts. Ages that no month has yet passed are taken to add nothing.
+    """
+    known = materialize(reporting_triangle(spark, root, cfg).select("event_month", "as_of", "n_events")
+                        .withColumn("month", month_start(F.col("as_of"))), "known-events")
+    known = known.withColumn("age", F.months_between("month", "event_month").cast("int"))
+    after = F.lead(F.struct("month", "n_events")).over(Window.partitionBy("event_month").orderBy("month"))
+    grown = known.withColumn("after", after).where(F.col("after.month") == F.add_months("month", 1))
+    # A month's growth is known at all later month ends.
+    seen = F.sequence("after.month", known.agg(F.max("month")).scalar(), F.expr("interval 1 month"))
+    factors = grown.select("age", "n_events", F.col("after.n_events").alias("then"), F.explode(seen).alias("month")) \
+        .groupBy("month", "age").agg(F.log(F.sum("then") / F.sum("n_events")).alias("growth"))
+    to_come = Window.partitionBy("month").orderBy(F.desc("age"))
+    growth = factors.select("month", "age", F.sum("growth").over(to_come).alias("growth"))
+    expected = F.col("n_events") * F.exp(F.coalesce("growth", F.lit(0.0)))
+    return known.join(growth, ["month", "age"], "left").select(
+        "event_month", "as_of", "n_events", F.greatest(expected, F.col("n_events").cast("double")).alias("n_expected"))
+
+
 def displacement_trend(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
     """Displaced people per state at each month's end, and the change from the month before.
 
     A site counts with its latest known headcount until it is counted again.
     """
-    sites = read_table(spark, root, "displacement_sites").withColumn(
+    sites = read_sheet(spark, root, "displacement_sites", cfg).withColumn(
         "month", month_start(F.col("assessed_on").cast("date")))
     counts = sites.where("idp_count is not null").select(
         "site_id", "month", "assessed_on", "assessment_id", "idp_count",
@@ -91,7 +115,7 @@ def access_updates_vs_deliveries(spark: SparkSession, root: str, cfg: SituationC
         return F.trunc(F.col(day).cast("date"), "week")
 
     statuses = {"delivered": "Delivered", "in_transit": "In transit", "cancelled": "Cancelled"}
-    routes = read_table(spark, root, "supply_routes") \
+    routes = read_sheet(spark, root, "supply_routes", cfg) \
         .where(F.col("sc_status").isin(*statuses.values()) & F.col("sc_destination").isNotNull()) \
         .select(F.col("sc_destination").alias("district"), week("sc_dispatch_date").alias("week"), "sc_status")
     moved = routes.where("week is not null").groupBy("district", "week").agg(
@@ -132,7 +156,7 @@ def district_month_panel(spark: SparkSession, root: str, cfg: SituationConfig =
 
     entries = prepare_assistance(spark, root, cfg).select(
         "entry_id", "ben_admin_2", "ben_month", "ben_planned", "ben_actual").dropDuplicates(["entry_id", "ben_admin_2"])
-    routes = read_table(spark, root, "supply_routes").where(F.col("sc_status") == "Delivered")
+    routes = read_sheet(spark, root, "supply_routes", cfg).where(F.col("sc_status") == "Delivered")
     every = names.unionByName(spark.createDataFrame([(None,)], "name string")).select(F.col("name").alias("admin2"))
     parts = [
         every.select("admin2", months, F.lit(0).cast("long").alias("n_events"), F.lit(0).cast("long").alias("n_updates")),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from districtlens.config import SituationConfig
 from districtlens.functions.dates import iso_date
 from districtlens.functions.text import strip_space
 from districtlens.sources.schemas import GEOMETRY, SCHEMAS
@@ -31,6 +32,18 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_sheet(spark: SparkSession, root: str, name: str, cfg: SituationConfig) -> DataFrame:
+    """A hand-kept sheet with its declared schema, from wherever and however ``cfg`` says that sheets are delivered."""
+    if cfg.sheet_format == "csv":
+        return scan_named_table(spark, cfg.csv_root or root, name, SCHEMAS[name])
+    return read_table(spark, root, name, cfg.sheet_format)
+
+
+def read_export(spark: SparkSession, root: str, name: str, cfg: SituationConfig) -> DataFrame:
+    """A funding export with its declared schema, from wherever and however ``cfg`` says that exports are delivered."""
+    return read_table(spark, cfg.csv_root or root if cfg.funding_format == "csv" else root, name, cfg.funding_format)
+
+
 def scan_events(events: DataFrame, country: str, start: str, end: str | None = None,
                 date_col: str = "event_date", country_col: str = "country") -> DataFrame:
     """One country's events dated ``start``..``end`` inclusive; ``end=None`` is the run date.
@@ -79,13 +92,13 @@ def scan_named_table(spark: SparkSession, root: str, name: str, schema: T.Struct
     """One sheet of a hand-kept collection, one folder per sheet.
 
     Text cells are stripped of surrounding white space and blank text becomes
-    null, as spreadsheet readers do.
+    null, as spreadsheet readers do. Any other text stays, ``NA`` too.
     """
     path = f"{root}/{name}"
     if fmt == "parquet":
         frame = spark.read.schema(schema).parquet(path)
     else:
-        frame = scan_csv(spark, path, schema)
+        frame = scan_csv(spark, path, schema, missing="")
     cleaned = []
     for field in schema.fields:
         col = F.col(field.name)
@@ -95,11 +108,11 @@ def scan_named_table(spark: SparkSession, root: str, name: str, schema: T.Struct
     return frame.select(*cleaned)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, missing: str = "NA") -> DataFrame:
     """CSV with a header, typed by ``schema``; columns are found by name, in any order.
 
     Every cell is first read as text so that blank text stays ``""`` (a blank
-    commodity is a value, not a missing one) and only the literal ``NA`` is
+    commodity is a value, not a missing one) and only the text ``missing`` is
     missing. Non-text columns are then converted with ``try_cast``: a cell that
     does not convert becomes null instead of failing the job.
     """
@@ -110,7 +123,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         text = F.coalesce(F.col(field.name), F.lit(""))
-        text = F.when(text == F.lit("NA"), F.lit(None).cast("string")).otherwise(text)
+        text = F.when(text == F.lit(missing), F.lit(None).cast("string")).otherwise(text)
         if isinstance(field.dataType, T.StringType):
             cols.append(text.alias(field.name))
         else:
