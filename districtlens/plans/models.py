@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.text import letter_words
 from districtlens.operators.graph import connected_components
+from districtlens.operators.similar import similar_links
 from districtlens.plans.incidents import _district_month_grid, current_events
 from districtlens.session import materialize
 from districtlens.sources.readers import read_table
@@ -77,20 +78,42 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
             F.array_distinct(letter_words(F.col("report_text"))),
         lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w"))))
         .getField("w").alias("words")).where(F.size("words") > 0)
-    reports = reports.withColumn("same", F.sha2(
-        F.concat_ws(" ", "event_date", "admin2", F.concat_ws(" ", "words")), 256))
+    # As JSON, so that a place and its words can't be taken for another place with fewer words.
+    reports = reports.withColumn("same", F.sha2(F.to_json(F.struct("event_date", "admin2", "words")), 256))
     sets = materialize(reports.groupBy("same", "event_date", "admin2", "words").agg(
         F.min("report_id").alias("node"), F.count(F.lit(1)).alias("reports")), "report_words")
     size = F.size("words")
-    listed = sets.select("event_date", "admin2", "node", "words", F.explode(
+    listed = sets.select("node", "event_date", "admin2", F.explode(
         F.slice("words", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)).alias("word"))
-    other = listed.select("event_date", "admin2", "word", F.col("node").alias("dst"), F.col("words").alias("others"))
-    shared = F.size(F.array_intersect("words", "others"))
-    edges = listed.join(other, ["event_date", "admin2", "word"]).where(
-        (F.col("node") < F.col("dst")) & (shared * 5 >= (size + F.size("others") - shared) * 4)) \
-        .select(F.col("node").alias("src"), "dst").distinct()
+    edges = similar_links(listed.select(F.struct("event_date", "admin2", "word").alias("list"), "node"),
+                          sets.select("node", F.col("words").alias("items")), least_percent=80)
     groups = sets.select("same", "node", "reports").join(connected_components(edges), "node", "left") \
         .withColumn("group_id", F.coalesce("component", "node"))
     sizes = groups.groupBy("group_id").agg(F.sum("reports").alias("group_size")).where("group_size > 1")
     return reports.select("report_id", "same").join(groups.select("same", "group_id"), "same") \
         .join(sizes, "group_id").select("report_id", "group_id", "group_size")
+
+
+def reports_missing_from_feed(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """Incidents that partners reported but the event feed lacks, one row for each group of reports.
+
+    The feed knows a group if it has an event in the same district, at most
+    a day off, that shares an actor with one of the group's reports.
+    """
+    reports = read_table(spark, root, "partner_reports").drop("report_text", "event_type")
+    events = current_events(read_table(spark, root, "incidents"), cfg, ("admin2", "event_date", "actor1", "actor2"))
+
+    def named(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns, "admin2", "event_date", F.explode(F.array("actor1", "actor2")).alias("actor")) \
+            .where("actor is not null and admin2 is not null")
+
+    around = F.explode(F.sequence(F.date_sub("event_date", 1), F.date_add("event_date", 1)))
+    known = named(reports, "report_id").withColumn("event_date", around) \
+        .join(named(events).distinct(), ["admin2", "event_date", "actor"], "left_semi") \
+        .select("report_id", F.lit(True).alias("known")).distinct()
+    groups = near_duplicate_incidents(spark, root, cfg).select("report_id", "group_id").distinct()
+    return reports.join(groups, "report_id", "left").join(known, "report_id", "left") \
+        .groupBy(F.coalesce("group_id", "report_id").alias("group_id")).agg(
+            F.min("event_date").alias("event_date"), F.min("admin2").alias("admin2"), F.count(F.lit(1)).alias("n_reports"),
+            F.count_distinct("outlet").alias("n_outlets"), F.min("received_at").alias("first_received"),
+            F.max("known").alias("known")).where("known is null").drop("known")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +175,76 @@ def district_month_panel(spark: SparkSession, root: str, cfg: SituationConfig =
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.where(F.col("month").between(first, last)).groupBy("admin2", "month") \
         .agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def displacement_response_time(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """How long after displacement is reported in a district the next supplies leave for it.
+
+    One row per update and district. Updates and routes are first reduced to days, so the search for
+    the next delivery orders at most a calendar of days for each district.
+    """
+    updates = prepare_field_updates(spark, root, cfg).where("update_category = 'Displacement'") \
+        .select("update_id", F.col("update_adm_2").alias("district"), "update_date").distinct()
+    deliveries = read_sheet(spark, root, "supply_routes", cfg).where(F.col("sc_status").isin("Delivered", "In transit")) \
+        .groupBy(F.col("sc_destination").alias("district"), F.col("sc_dispatch_date").cast("date").alias("response_date")) \
+        .agg(F.count(F.lit(1)).alias("n_routes"), F.sum("sc_quantity_mt").alias("quantity_mt")) \
+        .where("response_date is not null and district is not null")
+    days = updates.select("district", F.col("update_date").alias("day")).distinct().unionByName(
+        deliveries.select("district", F.col("response_date").alias("day"), F.struct("response_date", "n_routes", "quantity_mt")
+                          .alias("delivery")), allowMissingColumns=True)
+    ahead = Window.partitionBy("district").orderBy(F.unix_date("day")).rangeBetween(0, Window.unboundedFollowing)
+    following = days.withColumn("next", F.first("delivery", ignorenulls=True).over(ahead)).where("delivery is null") \
+        .select("district", F.col("day").alias("update_date"), "next.*")
+    return updates.join(following, ["district", "update_date"], "left").select(
+        "update_id", "district", "update_date", "response_date", F.datediff("response_date", "update_date").alias("days"),
+        F.coalesce("n_routes", F.lit(0)).alias("n_routes"), "quantity_mt")
+
+
+def level_stretches(counts: np.ndarray, cut_price: float) -> list[int]:
+    """Where to cut a series of counts into stretches of an even level: the first index of each stretch.
+
+    Minimises the sum of ``-2 S ln(S / L)`` over stretches with S events in L steps, plus ``cut_price`` for each cut.
+    Of scores that are equal up to rounding, fewer cuts win, then the earlier first differing cut.
+    """
+    total, best = np.concatenate([[0], np.cumsum(counts)]), [(-cut_price, ())]
+    for end in range(1, len(total)):
+        events, steps = total[end] - total[:end], end - np.arange(end)
+        fit = -2 * events * np.log(np.maximum(events, 1) / steps)
+        scores = np.array([score for score, _ in best]) + fit + cut_price
+        near = np.flatnonzero(scores <= scores.min() + 1e-7)
+        starts = min(((*best[i][1], int(i)) for i in near), key=lambda cuts: (len(cuts), cuts))
+        best.append((scores.min(), starts))
+    return list(best[-1][1])
+
+
+def event_change_points(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT) -> DataFrame:
+    """When each district's weekly number of events shifted, and by how much.
+
+    Each district's series of whole weeks is cut into stretches with an even
+    level, where a cut must pay for itself. Events are counted by district and
+    week first, so a task handles one number a week for a district.
+    """
+    events = materialize(current_events(read_table(spark, root, "incidents"), cfg, ("admin2", "event_date"))
+                         .where("admin2 is not null and event_date is not null").groupBy("admin2", "event_date")
+                         .agg(F.count(F.lit(1)).alias("events")), "daily-events")
+    ends = events.agg(F.min("event_date"), F.max("event_date")).first()
+    schema = "admin2 string, start_week date, end_week date, n_events long, weekly_mean double, change double"
+    if ends[0] is None:
+        return spark.createDataFrame([], schema)
+    first = ends[0] + timedelta(days=-ends[0].weekday() % 7)
+    weeks = max(0, ((ends[1] - first).days + 1) // 7)
+    weekly = events.withColumn("week", F.floor(F.datediff("event_date", F.lit(first)) / 7).cast("int")) \
+        .where(F.col("week").between(0, weeks - 1)).groupBy("admin2", "week").agg(F.sum("events").alias("events"))
+
+    def stretches(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(weeks, "int64")
+        counts[rows["week"]] = rows["events"]
+        starts, out, before = level_stretches(counts, 3 * np.log(weeks)), [], None
+        for start, end in zip(starts, [*starts[1:], weeks]):
+            mean = counts[start:end].sum() / (end - start)
+            out.append((rows["admin2"].iloc[0], first + timedelta(weeks=start), first + timedelta(weeks=end - 1),
+                        counts[start:end].sum(), mean, None if before is None else mean - before))
+            before = mean
+        return pd.DataFrame(out, columns=["admin2", "start_week", "end_week", "n_events", "weekly_mean", "change"])
+
+    return weekly.groupBy("admin2").applyInPandas(stretches, schema)
