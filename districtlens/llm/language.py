@@ -9,8 +9,6 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,28 +76,30 @@ class LanguageModel:
         return language, min(sure, surer)
 
 
-def fit_duels(rows: DataFrame, column: str) -> Duels:
-    """Train a machine for each pair of values of ``column`` on the ``features`` of ``rows``."""
-    classes = sorted(r[0] for r in rows.select(column).distinct().collect())
-    duels = Duels(classes, list(combinations(range(len(classes)), 2)))
-    fitted = []
-    for first, second in duels.pairs:
-        pair = rows.where(F.col(column).isin(classes[first], classes[second])) \
-            .withColumn("label", (F.col(column) == classes[first]).cast("double"))
-        machine = LinearSVC(maxIter=20, regParam=1e-4, standardization=False)
-        fitted.append(machine.fit(pair.select("features", "label")))
-    if fitted:
-        duels.weights = np.stack([model.coefficients.toArray() for model in fitted])
-        duels.offsets = np.array([model.intercept for model in fitted])
-    return duels
+def linear_machine(features: np.ndarray, first: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights and offset of a linear support vector machine that is positive for the rows in ``first``.
+
+    Minimises the mean squared hinge loss plus the penalty on the weights'
+    squares by accelerated gradient steps. Rows have length one, which bounds the safe step.
+    """
+    rows, signs = np.column_stack([features, np.ones(len(features), features.dtype)]), np.where(first, 1, -1).astype(features.dtype)
+    share = np.where(first, 0.5 / max(1, first.sum()), 0.5 / max(1, (~first).sum())).astype(features.dtype)  # both sides weigh the same
+    shrink = np.full(rows.shape[1], penalty, features.dtype)
+    shrink[-1] = 0
+    now = ahead = np.zeros(rows.shape[1], features.dtype)
+    for step in range(steps):
+        short = np.maximum(0, 1 - signs * (rows @ ahead))
+        after = ahead - ((-2 * share * signs * short) @ rows + shrink * ahead) / 4.1
+        ahead, now = after + step / (step + 3) * (after - now), after
+    return now[:-1].astype("float64"), float(now[-1])
 
 
 def training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """Up to ``rows_per_language`` rows of ``doc_id, text, lang`` for each language, the same in every run."""
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id", "text"), 11) / float(1 << 53)
     few = labelled.join(F.broadcast(counts), "lang") \
-        .where(draw * F.col("rows") < 1.2 * rows_per_language).withColumn("draw", draw)
+        .where(draw * F.col("rows") < 1.2 * rows_per_language + 50).withColumn("draw", draw)
     first = Window.partitionBy("lang").orderBy("draw", "doc_id")
     return few.withColumn("place", F.row_number().over(first)) \
         .where(F.col("place") <= rows_per_language).select("text", "lang")
@@ -110,27 +110,48 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000,
     """Learn from ``doc_id, text, lang``; rows without a language or a letter are left out.
 
     The machines are trained on a sample of at most ``rows_per_language``
-    whole texts of each language, which is plenty for their 4,096 features.
+    whole texts of each language, which is plenty for their 4,096 features. One
+    job trains all of them, each in a task of its own.
     """
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(byte_trigrams)
-
-    @F.pandas_udf("string")
-    def family(codes: pd.Series) -> pd.Series:
-        return codes.map(lambda code: family_of.get(code, f"={code}"))
+        return texts.map(lambda text: byte_trigrams(text).astype("float32").tobytes())
 
     lettered = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = materialize(training_sample(lettered, rows_per_language).select(
-        "lang", family("lang").alias("family"), features("text").alias("features")), "language-sample") \
-        .withColumn("features", array_to_vector("features"))
-    found = sorted(r[0] for r in sample.select("family").distinct().collect())
-    if not found:
+    sample = materialize(training_sample(lettered, rows_per_language).select("lang", features("text").alias("features")),
+                         "language-sample")
+    members: dict[str, list[str]] = {}
+    for code, in sorted(sample.select("lang").distinct().collect()):
+        members.setdefault(family_of.get(code, f"={code}"), []).append(code)
+    if not members:
         return LanguageModel(None, {})
-    return LanguageModel(fit_duels(sample, "family"),
-                         {name: fit_duels(sample.where(F.col("family") == name), "lang") for name in found})
+
+    def duels(classes: list[str]) -> Duels:
+        return Duels(classes, list(combinations(range(len(classes)), 2)))
+
+    between, within = duels(sorted(members)), {name: duels(codes) for name, codes in members.items()}
+    contests = [(group, first, second) for group in (between, *within.values()) for first, second in group.pairs]
+    sides = [(number, code, name == group.classes[first])
+             for number, (group, first, second) in enumerate(contests) for name in (group.classes[first], group.classes[second])
+             for code in (members[name] if group is between else [name])]
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        table = np.stack([np.frombuffer(value, "float32") for value in rows["features"]])
+        weights, offset = linear_machine(table, rows["first"].to_numpy("bool"))
+        return pd.DataFrame([(rows["contest"].iloc[0], weights.tobytes(), offset)], columns=["contest", "weights", "offset"])
+
+    if contests:
+        table = sample.sparkSession.createDataFrame(sides, "contest int, lang string, first boolean")
+        fitted = {row.contest: row for row in sample.join(F.broadcast(table), "lang").groupBy("contest").applyInPandas(
+            fit, "contest int, weights binary, offset double").collect()}
+        for group in (between, *within.values()):
+            own = [fitted[number] for number, contest in enumerate(contests) if contest[0] is group]
+            if own:
+                group.weights = np.stack([np.frombuffer(row.weights) for row in own])
+                group.offsets = np.array([row.offset for row in own])
+    return LanguageModel(between, within)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text",
