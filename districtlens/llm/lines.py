@@ -363,19 +363,11 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
         .groupBy(F.col("doc_id").alias(owner), F.col("row").alias(owner_row)).agg(F.collect_set("number").alias(gone))
     removed = broadcast_if_small(materialize(removed, "removed-lines"))
 
-    @F.pandas_udf("string")
-    def cleaned(texts: pd.Series, removed_numbers: pd.Series) -> pd.Series:
-        def clean(text, numbers):
-            if text is None or numbers is None:
-                return text
-            numbers = set(numbers)
-            return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in numbers)
-
-        release_memory()
-        return pd.Series([clean(text, numbers) for text, numbers in zip(texts, removed_numbers)], dtype="object")
-
+    every = F.split("text", "\n", -1)
+    staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone), lambda number: F.get(every, number))
+    cleaned = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(staying, "\n"))
     joined = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col(owner)) & (F.col(row) == F.col(owner_row)), "left")
-    return joined.withColumn("text", cleaned("text", gone)).select(
+    return joined.withColumn("text", cleaned).select(
         *documents.columns, F.coalesce(F.size(gone), F.lit(0)).alias(unused_name(documents, "removed_lines")))
 
 
