@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Sequence
+from collections.abc import Callable
+from typing import Any, Sequence, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from districtlens.session import materialize
 
 
+KEPT: dict[str, Any] = {}
+T = TypeVar("T")
+
+
 def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str], value: str | None,
                   name: str) -> DataFrame:
     """``frame`` plus ``name``: the sum of ``value`` over the rows before this one in its group.
@@ -71,11 +76,22 @@ def bound_text_batches(spark: SparkSession, rows: int = 2000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def release_memory() -> None:
-    """Give the memory that Arrow keeps for later batches back to the system.
+def kept_by_worker(key: str, make: Callable[[], T]) -> T:
+    """What ``make`` gives, kept for the next tasks of this Python worker until it does other work."""
+    if key not in KEPT:
+        KEPT.clear()
+        KEPT[key] = make()
+    return KEPT[key]
+
+
+def release_memory(done: bool = True) -> None:
+    """Give the memory that Arrow keeps for later batches back to the system, and drop what earlier work has kept.
 
     For use in Python workers once they have read texts: Spark keeps idle workers, and each would hold some 100 MB.
+    Where the next task is likely to need what is kept, ``done`` is false.
     """
+    if done:
+        KEPT.clear()
     pa.default_memory_pool().release_unused()
 
 

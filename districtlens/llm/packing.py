@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches, release_memory
+from districtlens.llm.ordering import bound_text_batches, kept_by_worker, release_memory
 from districtlens.session import materialize
 
 
@@ -98,7 +98,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, end = ChunkIds(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
+        # Tasks after the first one start with the frequent words.
+        chunks = kept_by_worker(f"ids of {tokenizer_file}", lambda: ChunkIds(tokenizer_file))
         for batch in batches:
             rows = []
             texts = (text.as_py() or "" for text in batch["text"])
@@ -112,7 +114,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, limit: int, end_id:
                 [pa.array(column, kind) for column, kind in zip(
                     zip(*rows) if rows else [[]] * 5, (id_type, pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
-        release_memory()
+        release_memory(done=False)
 
     bound_text_batches(documents.sparkSession)
     id_name = documents.schema["doc_id"].dataType
