@@ -78,7 +78,7 @@ class ChunkIds(dict):
         return (b"".join(map(self.__getitem__, chunks)) for chunks in split)
 
 
-def text_runs(texts: Iterable[str], most_chars: int = 4_000_000) -> Iterator[list[str]]:
+def text_runs(texts: Iterable[str], most_chars: int = 1_000_000) -> Iterator[list[str]]:
     """``texts`` in runs of about ``most_chars`` characters, which bounds the memory that splitting them takes."""
     run, chars = [], 0
     for text in texts:
