@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from districtlens.llm.lines import MIX, WordHasher
 from districtlens.llm.ordering import bound_text_batches, release_memory
+from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
 
@@ -142,7 +143,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int, minhash
 
     likely = materialize(pairs.join(side("src", "left", "signature", sets), "src").join(
         side("dst", "right", "signature", sets), "dst").where(near("left", "right", minhasher)).select("src", "dst"), "likely-pairs")
-    ends = likely.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # The sets are large, so they should not be shuffled to find the few that are needed.
+    ends = broadcast_if_small(materialize(likely.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "pair-ends"))
     whole = materialize(sets.join(ends, "node", "left_semi").select("node", "shingles"), "whole-sets")
     common = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - common
@@ -223,7 +225,8 @@ def link_sets(sets: DataFrame, least_percent: int, minhasher: MinHasher) -> Data
                       "led-members")
     still_open = materialize(led.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("led").alias("settled"))
                              .where("members > 1 and not settled").select("band"), "open-bands")
-    crowd = materialize(led.join(still_open, "band", "left_semi").join(sets.select("node", "shingles"), "node"), "crowds")
+    crowd = broadcast_if_small(materialize(led.join(still_open, "band", "left_semi"), "crowd-members"))
+    crowd = materialize(sets.select("node", "shingles").join(crowd, "node"), "crowds")
     return links.unionByName(materialize(links_left_open(crowd, least_percent), "crowd-links"))
 
 
@@ -243,7 +246,7 @@ def near_duplicate_sets(documents: DataFrame, shingle_words: int = 5, least_perc
     firsts = materialize(described.where("node is not null").groupBy("node").agg(
         F.min("place").alias("place"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
     copies = materialize(described.where("node is not null").select("place").join(firsts, "place", "left_anti"), "copies")
-    sets = described.where("node is not null").join(copies, "place", "left_anti")
+    sets = described.where("node is not null").join(broadcast_if_small(copies), "place", "left_anti")
     found = star_components(link_sets(sets, least_percent, minhasher))
     named = materialize(firsts.join(found, "node", "left").where("component is not null or copies > 1").select(
         "node", "first_id", F.coalesce("component", "node").alias("component")), "linked-sets")
