@@ -68,7 +68,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def bound_text_batches(spark: SparkSession, rows: int = 2000) -> None:
+def bound_text_batches(spark: SparkSession, rows: int = 500) -> None:
     """Hand rows to Python workers in batches of ``rows``.
 
     Spark's default of 10,000 suits narrow rows; whole texts take tens of megabytes that way, several times over.
