@@ -73,6 +73,7 @@ FUNDING_CASES = [
     (funding.latest_flagged_snapshot, funding.LATEST_FLAGGED_SNAPSHOT_SQL),
     (funding.extract_change, funding.EXTRACT_CHANGE_SQL),
     (funding.funding_status_alt, funding.FUNDING_STATUS_ALT_SQL),
+    (funding.funding_exports_compared, funding.FUNDING_EXPORTS_COMPARED_SQL),
     (funding.funding_status_alt_compat, funding.FUNDING_STATUS_ALT_COMPAT_SQL),
     (funding.funding_by_modality_month, funding.FUNDING_BY_MODALITY_MONTH_SQL),
     (funding.donor_totals, funding.DONOR_TOTALS_SQL),
