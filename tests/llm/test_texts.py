@@ -141,6 +141,36 @@ def test_notices_in_comments_are_found_over_their_lines(spark):
     assert sorted((r.doc_id, r.license) for r in got) == sorted((i, i.split(" ")[0]) for i, _ in rows)
 
 
+def test_named_licenses_are_found_but_not_denied_ones(spark):
+    # Made-up notices, each with the licenses that it states.
+    notices = [
+        ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nimport x", ["Apache-2.0", "MIT"]),
+        ("This project is MIT licensed", ["MIT"]),
+        ("license: MIT\nname: x", ["MIT"]),
+        ("## License\n\nMIT", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("Licensed under GPLv2", ["GPL-2.0-only"]),
+        ("Released under the GNU GPL v2 or later.", ["GPL-2.0-or-later"]),
+        (GPL.replace("program", "library").replace("General", "Lesser General"), ["LGPL-3.0-or-later"]),
+        (GPL.replace("version 3", "version 2"), ["GPL-2.0-or-later"]),
+        ("Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+        ("Released under the zlib licence", ["Zlib"]),
+        ("This work is licensed under CC0 1.0 Universal.", ["CC0-1.0"]),
+        ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0",
+         ["EPL-2.0"]),
+        ("Text is available under the CC BY-SA 3.0 license.", ["CC-BY-SA-3.0"]),
+        ("It was never released under the MIT license.", []),
+        ("This code was never\nreleased under the MIT license.", []),
+        ("This is not currently licensed under the Apache License 2.0.", []),
+        ("We like the MIT license.", [])]
+    frame = spark.createDataFrame(list(enumerate(text for text, _ in notices)), "doc_id long, text string")
+    got = defaultdict(list)
+    for row in scan_licenses(frame).collect():
+        got[row.doc_id].append(row.license)
+    assert [sorted(got[i]) for i in range(len(notices))] == [licenses for _, licenses in notices]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, no_documents):
     # Made-up languages: each has letters of its own next to shared ones.
     letters = {"en": "abcdefgh", "de": "abcdefxyz", "fr": "ghijklmn", "es": "ghijklopq", "xx": "rstuvw"}
