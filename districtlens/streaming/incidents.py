@@ -3,8 +3,8 @@
 ``incident_upsert`` merges the feed batch by batch; ``incident_stream_latest``
 does the same from a Structured Streaming read of the feed, and
 ``incident_stream_daily_counts`` counts that table's events per day and
-district. Progress (stream checkpoints, committed versions) lives in the
-shared state folder, so a stopped run restarts where it left off.
+district. The table and the streams' progress live in the shared state folder,
+so a stopped run can be started again.
 """
 
 from __future__ import annotations
@@ -18,60 +18,55 @@ from districtlens.functions.dates import iso_date
 from districtlens.session import fresh_folder
 from districtlens.sources.readers import read_table
 from districtlens.sources.schemas import SCHEMAS
-from districtlens.streaming.store import CurrentTable
+from districtlens.sources.sinks import current_slot, merge_newest, read_wide_table
 
 CURRENT_COLUMNS = ("data_id", "event_id_cnty", "event_date", "event_type", "admin1", "admin2",
                    "fatalities", "notes", "timestamp")
 COUNTED_COLUMNS = ("data_id", "timestamp", "country", "event_date", "admin2", "fatalities")
 
 
-def delivery_batches(incidents: DataFrame, window_days: int = 180) -> list[tuple[str, DataFrame]]:
-    """The feed's deliveries by fixed windows of delivery time, each named by its window and content.
-
-    The name ends in a checksum of the window's rows. So a window that has
-    gained or changed deliveries since an earlier run is a new batch, and one that has
-    not keeps its name. Windows are plain ranges of ``timestamp``, which lets Parquet skip the others.
-    """
+def delivery_batches(incidents: DataFrame, window_days: int = 365) -> list[DataFrame]:
+    """The feed's deliveries by windows of delivery time: plain ranges of ``timestamp``, so Parquet skips the others."""
     width = window_days * 86400
-    window = F.floor(F.col("timestamp") / width)
-    found = incidents.groupBy(window.alias("window")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*incidents.columns).cast("decimal(38,0)")).alias("content"))
-    batches = []
-    for row in sorted(found.collect(), key=lambda r: (r.window is None, r.window)):
-        here = F.col("timestamp").isNull() if row.window is None else \
-            (F.col("timestamp") >= row.window * width) & (F.col("timestamp") < (row.window + 1) * width)
-        batches.append((f"window-{row.window}-{row.rows}-{row.content}", incidents.where(here)))
-    return batches
+    windows = incidents.select(F.floor(F.col("timestamp") / width).alias("window")).distinct().collect()
+    return [incidents.where(F.col("timestamp").isNull() if row.window is None else
+                            (F.col("timestamp") >= row.window * width) & (F.col("timestamp") < (row.window + 1) * width))
+            for row in sorted(windows, key=lambda r: (r.window is None, r.window))]
+
+
+def stored_events(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table of current events; empty before the first merge."""
+    return read_wide_table(spark, path) if current_slot(spark, path) else spark.createDataFrame([], schema)
 
 
 def incident_upsert(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
-                    store: str | None = None, window_days: int = 180) -> DataFrame:
+                    store: str | None = None, window_days: int = 365) -> DataFrame:
     """Merge the feed into a stored current-version table in delivery batches; return the table.
 
-    With the ``store`` of an earlier run, only windows with new or changed deliveries are merged.
+    ``store`` may name the table of an earlier run, which then takes in what the feed has gained since.
     """
-    table = CurrentTable(spark, store or fresh_folder(spark, "incident_store"), SCHEMAS["incidents"])
-    for name, batch in delivery_batches(read_table(spark, root, "incidents"), window_days):
-        table.merge(batch, name)
-    return table.read().select(*CURRENT_COLUMNS)
+    path = store or fresh_folder(spark, "incident_store")
+    for batch in delivery_batches(read_table(spark, root, "incidents"), window_days):
+        merge_newest(batch, path, "data_id", "timestamp")
+    return stored_events(spark, path, SCHEMAS["incidents"]).select(*CURRENT_COLUMNS)
 
 
 def _merge_stream(spark: SparkSession, root: str, folder: str, schema: T.StructType,
-                  max_files: int | None) -> CurrentTable:
-    """Stream what has landed of the feed into the current-version table in ``folder``.
+                  max_files: int | None) -> DataFrame:
+    """Stream what has landed of the feed into the current-version table in ``folder``; return the table.
 
     A micro-batch takes all new files, or ``max_files`` of them. The path is
     written as a glob so that it matches both a single landed file and a folder of part files.
     """
-    table = CurrentTable(spark, f"{folder}/table", schema)
     reader = spark.readStream.schema(SCHEMAS["incidents"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     feed = reader.parquet(f"{root}/{{incidents.parquet}}").select(*schema.names)
-    query = feed.writeStream.foreachBatch(lambda batch, number: table.merge(batch, f"micro-{number}") and None) \
+    query = feed.writeStream \
+        .foreachBatch(lambda batch, number: merge_newest(batch, f"{folder}/table", "data_id", "timestamp")) \
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    return table
+    return stored_events(spark, f"{folder}/table", schema)
 
 
 def incident_stream_latest(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
@@ -79,7 +74,7 @@ def incident_stream_latest(spark: SparkSession, root: str, cfg: SituationConfig
     """Stream the feed into the current-version table and return it once all input is processed."""
     table = _merge_stream(spark, root, state or fresh_folder(spark, "incident_stream_latest"),
                           SCHEMAS["incidents"], max_files)
-    return table.read().select(*CURRENT_COLUMNS)
+    return table.select(*CURRENT_COLUMNS)
 
 
 def incident_stream_daily_counts(spark: SparkSession, root: str, cfg: SituationConfig = DEFAULT,
@@ -94,6 +89,6 @@ def incident_stream_daily_counts(spark: SparkSession, root: str, cfg: SituationC
     """
     table = _merge_stream(spark, root, state or fresh_folder(spark, "incident_stream_daily_counts"),
                           T.StructType([f for f in SCHEMAS["incidents"].fields if f.name in COUNTED_COLUMNS]), max_files)
-    return table.read().where(F.col("country") == cfg.country) \
+    return table.where(F.col("country") == cfg.country) \
         .groupBy(iso_date(F.col("event_date")).alias("event_date"), "admin2") \
         .agg(F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("fatalities"))
