@@ -156,7 +156,10 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000,
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text",
                        language: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``documents`` plus the predicted ``language`` and its ``score`` from 0 to 1, from the whole text alone."""
+    """``documents`` plus the predicted ``language`` and its ``score`` from 0 to 1, from the whole text alone.
+
+    They replace columns of the same names.
+    """
 
     @F.pandas_udf(f"`{language}` string, `{score}` double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -166,8 +169,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     bound_text_batches(documents.sparkSession)
     found = unused_name(documents, "found")
+    others = [name for name in documents.columns if name.lower() not in (language.lower(), score.lower())]
     return documents.withColumn(found, predict(text)).select(
-        *[F.col(f"`{name}`") for name in documents.columns], f"{found}.{language}", f"{found}.{score}")
+        *[F.col(f"`{name}`") for name in others], f"{found}.{language}", f"{found}.{score}")
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -178,7 +178,8 @@ def test_languages_are_told_apart_on_unseen_texts(spark, no_documents):
             for n, (lang, alphabet) in enumerate(letters.items())]
     model = fit_language_model(spark.createDataFrame(rows[:150], "doc_id long, text string, lang string"))
     held_out = [*rows[150:], (900, None, None), (901, "12 !", "en")]
-    frame = spark.createDataFrame([(*row, "kept") for row in held_out], "doc_id long, text string, lang string, found string")
+    frame = spark.createDataFrame([(*row, "kept", "replaced") for row in held_out],
+                                  "doc_id long, text string, lang string, found string, Score string")
     got = {r.doc_id: r for r in identify_languages(frame, model).collect()}
     assert sum(got[i].lang_pred == lang for i, _, lang in rows[150:]) >= 0.95 * len(rows[150:])
     assert [(got[i].lang_pred, got[i].score) for i in (900, 901)] == [("und", 0.0)] * 2
