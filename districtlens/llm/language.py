@@ -170,7 +170,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     bound_text_batches(documents.sparkSession)
     found = unused_name(documents, "found")
     others = [name for name in documents.columns if name.lower() not in (language.lower(), score.lower())]
-    return documents.withColumn(found, predict(text)).select(
+    # A filter on the result would otherwise be pushed below and predict every text a second time, in a second worker.
+    return documents.withColumn(found, predict.asNondeterministic()(text)).select(
         *[F.col(f"`{name}`") for name in others], f"{found}.{language}", f"{found}.{score}")
 
 
