@@ -51,10 +51,10 @@ def district_event_density(spark: SparkSession, root: str, cfg: SituationConfig
 # DuckDB statements stating what the jobs above return with the default
 # settings; the tests compare each job with its statement.
 
-def _density_sql(group: str, where: str, points: int) -> str:
+def _density_sql(group: str, where: str, points: int, copies: int = 1) -> str:
     return f"""
 WITH ev AS ({CURRENT_EVENTS_SQL}),
-xs AS (SELECT {group} AS g, CAST(epoch(event_date) / 86400 AS DOUBLE) AS x FROM ev WHERE {where}),
+xs AS (SELECT {group} AS g, CAST(epoch(event_date) / 86400 AS DOUBLE) AS x FROM ev CROSS JOIN range({copies}) WHERE {where}),
 stats AS (
   SELECT g, count(*) AS n, stddev_samp(x) AS sd, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,
          min(x) AS x0
@@ -75,6 +75,7 @@ GROUP BY xs.g, grid.point, grid.gx
 """
 
 
-EVENT_DENSITY_SQL = _density_sql(
-    "event_type", "event_type IN ('Battles', 'Protests', 'Explosions/Remote violence')", 512)
+CHARTED_EVENTS = "event_type IN ('Battles', 'Protests', 'Explosions/Remote violence')"
+EVENT_DENSITY_SQL = _density_sql("event_type", CHARTED_EVENTS, 512)
+EVENT_DENSITY_COMPAT_SQL = _density_sql("event_type", CHARTED_EVENTS, 512, copies=2)
 DISTRICT_EVENT_DENSITY_SQL = _density_sql("admin2", "TRUE", 128)

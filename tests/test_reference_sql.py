@@ -118,6 +118,7 @@ GEOMETRY_CASES = [
     (routes.route_distance_km, routes.ROUTE_DISTANCE_KM_SQL),
     (routes.route_security_events, routes.ROUTE_SECURITY_EVENTS_SQL),
     (density.event_density, density.EVENT_DENSITY_SQL),
+    (density.event_density_compat, density.EVENT_DENSITY_COMPAT_SQL),
     (density.district_event_density, density.DISTRICT_EVENT_DENSITY_SQL),
 ]
 
