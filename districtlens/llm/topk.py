@@ -93,6 +93,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, block_rows: int = 8192,
     rows, so a task holds one of each whatever the table's size; each keeps
     its ``k`` best, and these are merged. Repeated rows are candidates of their own,
     and a repeated query is answered once. An id with different vectors is a query for each.
+    Rows without an id take no part.
     """
     vectors = vectors.where("vec_id is not null")
     blocks = materialize(posting_blocks(vectors, block_rows), "postings")
