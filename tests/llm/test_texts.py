@@ -16,6 +16,8 @@ from districtlens.llm.simhash import VantageTree, fingerprint, link_fingerprints
 from districtlens.llm.topk import top_k
 from tests.llm.conftest import words
 
+TEXT_BATCHES = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+
 
 def test_top_k_equals_scoring_every_pair(spark):
     rng = np.random.default_rng(5)
@@ -188,6 +190,13 @@ def test_languages_are_told_apart_on_unseen_texts(spark, no_documents):
     assert {r.lang_pred for r in identify_languages(frame, nothing).collect()} == {"und"}
 
 
+def test_line_removal_reads_whole_texts_in_small_batches(spark, no_documents):
+    for setting in TEXT_BATCHES:
+        spark.conf.unset(setting)
+    remove_repeated_lines(no_documents)
+    assert all(int(spark.conf.get(setting)) <= 500 for setting in TEXT_BATCHES)
+
+
 def test_later_lines_go_where_an_earlier_one_is_similar(spark, documents, odd_rows, no_documents):
     base = words(77, 80).split()
     changed = [" ".join([*base[:i], f"new{i}", *base[i + 1:]]) for i in range(0, 80, 2)]
