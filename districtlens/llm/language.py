@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,17 +77,28 @@ class LanguageModel:
         return language, min(sure, surer)
 
 
-def linear_machine(features: np.ndarray, first: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and offset of a linear support vector machine that is positive for the rows in ``first``.
+def training_rows(features: pa.ChunkedArray) -> np.ndarray:
+    """One row for each of ``features``, the bytes of a vector, and a last column of ones for the offset.
+
+    The vectors are copied once, straight to their place: a group of some thousand takes tens of megabytes a copy.
+    """
+    rows = np.ones((len(features), FEATURES + 1), "float32")
+    for row, value in zip(rows, features):
+        row[:-1] = np.frombuffer(value.as_buffer(), "float32")
+    return rows
+
+
+def linear_machine(rows: np.ndarray, first: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights and offset of a linear support vector machine that is positive for the ``rows`` in ``first``.
 
     Minimises the mean squared hinge loss plus the penalty on the weights'
-    squares by accelerated gradient steps. Rows have length one, which bounds the safe step.
+    squares by accelerated gradient steps. Rows have length one before their last column of ones, which bounds the safe step.
     """
-    rows, signs = np.column_stack([features, np.ones(len(features), features.dtype)]), np.where(first, 1, -1).astype(features.dtype)
-    share = np.where(first, 0.5 / max(1, first.sum()), 0.5 / max(1, (~first).sum())).astype(features.dtype)  # both sides weigh the same
-    shrink = np.full(rows.shape[1], penalty, features.dtype)
+    signs = np.where(first, 1, -1).astype(rows.dtype)
+    share = np.where(first, 0.5 / max(1, first.sum()), 0.5 / max(1, (~first).sum())).astype(rows.dtype)  # both sides weigh the same
+    shrink = np.full(rows.shape[1], penalty, rows.dtype)
     shrink[-1] = 0
-    now = ahead = np.zeros(rows.shape[1], features.dtype)
+    now = ahead = np.zeros(rows.shape[1], rows.dtype)
     for step in range(steps):
         short = np.maximum(0, 1 - signs * (rows @ ahead))
         after = ahead - ((-2 * share * signs * short) @ rows + shrink * ahead) / 4.1
@@ -116,9 +128,12 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000,
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
 
     @F.pandas_udf("binary")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: byte_trigrams(text).astype("float32").tobytes())
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()
+        for texts in batches:
+            yield texts.map(lambda text: byte_trigrams(text).astype("float32").tobytes())
 
+    bound_text_batches(labelled.sparkSession)
     lettered = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = materialize(training_sample(lettered, rows_per_language).select("lang", features("text").alias("features")),
                          "language-sample")
@@ -137,14 +152,14 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000,
              for number, (group, first, second) in enumerate(contests) for name in (group.classes[first], group.classes[second])
              for code in (members[name] if group is between else [name])]
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        table = np.stack([np.frombuffer(value, "float32") for value in rows["features"]])
-        weights, offset = linear_machine(table, rows["first"].to_numpy("bool"))
-        return pd.DataFrame([(rows["contest"].iloc[0], weights.tobytes(), offset)], columns=["contest", "weights", "offset"])
+    def fit(rows: pa.Table) -> pa.Table:
+        release_memory()
+        weights, offset = linear_machine(training_rows(rows["features"]), rows["first"].to_numpy())
+        return pa.table({"contest": rows["contest"][:1], "weights": pa.array([weights.tobytes()], pa.binary()), "offset": [offset]})
 
     if contests:
         table = sample.sparkSession.createDataFrame(sides, "contest int, lang string, first boolean")
-        fitted = {row.contest: row for row in sample.join(F.broadcast(table), "lang").groupBy("contest").applyInPandas(
+        fitted = {row.contest: row for row in sample.join(F.broadcast(table), "lang").groupBy("contest").applyInArrow(
             fit, "contest int, weights binary, offset double").collect()}
         for group in (between, *within.values()):
             own = [fitted[number] for number, contest in enumerate(contests) if contest[0] is group]

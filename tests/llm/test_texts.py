@@ -190,6 +190,13 @@ def test_languages_are_told_apart_on_unseen_texts(spark, no_documents):
     assert {r.lang_pred for r in identify_languages(frame, nothing).collect()} == {"und"}
 
 
+def test_training_takes_whole_texts_in_small_batches(spark, no_documents):
+    for setting in TEXT_BATCHES:
+        spark.conf.unset(setting)
+    fit_language_model(no_documents.select("doc_id", "text", "lang"))
+    assert all(int(spark.conf.get(setting)) <= 500 for setting in TEXT_BATCHES)
+
+
 def test_line_removal_reads_whole_texts_in_small_batches(spark, no_documents):
     for setting in TEXT_BATCHES:
         spark.conf.unset(setting)
