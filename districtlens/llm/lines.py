@@ -22,6 +22,7 @@ RARITY_PARTS = 128
 TOKEN_BITS = 48
 GROUP_LINES = 1 << 12
 GROUP_BYTES = 100_000
+FOLD_TOKENS = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Lower-cases A-Z and turns white space within a line into spaces.
 PLAIN = bytes(32 if byte in b"\t\x0b\x0c\r" else byte for byte in bytes(range(256)).lower())
@@ -202,34 +203,42 @@ def least_and_most(tokens: np.ndarray, low: np.ndarray, high: np.ndarray) -> tup
 def shared_tokens(lines: DataFrame, bucket_tokens: int = 400_000) -> DataFrame:
     """``token`` of every token that different lines of ``lines`` (``line, tokens``) have.
 
-    A task folds its tokens to the least and most name of their lines before it sends them on, packed in one row
-    for each bucket of tokens. So no token, however frequent, makes a bucket large.
+    A task folds its tokens, half a million at a time, to the least and most name of their lines before it sends them
+    on, packed in one row for each bucket of tokens. So no token, however frequent, makes a bucket large.
     """
     count = lines.agg(F.sum(F.size("tokens"))).first()[0] or 0
     buckets = max(8, -(-count // bucket_tokens))
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, names, held = [], [], 0
         for batch in batches:
             lengths = batch["tokens"].value_lengths().to_numpy()
-            names = np.frombuffer(b"".join(name[:8] for name in batch["line"].to_pylist()), "int64")
-            names = np.repeat(names, lengths)
-            tokens = batch["tokens"].flatten().to_numpy()
-            if not len(tokens):
-                continue
-            folded = least_and_most(tokens, names, names)
-            bucket = folded[0] % buckets
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), *(pa.array([column[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])])
-                                                 for column in folded)], names=["bucket", "tokens", "low", "high"])
+            some = np.frombuffer(b"".join(name[:8] for name in batch["line"].to_pylist()), "int64")
+            names.append(np.repeat(some, lengths))
+            tokens.append(batch["tokens"].flatten().to_numpy())
+            held += len(tokens[-1])
+            if held >= FOLD_TOKENS:
+                yield dealt(np.concatenate(tokens), np.concatenate(names))
+                tokens, names, held = [], [], 0
+        if held:
+            yield dealt(np.concatenate(tokens), np.concatenate(names))
+
+    def dealt(tokens: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
+        tokens, low, high = least_and_most(tokens, names, names)
+        folded = tokens, low, high - low  # mostly zeros, which take next to no space
+        bucket = tokens % buckets
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(buckets)), *(pa.array([column[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])])
+                                             for column in folded)], names=["bucket", "tokens", "low", "span"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        columns = (np.frombuffer(b"".join(rows[name]), "int64") for name in ("tokens", "low", "high"))
-        tokens, low, high = least_and_most(*columns)
+        tokens, low, span = (np.frombuffer(b"".join(rows[name]), "int64") for name in ("tokens", "low", "span"))
+        tokens, low, high = least_and_most(tokens, low, low + span)
         return pd.DataFrame({"token": tokens[low != high]})
 
-    return lines.select("line", "tokens").mapInArrow(fold, "bucket long, tokens binary, low binary, high binary") \
+    return lines.select("line", "tokens").mapInArrow(fold, "bucket long, tokens binary, low binary, span binary") \
         .groupBy("bucket").applyInPandas(compare, "token long")
 
 
@@ -363,9 +372,13 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
         .groupBy(F.col("doc_id").alias(owner), F.col("row").alias(owner_row)).agg(F.collect_set("number").alias(gone))
     removed = broadcast_if_small(materialize(removed, "removed-lines"))
 
-    every = F.split("text", "\n", -1)
-    staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone), lambda number: F.get(every, number))
-    cleaned = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(staying, "\n"))
+    def without_gone(every: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone)
+        return F.array_join(F.transform(staying, lambda number: F.get(every, number)), "\n")
+
+    # As the only element of an array, the lines are split off once and not again for each line that stays.
+    split_once = F.array(F.split("text", "\n", -1))
+    cleaned = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.get(F.transform(split_once, without_gone), F.lit(0)))
     joined = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col(owner)) & (F.col(row) == F.col(owner_row)), "left")
     return joined.withColumn("text", cleaned).select(
         *documents.columns, F.coalesce(F.size(gone), F.lit(0)).alias(unused_name(documents, "removed_lines")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -275,3 +276,12 @@ def test_near_duplicates_share_the_smallest_id(spark, documents, odd_rows, no_do
     got = near_duplicate_groups(documents, 3, 2).collect()
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter((row[0], g) for row, g in zip(odd_rows, group))
     assert near_duplicate_groups(no_documents, 3, 2).count() == 0
+
+
+def test_a_text_of_many_lines_is_split_once(spark):
+    lines = [f"line{i}" for i in range(40_000)]
+    start = time.monotonic()
+    got = remove_repeated_lines(spark.createDataFrame(
+        [(1, "\n".join([*lines, lines[7], "", lines[9]]))], "doc_id long, text string")).collect()
+    assert [(r.text, r.removed_lines) for r in got] == [("\n".join([*lines, ""]), 2)]
+    assert time.monotonic() - start < 60  # splitting again for each line takes minutes
