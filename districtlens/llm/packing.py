@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import Sequence
@@ -28,7 +29,8 @@ class ChunkIds(dict):
     For tokenizers that lower-case, drop white space, never join text across
     it, and mark the last token of each word or run of punctuation with
     ``</w>``. Their ids of a text are then those of its chunks. A chunk is
-    encoded once, and new words are encoded together, which is much faster.
+    encoded once. New words in Latin letters go straight to the tokenizer's
+    model, and others are encoded together, which are much faster ways.
     Beyond ``most`` chunks, those met first stay, the frequent ones among them.
     """
 
@@ -39,6 +41,7 @@ class ChunkIds(dict):
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
         self.closes_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.closes_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.model, self.letters = self.tokenizer.model, self._latin_letters()
 
     def __missing__(self, chunk: bytes) -> bytes:
         word = chunk.rstrip(MARKS)
@@ -50,12 +53,26 @@ class ChunkIds(dict):
         self[chunk] = found
         return found
 
-    def learn(self, chunks: set[bytes]) -> None:
-        """Encode the words among new ``chunks``, many at once."""
-        words = [word for word in {chunk.rstrip(MARKS) for chunk in chunks} - self.keys()
-                 if word.decode().isalpha()]
-        for at in range(0, len(words), 10_000):
-            self._encode(words[at:at + 10_000])
+    def _latin_letters(self) -> dict[int, str]:
+        """What the model gets for each letter below U+0100: these never combine with the letters beside them."""
+        normalizer, splitter, letters = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(256))):
+            plain = normalizer.normalize_str(letter) if normalizer else letter
+            letters[ord(letter)] = "".join(part for part, _ in splitter.pre_tokenize_str(plain)) if splitter else plain
+        return letters
+
+    def learn(self, chunks: Iterable[bytes]) -> None:
+        """Encode the words among new ``chunks``."""
+        others = []
+        for word in {chunk.rstrip(MARKS) for chunk in chunks}:
+            if word not in self and (text := word.decode()).isalpha():
+                if text.isascii() or max(text) < "\u0100":
+                    ids = [token.id for token in self.model.tokenize(text.translate(self.letters))]
+                    self[word] = array("I", ids).tobytes()
+                else:
+                    others.append(word)
+        for at in range(0, len(others), 10_000):
+            self._encode(others[at:at + 10_000])
 
     def _encode(self, words: list[bytes]) -> None:
         text = b" ".join(words).decode()
@@ -74,7 +91,7 @@ class ChunkIds(dict):
             split.append((data if b"<|" in data else data.lower()).split())
         for chunk in list(islice(self, self.most, None)):
             del self[chunk]
-        self.learn(set().union(*split) - self.keys())
+        self.learn(chunk for chunk in set().union(*split) if chunk not in self)
         return (b"".join(map(self.__getitem__, chunks)) for chunks in split)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from districtlens.llm.language import fit_language_model, identify_languages
 from districtlens.llm.licenses import scan_licenses
 from districtlens.llm.lines import jaccard, remove_repeated_lines
-from districtlens.llm.packing import best_fit, pack_documents, token_pieces
+from districtlens.llm.packing import ChunkIds, best_fit, pack_documents, token_pieces
 from districtlens.llm.simhash import VantageTree, fingerprint, link_fingerprints, near_duplicate_groups
 from districtlens.llm.topk import top_k
 from tests.llm.conftest import words
@@ -65,6 +65,18 @@ def test_packed_pieces_cover_every_document(spark, documents, odd_rows, no_docum
     assert token_pieces(no_documents, path, 4096, 1).count() == 0 and pack_documents(no_documents).count() == 0
 
 
+def test_latin_words_go_straight_to_the_model(monkeypatch):
+    together = []
+    encode = ChunkIds._encode
+    monkeypatch.setattr(ChunkIds, "_encode", lambda self, some: together.extend(some) or encode(self, some))
+    chunks = ChunkIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    latin = [chr(a) + chr(b) for a in range(0xC0, 0x100) for b in range(0xC0, 0x100)]
+    texts = ["Été naïve STRASSE ß ªº µm don't it's, Ünïcode.", " ".join(latin), "İstanbul ΣΑΣ Ÿ слово 漢字 e\u0301te\u0301 x"]
+    for text, found in zip(texts, chunks.of(texts), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == chunks.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(word.decode() for word in together) == sorted(["İstanbul", "ΣΑΣ", "Ÿ", "слово", "漢字"])
+
+
 def test_licenses_are_found_between_other_lines(spark):
     texts = {
         1: "Some title\nReleased under the MIT License.\nMore text.",
