@@ -80,6 +80,17 @@ def test_wide_table_write_replaces_previous_output(spark):
     assert [r.id for r in read_wide_table(spark, folder, "csv").collect()] == ["3"]
 
 
+def test_wide_table_stores_repeated_texts_once(spark):
+    folder = tempfile.mkdtemp(prefix="sink-") + "/out"
+    # 3,000 made-up texts of 512 characters, 200 at a time, each group ten times in a row.
+    number = F.floor(F.col("id") / 2000) * 200 + F.col("id") % 200
+    text = F.concat(*[F.sha2(F.concat(F.lit(f"{i}-"), number), 512) for i in range(4)])
+    write_wide_table(spark.range(0, 30000, 1, 1).select(text.alias("notes")), folder)
+    assert read_wide_table(spark, folder).distinct().count() == 3000
+    parts = [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+    assert sum(os.path.getsize(part) for part in parts) < 2 * 3000 * 512
+
+
 def test_split_to_columns_pads_and_drops(spark):
     df = spark.createDataFrame([(1, "a,b,c"), (2, "a"), (3, None)], "id int, s string")
     rows = split_to_columns(df, "s", 2).orderBy("id").collect()
