@@ -12,16 +12,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from districtlens.llm.ordering import bound_text_batches, release_memory, unused_name, with_row_key
+from districtlens.llm.ordering import bound_text_batches, narrow_batches, release_memory, unused_name, with_row_key
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
 SHINGLE_WORDS = 5
-RARITY_BITS = 17
+RARITY_BITS = 20
 RARITY_PARTS = 128
 TOKEN_BITS = 48
 GROUP_LINES = 1 << 12
-GROUP_BYTES = 100_000
+GROUP_BYTES = 400_000
 FOLD_TOKENS = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Lower-cases A-Z and turns white space within a line into spaces.
@@ -35,76 +35,110 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-class WordHasher:
-    """Hashes of all words of a text at once, from running sums over its bytes."""
+class RangeHasher:
+    """Hashes of many ranges of some bytes at once, from running sums over them."""
 
     base = 0x5851F42D4C957F2D
 
     def __init__(self):
-        self._grow(1 << 19)
+        self._grow(1 << 18)
 
     def _grow(self, count: int) -> None:
         self.up, self.down = powers(self.base, count), powers(pow(self.base, -1, 1 << 64), count)
+        self.sums = np.zeros(count + 1, "uint64")
 
-    def __call__(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """``(hashes, counts)``: a hash of each word and the number of words of each line; one space parts words."""
-        data = np.frombuffer(b"\n".join(lines) + b"\n", dtype="uint8")
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of ``data[start:end]`` for each of ``starts`` and ``ends``."""
         if len(data) > len(self.up):
             self._grow(len(data))
-        ends = np.flatnonzero((data == 32) | (data == 10))
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((data + np.uint64(1)) * self.up[:len(data)])])
-        hashes = (sums[ends] - sums[starts]) * self.down[starts]
-        hashes = (hashes ^ hashes >> np.uint64(32)) * MIX
-        last = np.flatnonzero(data[ends] == 10)
-        return hashes ^ hashes >> np.uint64(29), np.diff(last, prepend=-1)
-
-
-def shingle_tokens(lines: list[bytes], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
-    """``(tokens, line)``: a 48-bit hash of each shingle of ``lines``; a line of fewer words is one shingle."""
-    words, lengths = hasher(lines)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words))  # words from each one to its line's end
-    tokens = np.zeros(len(words), "uint64")
-    for step in range(SHINGLE_WORDS):
-        following = np.zeros(len(words), "uint64")
-        following[:len(words) - step] = words[step:]
-        following[left <= step] = 0
-        tokens = (tokens ^ following) * MIX
-        tokens ^= tokens >> np.uint64(29)
-    whole = left >= np.repeat(np.minimum(SHINGLE_WORDS, lengths), lengths)
-    return tokens[whole] >> np.uint64(64 - TOKEN_BITS), np.repeat(np.arange(len(lines)), lengths)[whole]
-
-
-def line_groups(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+        sums = self.sums[1:len(data) + 1]
+        np.multiply(data, self.up[:len(data)], out=sums)
+        np.cumsum(sums, out=sums)
+        # The length tells apart ranges that differ by zeros at their end.
+        hashes = self.sums.take(ends)
+        hashes -= self.sums.take(starts)
+        hashes *= self.down.take(starts)
+        hashes += (ends - starts).view("uint64") * MIX
+        for _ in range(2):
+            hashes ^= hashes >> np.uint64(32)
+            hashes *= MIX
+        return hashes
+
+
+def shingle_tokens(lines: list[bytes], hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
+    """``(tokens, line)``: a 48-bit hash of each shingle of ``lines``; a line of fewer words is one shingle.
+
+    One space parts the words of a line, so a shingle is the bytes from its first word's start to its last one's end.
+    """
+    data = np.frombuffer(b"\n".join(lines) + b"\n", dtype="uint8")
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    last = np.flatnonzero(data[ends] == 10)
+    lengths = np.diff(last, prepend=-1)
+    shingles = np.maximum(lengths - SHINGLE_WORDS, 0) + 1
+    owner = np.repeat(np.arange(len(lines)), shingles)
+    # The last shingle of each line ends with the line, the others a word earlier each.
+    final = np.arange(len(owner)) + np.repeat(last + 1 - np.cumsum(shingles), shingles)
+    first = final + 1 - np.repeat(np.minimum(lengths, SHINGLE_WORDS), shingles)
+    return hasher(data, starts.take(first), ends.take(final)) >> np.uint64(64 - TOKEN_BITS), owner
+
+
+def text_parts(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+    """``(row, number of the first line, whole lines)`` of each text, in parts that long lines alone make large."""
+    for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
+        text, number, start = text or b"", 0, 0
+        while len(text) - start > GROUP_BYTES and (end := text.find(b"\n", start + GROUP_BYTES)) >= 0:
+            yield row, number, text[start:end]
+            number, start = number + text.count(b"\n", start, end) + 1, end + 1
+        yield row, number, text[start:]
+
+
+def line_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """``(rows, line numbers, lines)`` of the lines with words, in groups that bound a task's memory.
 
     A line is given as its words, with A-Z in lower case and one space between them.
     """
-    rows, numbers, lines, size = [], [], [], 0
-    for row, text in enumerate(texts):
-        for number, line in enumerate((text.as_py() or "").encode().translate(PLAIN).split(b"\n")):
-            if line := b" ".join(line.split()) if b"  " in line else line.strip(b" "):
-                rows.append(row)
-                numbers.append(number)
-                lines.append(line)
-                size += len(line)
-                if len(lines) == GROUP_LINES or size > GROUP_BYTES:
-                    yield rows, numbers, lines
-                    rows, numbers, lines, size = [], [], [], 0
-    if lines:
-        yield rows, numbers, lines
+    held, size = [], 0
+    for part in text_parts(texts):
+        held.append(part)
+        size += len(part[2])
+        if size > GROUP_BYTES:
+            yield from plain_lines(held)
+            held, size = [], 0
+    if held:
+        yield from plain_lines(held)
+
+
+def plain_lines(parts: list[tuple[int, int, bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The groups of ``line_groups`` for some ``text_parts``."""
+    rows, numbers, texts = zip(*parts)
+    data = np.frombuffer(b"\n".join(texts).translate(PLAIN) + b"\n", dtype="uint8")
+    gaps = (data == 32) | (data == 10)
+    if gaps[0] or (gaps[1:] & gaps[:-1]).any():
+        # Of each run of spaces the last one stays, and none before a line's end; then those at a line's start go.
+        data = data[(data != 32) | ~np.roll(gaps, -1)]
+        data = data[(data != 32) | (np.roll(data, 1) != 10)]
+    ends = np.flatnonzero(data == 10)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    counts = np.array([text.count(b"\n") + 1 for text in texts])
+    rows = np.repeat(rows, counts)
+    numbers = np.arange(len(ends)) + np.repeat(numbers - np.cumsum(counts) + counts, counts)
+    some, plain = np.flatnonzero(ends > starts), data.tobytes()
+    for place in range(0, len(some), GROUP_LINES):
+        chosen = some[place:place + GROUP_LINES]
+        yield rows[chosen], numbers[chosen], [
+            plain[start:end] for start, end in zip(starts[chosen].tolist(), ends[chosen].tolist())]
 
 
 def token_rarity(documents: DataFrame) -> np.ndarray:
-    """A level from 0 (rare) to 15 (frequent) for each of 2^17 ranges of tokens, from their counts in all lines."""
+    """A level from 0 (rare) to 15 (frequent) for each of 2^20 ranges of tokens, from their counts in all lines."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(), np.zeros(1 << RARITY_BITS, "int64")
+        hasher, total = RangeHasher(), np.zeros(1 << RARITY_BITS, "int64")
         for batch in batches:
             for _, _, lines in line_groups(batch["text"]):
                 tokens, _ = shingle_tokens(lines, hasher)
-                total += np.bincount((tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)).astype("int64"),
-                                     minlength=len(total))
+                np.add.at(total, (tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)).view("int64"), 1)
         yield packed(total.reshape(RARITY_PARTS, -1))
         release_memory()
 
@@ -127,10 +161,10 @@ def token_rarity(documents: DataFrame) -> np.ndarray:
     for part, some in zip(counts["part"], counts["counts"]):
         total[part] += np.frombuffer(some, "int64")
     total = total.ravel()
-    return np.clip(4 * np.log2(np.maximum(total, 1) / max(1, total.mean())), 0, 15).astype("uint64")
+    return np.clip(4 * np.log2(np.maximum(total, 1) / max(1, total.mean())), 0, 15).astype("uint8")
 
 
-def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
+def rarest_tokens(lines: list[bytes], hasher: RangeHasher, rarity: np.ndarray,
                   similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(sizes, parities, starts, tokens)``: the size of each line's set of tokens, and its rarest from ``starts`` on.
 
@@ -142,19 +176,23 @@ def rarest_tokens(lines: list[bytes], hasher: WordHasher, rarity: np.ndarray,
     of lines that share one short.
     """
     tokens, owner = shingle_tokens(lines, hasher)
-    level = rarity[tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)]
-    keys = np.sort(owner.astype("uint64") << np.uint64(TOKEN_BITS + 4) | level << np.uint64(TOKEN_BITS) | tokens)
+    keys = rarity.take((tokens >> np.uint64(TOKEN_BITS - RARITY_BITS)).view("int64")).astype("uint64")
+    keys <<= np.uint64(TOKEN_BITS)
+    keys |= tokens
+    keys |= owner.view("uint64") << np.uint64(TOKEN_BITS + 4)
+    keys.sort()
     keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]  # np.unique gives the same many times slower
-    owner = (keys >> np.uint64(TOKEN_BITS + 4)).astype("int64")
-    sizes = np.bincount(owner, minlength=len(lines))
-    first = np.cumsum(sizes) - sizes
+    first = np.searchsorted(keys, np.arange(len(lines), dtype="uint64") << np.uint64(TOKEN_BITS + 4))
+    sizes = np.diff(first, append=len(keys))
     bits = np.uint64(1) << (keys & np.uint64(63))
-    parities = np.stack([np.bitwise_xor.reduceat(np.where(keys >> np.uint64(6) & np.uint64(1) == half, bits, 0), first)
-                         for half in (0, 1)]).astype("uint64").view("int64")
-    place = np.arange(len(keys)) - np.repeat(first, sizes)
+    both = np.bitwise_xor.reduceat(bits, first)
+    bits *= keys >> np.uint64(6) & np.uint64(1)
+    odd = np.bitwise_xor.reduceat(bits, first)
     prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype("int64") + 1
-    return sizes, parities, np.concatenate([[0], np.cumsum(prefix)]), \
-        (keys[place < prefix[owner]] & np.uint64((1 << TOKEN_BITS) - 1)).astype("int64")
+    starts = np.concatenate([[0], np.cumsum(prefix)])
+    chosen = np.arange(starts[-1]) + np.repeat(first - starts[:-1], prefix)
+    return sizes, np.stack([both ^ odd, odd]).view("int64"), starts, \
+        (keys[chosen] & np.uint64((1 << TOKEN_BITS) - 1)).view("int64")
 
 
 def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
@@ -166,7 +204,7 @@ def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> D
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = WordHasher(), set()
+        hasher, seen = RangeHasher(), set()
         for batch in batches:
             for rows, numbers, lines in line_groups(batch["text"]):
                 names = [xxhash.xxh3_128_digest(line) for line in lines]
@@ -180,7 +218,7 @@ def line_table(documents: DataFrame, rarity: np.ndarray, similarity: float) -> D
                 place[list(new.values())] = np.arange(len(new))
                 place, rows = pa.array(place, mask=place < 0), pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(rows), batch["row"].take(rows), pa.array(numbers, pa.int32()),
+                    [batch["doc_id"].take(rows), batch["row"].take(rows), pa.array(numbers.astype("int32")),
                      pa.array(names, pa.binary()),
                      pa.array(sizes.astype("int32")).take(place), *(pa.array(half).take(place) for half in parities),
                      pa.ListArray.from_arrays(starts.astype("int32"), tokens).take(place)],
@@ -305,11 +343,12 @@ def later_matches(postings: DataFrame, documents: DataFrame, similarity: float)
                              (F.count(F.lit(1)).over(whole) - 1).alias("last_rank"),
                              F.first(described).over(so_far).alias("other")) \
         .withColumn("pair", F.when(may_match(similarity), later)).drop("other")
-    ranked = materialize(ranked.where("pair is not null or last_rank > 1"), "ranked-lines")
+    with narrow_batches(documents.sparkSession):
+        ranked = materialize(ranked.where("pair is not null or last_rank > 1"), "ranked-lines")
     open_lines = ranked.where("rank > 0 and last_rank > 1").drop("pair")
     # A 64-bit hash makes a compact table to look up; the few lines that it lets through in error match nothing later.
-    wanted = open_lines.select("line").union(ranked.where("pair is not null").select(
-        F.explode(F.array("pair.line", "pair.other")))).select(F.xxhash64("line").alias("name")).distinct()
+    wanted = materialize(open_lines.select("line").union(ranked.where("pair is not null").select(
+        F.explode(F.array("pair.line", "pair.other")))).select(F.xxhash64("line").alias("name")).distinct(), "wanted-lines")
     words = materialize(line_words(documents).withColumn("name", F.xxhash64("line")).join(
         broadcast_if_small(wanted), "name", "left_semi").drop("name").dropDuplicates(["line"]), "words")
 
@@ -354,14 +393,15 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     keyed = with_row_key(documents, row)
     lines = materialize(line_table(keyed.select("doc_id", F.col(row).alias("row"), "text"), token_rarity(documents),
                                    similarity), "lines")
-    place = F.struct("doc_id", "row", "number")
-    firsts = materialize(lines.groupBy("line").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.min(F.when(F.col("size").isNotNull(), place)).alias("described")), "first-lines")
+    place, place_hash = F.struct("doc_id", "row", "number"), F.xxhash64("doc_id", "row", "number")
     described = lines.where("tokens is not null")
-    shared = broadcast_if_small(materialize(shared_tokens(described), "shared-tokens"))
+    with narrow_batches(documents.sparkSession):
+        firsts = materialize(lines.groupBy("line").agg(
+            F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
+            F.min(F.when(F.col("size").isNotNull(), place_hash)).alias("described")), "first-lines")
+        shared = broadcast_if_small(materialize(shared_tokens(described), "shared-tokens"))
     # Several tasks may have described a line; one description is enough.
-    postings = described.select("line", "size", "even", "odd", place.alias("place"),
+    postings = described.select("line", "size", "even", "odd", place_hash.alias("place"),
                                 F.posexplode("tokens").alias("position", "token")) \
         .join(shared, "token", "left_semi").join(firsts, "line").where("place = described")
     near = later_matches(postings, documents, similarity).withColumn("near", F.lit(True))

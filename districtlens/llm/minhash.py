@@ -12,12 +12,37 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.llm.lines import MIX, WordHasher
+from districtlens.llm.lines import MIX, powers
 from districtlens.llm.ordering import bound_text_batches, release_memory
 from districtlens.operators.sizing import broadcast_if_small
 from districtlens.session import materialize
 
 
+class WordHasher:
+    """Hashes of all words of a text at once, from running sums over its bytes."""
+
+    base = 0x5851F42D4C957F2D
+
+    def __init__(self):
+        self._grow(1 << 19)
+
+    def _grow(self, count: int) -> None:
+        self.up, self.down = powers(self.base, count), powers(pow(self.base, -1, 1 << 64), count)
+
+    def __call__(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``(hashes, counts)``: a hash of each word and the number of words of each line; one space parts words."""
+        data = np.frombuffer(b"\n".join(lines) + b"\n", dtype="uint8")
+        if len(data) > len(self.up):
+            self._grow(len(data))
+        ends = np.flatnonzero((data == 32) | (data == 10))
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum((data + np.uint64(1)) * self.up[:len(data)])])
+        hashes = (sums[ends] - sums[starts]) * self.down[starts]
+        hashes = (hashes ^ hashes >> np.uint64(32)) * MIX
+        last = np.flatnonzero(data[ends] == 10)
+        return hashes ^ hashes >> np.uint64(29), np.diff(last, prepend=-1)
+
+
 def shingle_set(text: str | None, shingle_words: int, hasher: WordHasher) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``shingle_words`` words.
 

@@ -7,11 +7,12 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from districtlens.llm.language import fit_language_model, identify_languages
 from districtlens.llm.licenses import scan_licenses
-from districtlens.llm.lines import jaccard, remove_repeated_lines
+from districtlens.llm.lines import jaccard, line_groups, remove_repeated_lines
 from districtlens.llm.packing import ChunkIds, best_fit, pack_documents, token_pieces
 from districtlens.llm.simhash import VantageTree, fingerprint, link_fingerprints, near_duplicate_groups
 from districtlens.llm.topk import top_k
@@ -297,3 +298,16 @@ def test_a_text_of_many_lines_is_split_once(spark):
         [(1, "\n".join([*lines, lines[7], "", lines[9]]))], "doc_id long, text string")).collect()
     assert [(r.text, r.removed_lines) for r in got] == [("\n".join([*lines, ""]), 2)]
     assert time.monotonic() - start < 60  # splitting again for each line takes minutes
+
+
+def test_short_lines_alone_are_compared(spark):
+    # Fewer words in all than a shingle has.
+    for text, left in (("two words", "two words"), ("a b\n A  b", "a b"), (" \n\tone\n\nONE ", " \n\tone\n")):
+        got = remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+        assert [(r.text, r.removed_lines) for r in got] == [(left, int(text != left))]
+
+
+def test_lines_of_long_texts_keep_their_numbers():
+    texts = ["\n".join(f"{'  ' * (i % 3)}Line\t {i} " if i % 5 else " " for i in range(60_000)), None, "last"]
+    got = [found for rows, numbers, lines in line_groups(pa.array(texts)) for found in zip(rows, numbers, lines)]
+    assert got == [(0, i, f"line {i}".encode()) for i in range(60_000) if i % 5] + [(2, 0, b"last")]
