reports_missing_from_feed: compare fewer reports, and most by joins

Symptom: Grouping near-duplicate reports takes ever longer as more of them share a day and a district. Ten times the rows took 20 times the task time.
Evidence: In Spark's event log, over 400,000 reports, 1,000 of 1,281 task seconds went into a Python call for each of many short lists of reports with a common word, all made twice. The texts' words were also shuffled several times.
Fix: Short lists are compared by a join. It reads the words of two reports only if their sizes and common first words still allow a match. Long lists go to Python as before, and links are written once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1867 -> 492 s, shuffle 1.98 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.50 GB, longest task 102 -> 8 s, peak JVM execution memory of a task 210 -> 172 MB; at 6 GB of input CPU 21781 -> 1636 s, shuffle 24.17 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 3.06 GB, longest task 72 -> 21 s, peak JVM execution memory of a task 545 -> 612 MB; with hot keys, at 1 GB of input CPU 1726 -> 522 s, shuffle 1.98 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.50 GB, longest task 92 -> 12 s, peak JVM execution memory of a task 210 -> 177 MB.

@@ -9,30 +9,59 @@ from pyspark.sql import functions as F
 from districtlens.session import materialize
 
 
-def similar_links(lists: DataFrame, sets: DataFrame, least_percent: int, block_rows: int = 500) -> DataFrame:
+def first_items(sets: DataFrame, items: str, least_percent: int) -> DataFrame:
+    """``sets`` with a row for each ``item`` of the first part of ``items``; two similar sets share an item there.
+
+    All sets must have their items in the same order, best with rare ones first. ``size`` is the number of items
+    of the set, and ``left`` the number from this one on.
+    """
+    size = F.size(items)
+    first = F.slice(items, F.lit(1), size - F.ceil(size * least_percent / 100).cast("int") + 1)
+    return sets.select("*", size.alias("size"), F.posexplode(first).alias("place", "item")) \
+        .withColumn("left", F.col("size") - F.col("place")).drop(items, "place")
+
+
+def similar_links(lists: DataFrame, sets: DataFrame, least_percent: int, block_rows: int = 500,
+                  short_rows: int = 16) -> DataFrame:
     """``src, dst`` links that join all similar sets that share a list, directly or in steps.
 
     ``lists`` has ``list, node``, ``sets`` has ``node, items`` with distinct items. Sets are similar when the
-    items they share are ``least_percent`` or more of all their items.
+    items they share are ``least_percent`` or more of all their items. If there is a list for each of ``first_items``,
+    ``lists`` may also have its ``size`` and ``left``, which rule out most pairs before their items are read.
 
-    The members of a list are first compared with the least of them, which settles most lists. Where some of several
-    others are not similar to it, these are compared with all members, inside tasks that report a link only if
-    earlier ones don't join its ends. A long list is dealt into blocks for that.
+    In lists of up to ``short_rows`` members, joins compare every two. The members of a longer list are first
+    compared with the least of them, which settles most lists. Where some are not similar to it, these are compared
+    with all members, inside tasks that report a link only if earlier ones don't join its ends. A long list is dealt
+    into blocks for that.
     """
-    leaders = materialize(lists.groupBy("list").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-                          .where("leader != last").drop("last"), "leaders")
-    members = materialize(lists.join(leaders, "list").where("node != leader").distinct(), "list-members")
-    common = F.size(F.array_intersect("items", "others"))
+    if "left" not in lists.columns:
+        lists = lists.withColumns({"size": F.lit(0), "left": F.lit(0)})
+    shared = materialize(lists.groupBy("list").agg(
+        F.min("node").alias("leader"), F.max("node").alias("last"), F.count(F.lit(1)).alias("rows"))
+        .where("leader != last").drop("last"), "shared-lists")
+    members = materialize(lists.join(shared, "list").distinct(), "list-members")
+    short = members.where(F.col("rows") <= short_rows)
+    long = members.where((F.col("rows") > short_rows) & (F.col("node") != F.col("leader")))
+    # Two sets share at most what both have left from their first common item on, and at most their common first items
+    # and the rest of one set. A pair that also shares a long list may be ruled out here, as it is compared there.
+    rest = F.ceil(F.greatest("a.size", "b.size") * least_percent / 100).cast("int") - 1
+    most = F.least(F.max("left"), F.count(F.lit(1)) + F.col("rest"))
+    met = short.alias("a").join(short.alias("b"), "list").where("a.node > b.node").select(
+        "a.node", F.col("b.node").alias("leader"), F.expr("a.size + b.size").alias("sizes"), rest.alias("rest"),
+        F.least("a.left", "b.left").alias("left"))
+    close = met.groupBy("node", "leader", "sizes", "rest").agg(most.alias("most")) \
+        .where(F.col("most") * 100 >= (F.col("sizes") - F.col("most")) * least_percent)
+    pairs = materialize(close.select("node", "leader").unionByName(long.select("node", "leader")).distinct(), "set-pairs")
+    common = F.size(F.array_intersect("a.items", "b.items"))
     links = materialize(
-        members.select("node", "leader").distinct().join(sets, "node")
-        .join(sets.select(F.col("node").alias("leader"), F.col("items").alias("others")), "leader")
-        .where(common * 100 >= (F.size("items") + F.size("others") - common) * least_percent).select("node", "leader"), "set-links")
-    led = materialize(members.join(links.withColumn("led", F.lit(True)), ["node", "leader"], "left")
-                      .select("list", "node", F.coalesce("led", F.lit(False)).alias("led")), "led-members")
-    still_open = led.groupBy("list").agg(F.count(F.lit(1)).alias("rows"), F.min("led").alias("settled")) \
-        .where("rows > 1 and not settled").select("list", F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks"))
-    dealt = led.join(materialize(still_open, "open-lists"), "list").join(sets, "node").select(
-        "*", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("every"))
+        pairs.join(sets.alias("a"), "node").join(sets.alias("b"), F.expr("leader = b.node"))
+        .where(common * 100 >= (F.size("a.items") + F.size("b.items") - common) * least_percent).select(pairs.node, "leader"), "set-links")
+    led = materialize(long.join(links.withColumn("led", F.lit(True)), ["node", "leader"], "left")
+                      .select("list", "node", "rows", F.coalesce("led", F.lit(False)).alias("led")), "led-members")
+    still_open = led.groupBy("list").agg(F.min("led").alias("settled")).where("not settled").select("list")
+    dealt = materialize(led.join(still_open, "list"), "open-members").join(sets, "node") \
+        .withColumn("blocks", F.ceil(F.col("rows") / block_rows).cast("int")).select(
+            "*", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("every"))
     shown = ("node", "led", "items")
     visitors = dealt.where("not led").select("list", F.col("own").alias("row"), F.col("every").alias("column"), *shown, F.lit(True).alias("visits"))
     residents = dealt.select("list", F.col("every").alias("row"), F.col("own").alias("column"), *shown, F.lit(False).alias("visits"))
@@ -58,4 +87,4 @@ def similar_links(lists: DataFrame, sets: DataFrame, least_percent: int, block_r
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     crowded = visitors.unionByName(residents).groupBy("list", "row", "column").applyInPandas(compare, "src long, dst long")
-    return links.toDF("src", "dst").unionByName(crowded)
+    return materialize(links.toDF("src", "dst").unionByName(crowded), "similar-links")

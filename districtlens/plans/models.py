@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from districtlens.config import DEFAULT, SituationConfig
 from districtlens.functions.text import letter_words
 from districtlens.operators.graph import connected_components
-from districtlens.operators.similar import similar_links
+from districtlens.operators.similar import first_items, similar_links
 from districtlens.plans.incidents import _district_month_grid, current_events
 from districtlens.session import materialize
 from districtlens.sources.readers import read_table
@@ -81,11 +81,9 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
     # As JSON, so that a place and its words can't be taken for another place with fewer words.
     reports = reports.withColumn("same", F.sha2(F.to_json(F.struct("event_date", "admin2", "words")), 256))
     sets = materialize(reports.groupBy("same", "event_date", "admin2", "words").agg(
-        F.min("report_id").alias("node"), F.count(F.lit(1)).alias("reports")), "report_words")
-    size = F.size("words")
-    listed = sets.select("node", "event_date", "admin2", F.explode(
-        F.slice("words", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)).alias("word"))
-    edges = similar_links(listed.select(F.struct("event_date", "admin2", "word").alias("list"), "node"),
+        F.min("report_id").alias("node"), F.count(F.lit(1)).alias("reports")), "report_words", spread=False)
+    listed = first_items(sets.select("node", "event_date", "admin2", "words"), "words", least_percent=80)
+    edges = similar_links(listed.select(F.struct("event_date", "admin2", "item").alias("list"), "node", "size", "left"),
                           sets.select("node", F.col("words").alias("items")), least_percent=80)
     groups = sets.select("same", "node", "reports").join(connected_components(edges), "node", "left") \
         .withColumn("group_id", F.coalesce("component", "node"))

@@ -70,7 +70,7 @@ def temporary_folder(spark: SparkSession, name: str) -> str:
     return target
 
 
-def materialize(frame, name: str = "stage"):
+def materialize(frame, name: str = "stage", spread: bool = True):
     """Write ``frame`` once as Parquet under the shared state folder and continue from the written copy.
 
     Cuts lineage: readers scan the written files instead of recomputing the
@@ -83,12 +83,14 @@ def materialize(frame, name: str = "stage"):
     comes back in fewer splits than the cluster runs tasks at once, it is
     spread round-robin, so work that grows from it (joins that fan rows out)
     still uses every core; a large copy keeps its file splits untouched.
+    ``spread=False`` leaves that out for a copy that is only joined or grouped,
+    which deals its rows out by key anyway.
     """
     spark = frame.sparkSession
     target = f"{temporary_folder(spark, name)}/data"
     frame.write.parquet(target)
     written = spark.read.schema(frame.schema).parquet(target)
     cores = spark.sparkContext.defaultParallelism
-    if written.rdd.getNumPartitions() < cores:
+    if spread and written.rdd.getNumPartitions() < cores:
         written = written.repartition(cores)
     return written

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 
 from districtlens.config import SituationConfig
-from districtlens.operators.similar import similar_links
+from districtlens.operators.similar import first_items, similar_links
 from districtlens.plans.models import near_duplicate_incidents, reports_missing_from_feed
 from districtlens.plans.trends import displacement_response_time, event_change_points, level_stretches
 from tests.tables import square, write_tables
@@ -88,6 +88,56 @@ def test_links_join_what_all_pairs_would(spark):
     assert groups((r.src, r.dst) for r in links) == groups(every)
 
 
+def test_short_and_long_lists_of_first_items_join_what_all_pairs_would(spark):
+    rng = random.Random(4)
+    words = [f"w{i:02}" for i in range(24)]
+    sets = {i: sorted(rng.sample(words[:rng.choice((6, 12, 24))], rng.randint(1, 6))) for i in range(60)}
+    for i in range(60, 140):  # near copies, in chains
+        sets[i] = sorted({*sets[rng.randrange(i)], rng.choice(words)})
+    rows = spark.createDataFrame(list(sets.items()), "node long, items array<string>")
+    lists = first_items(rows, "items", 80).withColumnRenamed("item", "list")
+
+    def groups(pairs):
+        name = {i: i for i in sets}
+        for a, b in pairs:
+            name = {i: name[a] if n == name[b] else n for i, n in name.items()}
+        return {frozenset(i for i in sets if name[i] == n) for n in name.values()}
+
+    every = groups((a, b) for a, b in combinations(sets, 2)
+                   if 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a], *sets[b]}))
+    for short_rows in (0, 8, 1000):
+        links = similar_links(lists, rows, 80, block_rows=7, short_rows=short_rows).collect()
+        assert groups((r.src, r.dst) for r in links) == every, short_rows
+
+
+def test_items_of_unlike_sets_are_not_read(spark, monkeypatch):
+    # All sets share one of their first items, but only the last two can share 80%.
+    sets = [(i, ["a", *(f"{i}-{n}" for n in range(9))]) for i in range(6)] + [(6, list("abcdefghij")), (7, list("abcdefghik"))]
+    rows = spark.createDataFrame(sets, "node long, items array<string>")
+    written = {}
+
+    def keep(frame, name="stage", spread=True):
+        written[name] = frame.cache()
+        return written[name]
+
+    monkeypatch.setattr("districtlens.operators.similar.materialize", keep)
+    links = similar_links(first_items(rows, "items", 80).withColumnRenamed("item", "list"), rows, 80).collect()
+    assert [(r.src, r.dst) for r in links] == [(7, 6)]
+    assert written["set-pairs"].count() == 1
+
+
+def test_reports_with_repeated_ids_or_without_words_place_or_day(spark):
+    day = date(2021, 5, 3)
+    texts = {1: "a b c d e", 2: "a b c d e f", 3: None, 4: "", 5: "12 !", 6: "a b c d e", 7: "a b c d e", 8: "g h"}
+    reports = [dict(report_id=i, received_at=datetime(2021, 5, 9), outlet="o", event_date=None if i == 6 else day,
+                    admin2=None if i == 7 else "East", report_text=text, actor1="x", actor2=None) for i, text in texts.items()]
+    root = write_tables(spark, dict(partner_reports=[*reports, reports[0], reports[7]], incidents=[]))
+    got = sorted(tuple(r) for r in near_duplicate_incidents(spark, root).collect())
+    assert got == [(1, 1, 3), (1, 1, 3), (2, 1, 3), (8, 8, 2), (8, 8, 2)]
+    missing = sorted((r.group_id, r.n_reports) for r in reports_missing_from_feed(spark, root, CFG).collect())
+    assert missing == [(1, 3), (3, 1), (4, 1), (5, 1), (6, 1), (7, 1), (8, 2)]
+
+
 def test_a_crowd_makes_few_links(spark):
     # Any two of these 200 sets are similar, which would make 19,900 pairs.
     sets = [(i, [*(f"w{n}" for n in range(40)), f"x{i}"]) for i in range(200)]
