@@ -79,7 +79,8 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
         lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w"))))
         .getField("w").alias("words")).where(F.size("words") > 0)
     # As JSON, so that a place and its words can't be taken for another place with fewer words.
-    reports = reports.withColumn("same", F.sha2(F.to_json(F.struct("event_date", "admin2", "words")), 256))
+    reports = materialize(reports.withColumn("same", F.sha2(F.to_json(F.struct("event_date", "admin2", "words")), 256)),
+                          "words-by-report", spread=False)
     sets = materialize(reports.groupBy("same", "event_date", "admin2", "words").agg(
         F.min("report_id").alias("node"), F.count(F.lit(1)).alias("reports")), "report_words", spread=False)
     listed = first_items(sets.select("node", "event_date", "admin2", "words"), "words", least_percent=80)
