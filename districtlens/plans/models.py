reports_missing_from_feed: take the words from each text once

Symptom: Reading the words of the partner reports is the most costly stage of grouping them, and its cost grows with every report.
Evidence: The plan took and sorted the words twice for each text, once in a filter for reports without words and once for the result. The sort called a comparison function for every two words. The stage took 5 task seconds over 40,000 reports.
Fix: Reports without words now leave after the words are written, and the words are sorted by Spark's natural order, which is the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1867 -> 492 s, shuffle 1.98 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.50 GB, longest task 102 -> 8 s, peak JVM execution memory of a task 210 -> 172 MB; at 6 GB of input CPU 21781 -> 1636 s, shuffle 24.17 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 3.06 GB, longest task 72 -> 21 s, peak JVM execution memory of a task 545 -> 612 MB; with hot keys, at 1 GB of input CPU 1726 -> 522 s, shuffle 1.98 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.50 GB, longest task 92 -> 12 s, peak JVM execution memory of a task 210 -> 177 MB.

@@ -74,13 +74,14 @@ def near_duplicate_incidents(spark: SparkSession, root: str, cfg: SituationConfi
     ones, keeps the candidates few.
     """
     reports = read_table(spark, root, "partner_reports").where("event_date is not null and admin2 is not null").select(
-        "report_id", "event_date", "admin2", F.array_sort(F.transform(
+        "report_id", "event_date", "admin2", F.sort_array(F.transform(
             F.array_distinct(letter_words(F.col("report_text"))),
         lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w"))))
-        .getField("w").alias("words")).where(F.size("words") > 0)
+        .getField("w").alias("words"))
     # As JSON, so that a place and its words can't be taken for another place with fewer words.
-    reports = materialize(reports.withColumn("same", F.sha2(F.to_json(F.struct("event_date", "admin2", "words")), 256)),
-                          "words-by-report", spread=False)
+    same = F.when(F.size("words") > 0, F.sha2(F.to_json(F.struct("event_date", "admin2", "words")), 256))
+    # Reports without words leave after the copy is written; a filter before it would take the words from each text twice.
+    reports = materialize(reports.withColumn("same", same), "words-by-report", spread=False).where("same is not null")
     sets = materialize(reports.groupBy("same", "event_date", "admin2", "words").agg(
         F.min("report_id").alias("node"), F.count(F.lit(1)).alias("reports")), "report_words", spread=False)
     listed = first_items(sets.select("node", "event_date", "admin2", "words"), "words", least_percent=80)

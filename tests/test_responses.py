@@ -13,6 +13,7 @@ from districtlens.config import SituationConfig
 from districtlens.operators.similar import first_items, similar_links
 from districtlens.plans.models import near_duplicate_incidents, reports_missing_from_feed
 from districtlens.plans.trends import displacement_response_time, event_change_points, level_stretches
+from districtlens.session import materialize
 from tests.tables import square, write_tables
 
 CFG = SituationConfig(country="Testland", iso3="AAA")
@@ -138,6 +139,21 @@ def test_reports_with_repeated_ids_or_without_words_place_or_day(spark):
     assert missing == [(1, 3), (3, 1), (4, 1), (5, 1), (6, 1), (7, 1), (8, 2)]
 
 
+def test_words_are_taken_from_a_text_once(spark, monkeypatch):
+    reports = [dict(report_id=i, received_at=datetime(2021, 5, 9), outlet="o", event_date=date(2021, 5, 3), admin2="East",
+                    report_text=text, actor1="x", actor2=None) for i, text in enumerate(["b a ccc", "ccc A b", "12", "", None])]
+    plans = {}
+
+    def keep(frame, name="stage", spread=True):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(frame, name, spread)
+
+    monkeypatch.setattr("districtlens.plans.models.materialize", keep)
+    root = write_tables(spark, {"partner_reports": reports})
+    assert sorted(map(tuple, near_duplicate_incidents(spark, root).collect())) == [(0, 0, 2), (1, 0, 2)]
+    assert plans["words-by-report"].count("regexp_extract_all") == 1
+
+
 def test_a_crowd_makes_few_links(spark):
     # Any two of these 200 sets are similar, which would make 19,900 pairs.
     sets = [(i, [*(f"w{n}" for n in range(40)), f"x{i}"]) for i in range(200)]
